@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
+from chunkhaus.functions import chunking, embedding
 from chunkhaus.operators import files, filters, fulltext, requests, search, staging, summary, versions
+from chunkhaus.plans import ingest, postings_table, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
     REQUEST_SCHEMA,
     STAGED_SCHEMA,
     WEBHOOK_SCHEMA,
 )
-from chunkhaus.sources import inbox, payloads
+from chunkhaus.session import fresh_folder
+from chunkhaus.sources import extract, inbox, payloads
 from chunkhaus.sources.chunk_table import read_chunk_store
 
 HOT_FILE = "handbuch/Betriebshandbuch gesamt.pdf"
@@ -227,3 +230,150 @@ def run_search_many_fulltext(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_search_many_hybrid(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_many_hybrid(chunks_of(spark, tables), requests_of(spark, tables))
+
+
+# Chunking and embedding ------------------------------------------------------
+
+
+def payload_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """One text per delivery whose body carries non-blank string content."""
+    parsed = payloads.parse_payloads(payloads.dedup_deliveries(webhooks_of(spark, tables)))
+    return parsed.where(F.col("content").rlike(payloads.NON_BLANK)).select(
+        "delivery_id", F.col("content").alias("text")
+    )
+
+
+def run_chunk_fixed(spark: SparkSession, tables: str) -> DataFrame:
+    chunks = chunking.with_content_hash(chunking.chunk_fixed(payload_texts(spark, tables)))
+    return chunks.select("delivery_id", "chunk_index", "total_chunks", "chunk_offset", "content", "content_hash")
+
+
+def run_chunk_sentences(spark: SparkSession, tables: str) -> DataFrame:
+    chunks = chunking.with_content_hash(chunking.chunk_sentences(payload_texts(spark, tables)))
+    return chunks.select("delivery_id", "chunk_index", "total_chunks", "chunk_offset", "content", "content_hash")
+
+
+def run_embed_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Embed each distinct sentence chunk of the webhook texts once."""
+    chunks = run_chunk_sentences(spark, tables).select("content_hash", "content").dropDuplicates(["content_hash"])
+    return embedding.embed_chunks(chunks, max_concurrency=spark.sparkContext.defaultParallelism).select(
+        "content_hash", "embedding"
+    )
+
+
+def run_embed_queries(spark: SparkSession, tables: str) -> DataFrame:
+    req = requests_of(spark, tables).where(has_lexeme("search_text", spark))
+    return embedding.embed_queries(req, max_concurrency=spark.sparkContext.defaultParallelism).select(
+        "query_id", "query_embedding"
+    )
+
+
+def run_search_text_only_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests with text but no usable vector: embed the text, then hybrid search."""
+    req = requests_of(spark, tables)
+    text_only = req.where(
+        ~F.coalesce(usable_vector("query_embedding"), F.lit(False))
+        & F.coalesce(has_lexeme("search_text", spark), F.lit(False))
+    )
+    embedded = embedding.embed_queries(text_only.drop("query_embedding"))
+    return search.search_many_hybrid(chunks_of(spark, tables), embedded)
+
+
+# Extraction ------------------------------------------------------------------
+
+
+def run_extract_text(spark: SparkSession, tables: str) -> DataFrame:
+    return extract.extract_text(listing_of(spark, tables))
+
+
+def run_extract_pdf_text(spark: SparkSession, tables: str) -> DataFrame:
+    return extract.extract_pdf(listing_of(spark, tables), partitions=spark.sparkContext.defaultParallelism)
+
+
+# Jobs that change the chunk table ------------------------------------------------
+
+
+def working_table(spark: SparkSession, tables: str) -> str:
+    """A new chunk table under the checkpoint folder, holding chunk_store's rows."""
+    path = fresh_folder(spark, "chunk-table")
+    store.create_table_from(spark, chunks_of(spark, tables), path)
+    return path
+
+
+def run_store_staged_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    store.store_staged_chunks(spark, staged_of(spark, tables), path, fresh_folder(spark, "rejected"))
+    res = read_chunk_store(spark, path)
+    return res.select("content_hash", *[c for c in res.columns if c != "content_hash"])
+
+
+def run_conform_staged_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    conformed = staging.conform_chunks(staged_of(spark, tables))
+    conformed.where(~F.col("valid")).write.parquet(fresh_folder(spark, "rejected"))
+    return conformed.select("staged_id", "batch_id", "valid", "source_type", "chunk_index", "reason")
+
+
+def run_delete_file_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Delete the smallest stored version hash of the largest stored file name."""
+    path = working_table(spark, tables)
+    chunks = read_chunk_store(spark, path)
+    row = (
+        chunks.where((F.col("source_file") == HOT_FILE) & F.col("file_hash").isNotNull())
+        .agg(F.min("file_hash").alias("h"))
+        .first()
+    )
+    target = row.h if row else None
+    return store.delete_file_chunks(spark, path, target)
+
+
+def run_apply_file_deletions(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    postings = fresh_folder(spark, "postings")
+    postings_table.rebuild(spark, path, postings)
+    result = store.apply_file_deletions(spark, deletions_of(spark, tables), path)
+    result.write.parquet(fresh_folder(spark, "deletions"))
+    postings_table.refresh(spark, path, postings)
+    return result
+
+
+def run_purge_stale_versions(spark: SparkSession, tables: str) -> DataFrame:
+    return store.purge_stale_versions(spark, working_table(spark, tables))
+
+
+def run_backfill_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    return store.backfill_embeddings(spark, path, max_concurrency=spark.sparkContext.defaultParallelism)
+
+
+def run_build_postings(spark: SparkSession, tables: str) -> DataFrame:
+    out = fresh_folder(spark, "postings")
+    fulltext.postings_rows(chunks_of(spark, tables)).write.parquet(out)
+    return fulltext.build_postings(spark.read.parquet(out))
+
+
+def run_refresh_postings(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    postings = fresh_folder(spark, "postings")
+    postings_table.rebuild(spark, path, postings)
+    store.store_staged_chunks(spark, staged_of(spark, tables), path, fresh_folder(spark, "rejected"))
+    store.apply_file_deletions(spark, deletions_of(spark, tables), path).write.parquet(
+        fresh_folder(spark, "deletions")
+    )
+    postings_table.refresh(spark, path, postings)
+    return postings_table.read(spark, postings).select("lexeme", "content_hash", "positions")
+
+
+def run_ingest_inbox_files(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    ledger = fresh_folder(spark, "ledger")
+    ingest.ingest_files(spark, listing_of(spark, tables), path, ledger)
+    return spark.read.parquet(ledger)
+
+
+def run_ingest_webhook_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    ledger = fresh_folder(spark, "ledger")
+    ingest.ingest_payloads(
+        spark, webhooks_of(spark, tables), path, ledger, fresh_folder(spark, "quarantine")
+    )
+    return spark.read.parquet(ledger)

@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chunkhaus.schema import CHUNK_COLUMNS, CHUNK_SCHEMA
 from chunkhaus.session import path_exists
@@ -65,37 +66,51 @@ def _catalog_name(path: str) -> str:
 
 
 def replace_buckets(
-    spark: SparkSession, path: str, survivors: DataFrame, emptied: list[str]
+    spark: SparkSession, path: str, survivors: DataFrame | None, emptied: list[str]
 ) -> None:
-    """Replace the buckets present in ``survivors`` and remove the ``emptied`` ones.
+    """Replace the chunk-table buckets present in ``survivors``; drop the ``emptied`` ones."""
+    if survivors is not None:
+        survivors = survivors.select(*CHUNK_COLUMNS, BUCKET_COL).sortWithinPartitions(
+            BUCKET_COL, "file_hash", "chunk_index", "id"
+        )
+    replace_partitions(spark, path, survivors, emptied, CHUNK_SCHEMA)
+
 
-    ``survivors`` must not read from ``path`` (materialise it first). Buckets not
+def replace_partitions(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame | None,
+    emptied: list[str],
+    schema: T.StructType,
+    part_col: str = BUCKET_COL,
+) -> None:
+    """Swap the partitions of a Parquet table at ``path`` that ``rows`` covers.
+
+    ``rows`` must not read from ``path`` (materialise it first). Partitions not
     named are left as they are. Spark's dynamic partition overwrite swaps the
-    buckets that still have rows; a static overwrite of each emptied bucket with
-    no rows makes Spark drop that bucket's folder.
+    partitions that have rows; a static overwrite of each ``emptied`` partition
+    with no rows makes Spark drop that partition's folder.
     """
-    if survivors is not None:
+    if rows is not None:
         (
-            survivors.select(*CHUNK_COLUMNS, BUCKET_COL)
-            .repartition(BUCKET_COL)
-            .sortWithinPartitions(BUCKET_COL, "file_hash", "chunk_index", "id")
+            rows.repartition(part_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
+            .partitionBy(part_col)
             .parquet(path)
         )
     if emptied:
         name = _catalog_name(path)
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CHUNK_SCHEMA.fields)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, {BUCKET_COL} string) "
-            f"USING parquet PARTITIONED BY ({BUCKET_COL}) LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, {part_col} string) "
+            f"USING parquet PARTITIONED BY ({part_col}) LOCATION '{path}'"
         )
-        cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in CHUNK_SCHEMA.fields)
+        cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields)
         for b in emptied:
             literal = b.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({BUCKET_COL} = '{literal}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({part_col} = '{literal}') "
                 f"SELECT {cols} FROM range(0)"
             )
         spark.sql(f"DROP TABLE IF EXISTS {name}")
