@@ -108,3 +108,18 @@ def chunk_sentences(
 def with_content_hash(chunks: DataFrame) -> DataFrame:
     """Add the lower-case hex SHA-256 of each chunk's UTF-8 text."""
     return chunks.withColumn("content_hash", F.sha2(F.col("content"), 256))
+
+
+def fixed_windows_sql(texts_sql: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> str:
+    """DuckDB statement of the fixed windows of ``texts_sql`` (delivery_id, text)."""
+    stride = size - overlap
+    return f"""
+WITH c AS (SELECT delivery_id, text,
+                  (1 + greatest(0, ceil((length(text) - {size}) / {stride})))::INT AS total
+           FROM ({texts_sql})),
+e AS (SELECT delivery_id, text, total, unnest(range(total)) AS i FROM c)
+SELECT delivery_id, i::INT AS chunk_index, total AS total_chunks, (i * {stride})::INT AS chunk_offset,
+       substring(text, i * {stride} + 1, {size}) AS content,
+       sha256(substring(text, i * {stride} + 1, {size})) AS content_hash
+FROM e
+"""

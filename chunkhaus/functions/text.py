@@ -152,3 +152,11 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
         if isinstance(dt, k):
             return v
     raise TypeError(f"unsupported key type {dt}")
+
+
+# DuckDB statement of the 'simple' analysis over a ``chunk_store`` view.
+SIMPLE_LEXEMES_SQL = r"""
+WITH t AS (SELECT id, regexp_extract_all(lower(content), '[\p{L}\p{N}]+') AS toks FROM chunk_store),
+p AS (SELECT id, unnest(toks) AS lexeme, unnest(range(1, len(toks) + 1)) AS pos FROM t)
+SELECT id, lexeme, list(pos::INT ORDER BY pos) AS positions FROM p GROUP BY id, lexeme
+"""

@@ -55,7 +55,7 @@ class QueryBlock:
     query_ids: np.ndarray
     vectors: np.ndarray  # (m, dim) float64, rows scaled to unit length
     filters: dict[str, list]  # chunk column -> per-query value or None
-    cells: np.ndarray | None = None  # (m, n_probe) cell ids each query may read
+    cells: np.ndarray | None = None  # (m, n_cells) True where a query may read a cell
 
     @staticmethod
     def build(query_ids, vectors, filters=None, cells=None) -> "QueryBlock":
@@ -148,8 +148,7 @@ def top_k_cosine(
                     sims[np.ix_(vals != value, qs)] = -np.inf
             if blk.cells is not None:
                 cell = batch.column(cell_col).take(pa.array(rows)).to_numpy(zero_copy_only=False)
-                allowed = (cell[:, None, None] == blk.cells[None, :, :]).any(axis=2)
-                sims[~allowed] = -np.inf
+                sims[~blk.cells[:, cell.astype(np.int64)].T] = -np.inf
             ok = np.isfinite(sims)
             if min_similarity is not None:
                 ok &= sims >= min_similarity

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.functions import chunking, embedding
-from chunkhaus.operators import files, filters, fulltext, requests, search, staging, summary, versions
-from chunkhaus.plans import ingest, postings_table, store
+from chunkhaus.operators import ann, files, filters, fulltext, requests, search, staging, summary, versions
+from chunkhaus.plans import ingest, postings_table, sql_functions, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
     REQUEST_SCHEMA,
@@ -27,6 +27,8 @@ from chunkhaus.schema import (
 from chunkhaus.session import fresh_folder
 from chunkhaus.sources import extract, inbox, payloads
 from chunkhaus.sources.chunk_table import read_chunk_store
+from chunkhaus.streaming import ingest as stream_ingest
+from chunkhaus.streaming import search as stream_search
 
 HOT_FILE = "handbuch/Betriebshandbuch gesamt.pdf"
 
@@ -35,6 +37,11 @@ def _path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def _glob(tables: str, name: str) -> str:
+    """A file pattern for a table, as a file stream source needs."""
+    return f"{tables.rstrip('/')}/{name}.parquet*"
+
+
 def chunks_of(spark: SparkSession, tables: str) -> DataFrame:
     return read_chunk_store(spark, _path(tables, "chunk_store"))
 
@@ -377,3 +384,86 @@ def run_ingest_webhook_payloads(spark: SparkSession, tables: str) -> DataFrame:
         spark, webhooks_of(spark, tables), path, ledger, fresh_folder(spark, "quarantine")
     )
     return spark.read.parquet(ledger)
+
+
+# Approximate search ------------------------------------------------------------
+
+ANN_CELLS = 32
+
+
+def run_ann_build_cells(spark: SparkSession, tables: str) -> DataFrame:
+    base = fresh_folder(spark, "ann")
+    return ann.build_cells(spark, chunks_of(spark, tables), ANN_CELLS, f"{base}/cells", f"{base}/centroids")
+
+
+def run_ann_search_many(spark: SparkSession, tables: str) -> DataFrame:
+    base = fresh_folder(spark, "ann")
+    ann.build_cells(spark, chunks_of(spark, tables), ANN_CELLS, f"{base}/cells", f"{base}/centroids")
+    return ann.ann_search_many(spark, requests_of(spark, tables), f"{base}/cells", f"{base}/centroids")
+
+
+# Streams -----------------------------------------------------------------------
+
+
+def run_stream_ingest_inbox(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    ledger = fresh_folder(spark, "ledger")
+    source = stream_ingest.read_listing_stream(spark, _glob(tables, "inbox_files"), max_files_per_trigger=1)
+    q = stream_ingest.stream_ingest_files(spark, source, path, ledger, fresh_folder(spark, "stream"))
+    q.awaitTermination()
+    return spark.read.parquet(ledger)
+
+
+def run_stream_ingest_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    ledger = fresh_folder(spark, "ledger")
+    source = stream_ingest.read_webhook_stream(spark, _glob(tables, "webhook_payloads"), max_files_per_trigger=1)
+    q = stream_ingest.stream_ingest_payloads(
+        spark, source, path, ledger, fresh_folder(spark, "quarantine"), fresh_folder(spark, "stream")
+    )
+    q.awaitTermination()
+    return spark.read.parquet(ledger)
+
+
+def run_stream_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+    results = fresh_folder(spark, "answers")
+    source = stream_search.read_request_stream(spark, _glob(tables, "search_requests"), max_files_per_trigger=1)
+    q = stream_search.stream_search_requests(
+        spark, source, chunks_of(spark, tables), results, fresh_folder(spark, "stream")
+    )
+    q.awaitTermination()
+    return spark.read.parquet(results)
+
+
+# SQL ---------------------------------------------------------------------------
+
+
+def run_sql_search_functions(spark: SparkSession, tables: str) -> DataFrame:
+    """Register the SQL table functions and call each with a stored request.
+
+    Returns one row per function call: the function name and its row count.
+    """
+    chunks_of(spark, tables).createOrReplaceTempView("document_chunks")
+    sql_functions.register_sql_functions(spark, "document_chunks")
+    vec_row = sample_request(spark, tables, need_vector=True, need_text=False)
+    text_row = sample_request(spark, tables, need_vector=False, need_text=True)
+    spark.createDataFrame(
+        [(vec_row.query_embedding, vec_row.search_text, text_row.search_text)],
+        "v array<float>, vt string, t string",
+    ).createOrReplaceTempView("sample_request")
+    calls = {
+        "semantic_search": "SELECT * FROM semantic_search((SELECT v FROM sample_request))",
+        "fulltext_search": "SELECT * FROM fulltext_search((SELECT t FROM sample_request), result_limit => 5)",
+        "hybrid_search": "SELECT * FROM hybrid_search((SELECT v FROM sample_request), "
+        "(SELECT vt FROM sample_request))",
+        "check_file_ingested": "SELECT * FROM check_file_ingested((SELECT min(file_hash) FROM document_chunks))",
+        "get_ingest_summary": "SELECT * FROM get_ingest_summary()",
+    }
+    parts = [
+        spark.sql(sql).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("function"), "rows")
+        for name, sql in calls.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -88,3 +88,53 @@ def edited_inbox_files(listing: DataFrame, chunks: DataFrame) -> DataFrame:
     return unseen.join(versions, "source_file", "inner").select(
         "path", "source_file", "file_hash", "old_hashes"
     )
+
+
+# DuckDB statements of the same results over ``inbox_files`` and
+# ``chunk_store`` views; tests compare the jobs with them.
+
+_ELIGIBLE_FILES = r"""
+  SELECT path, content, sha256(content) AS file_hash,
+         regexp_extract(path, '([^/]*)$', 1) AS name
+  FROM inbox_files
+  WHERE lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^./]*)$', 1))
+        IN ('pdf', 'txt', 'md', 'docx')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+"""
+
+FILES_INGESTED_SQL = """
+WITH f AS (SELECT path, sha256(content) AS file_hash FROM inbox_files),
+s AS (SELECT file_hash, count(*) AS n, min(ingested_at) AS first_at
+      FROM chunk_store WHERE file_hash IS NOT NULL GROUP BY file_hash)
+SELECT f.path, f.file_hash, coalesce(s.n, 0) > 0 AS is_ingested,
+       coalesce(s.n, 0)::BIGINT AS chunk_count, s.first_at AS ingested_at
+FROM f LEFT JOIN s USING (file_hash)
+"""
+
+NEW_FILE_FINGERPRINTS_SQL = f"""
+WITH f AS ({_ELIGIBLE_FILES})
+SELECT file_hash, min(path) AS source_path FROM f
+WHERE file_hash NOT IN (SELECT file_hash FROM chunk_store WHERE file_hash IS NOT NULL)
+GROUP BY file_hash
+"""
+
+SHARED_FINGERPRINTS_SQL = f"""
+WITH f AS ({_ELIGIBLE_FILES}),
+g AS (SELECT file_hash, count(*)::BIGINT AS n_files, list_sort(list(path)) AS paths FROM f GROUP BY file_hash),
+s AS (SELECT file_hash, count(*)::BIGINT AS n FROM chunk_store WHERE file_hash IS NOT NULL GROUP BY file_hash)
+SELECT g.file_hash, g.n_files, g.paths, coalesce(s.n, 0) > 0 AS already_stored,
+       coalesce(s.n, 0)::BIGINT AS stored_chunks
+FROM g LEFT JOIN s USING (file_hash)
+WHERE g.n_files >= 2 OR coalesce(s.n, 0) > 0
+"""
+
+NEW_VERSIONS_OF_STORED_FILES_SQL = f"""
+WITH f AS ({_ELIGIBLE_FILES}),
+v AS (SELECT source_file,
+             coalesce(list_sort(list(DISTINCT file_hash) FILTER (WHERE file_hash IS NOT NULL)), []) AS old_hashes
+      FROM chunk_store GROUP BY source_file)
+SELECT f.path, f.name AS source_file, f.file_hash, v.old_hashes
+FROM f JOIN v ON v.source_file = f.name
+WHERE f.file_hash NOT IN (SELECT file_hash FROM chunk_store WHERE file_hash IS NOT NULL)
+"""

@@ -72,3 +72,36 @@ def missing_embeddings(chunks: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame
     return chunks.select("id", "content_hash", "source_file", problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
+
+
+# DuckDB statements of the same results over a ``chunk_store`` view, with the
+# parameters the packaged jobs use; tests compare the jobs with them.
+
+INFRASTRUKTUR_PDF_CHUNKS_SQL = """
+SELECT id, source_file, source_type, category, file_hash, chunk_index
+FROM chunk_store WHERE category = 'infrastruktur' AND source_type = 'pdf'
+"""
+
+VPN_OR_BACKUP_TAGGED_SQL = """
+SELECT id, tags FROM chunk_store WHERE coalesce(list_has_any(tags, ['vpn', 'backup']), false)
+"""
+
+ANLEITUNG_AND_INTERN_TAGGED_SQL = """
+SELECT id, tags FROM chunk_store
+WHERE coalesce(list_contains(tags, 'anleitung') AND list_contains(tags, 'intern'), false)
+"""
+
+ERROR_CODE_CHUNKS_SQL = r"""
+SELECT id, source_file, chunk_index FROM chunk_store
+WHERE lower(content) LIKE lower('%ERR-0%') ESCAPE '\'
+"""
+
+UNUSABLE_EMBEDDINGS_SQL = """
+SELECT * FROM (
+  SELECT id, content_hash, source_file,
+    CASE WHEN embedding IS NULL THEN 'null'
+         WHEN len(embedding) <> 1024 THEN 'dimension'
+         WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero' END AS problem
+  FROM chunk_store)
+WHERE problem IS NOT NULL
+"""

@@ -308,3 +308,24 @@ def hybrid_search(
         chunks, req, result_limit, vector_weight, language, dim=len(query_embedding)
     )
     return res.orderBy("position").drop("query_id", "position")
+
+
+# DuckDB statements over ``chunk_store`` and ``search_requests`` views.
+
+_USABLE = "{c} IS NOT NULL AND len({c}) = 1024 AND list_bool_and(list_transform({c}, lambda x: x IS NOT NULL)) " \
+    "AND list_bool_or(list_transform({c}, lambda x: x <> 0))"
+
+BEST_SIMILAR_CHUNKS_PER_REQUEST_SQL = f"""
+WITH r AS (SELECT query_id, query_embedding::DOUBLE[] AS q, filter_category, filter_source_type
+           FROM search_requests WHERE {_USABLE.format(c='query_embedding')}),
+c AS (SELECT *, embedding::DOUBLE[] AS e FROM chunk_store WHERE {_USABLE.format(c='embedding')}),
+p AS (SELECT r.query_id, c.id, c.content, c.source_file, c.source_type, c.category, c.tags, c.chunk_index,
+             list_cosine_similarity(c.e, r.q) AS similarity
+      FROM r JOIN c ON (r.filter_category IS NULL OR c.category = r.filter_category)
+                   AND (r.filter_source_type IS NULL OR c.source_type = r.filter_source_type)),
+k AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, id) AS position
+      FROM p WHERE similarity >= 0.3)
+SELECT query_id, position::INT AS position, id, content, source_file, source_type, category, tags,
+       chunk_index, similarity
+FROM k WHERE position <= 5
+"""

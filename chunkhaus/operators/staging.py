@@ -103,3 +103,40 @@ def cross_file_duplicate_chunks(staged: DataFrame, chunks: DataFrame) -> DataFra
         F.col("c.source_file").alias("stored_source_file"),
         F.col("c.file_hash").alias("stored_file_hash"),
     )
+
+
+# DuckDB statements of the same results over ``staged_chunks`` and
+# ``chunk_store`` views.
+
+_DISTINCT_STAGED = "SELECT DISTINCT ON (staged_id) * FROM staged_chunks"
+
+_VIOLATIONS = """concat_ws('; ',
+    CASE WHEN content IS NULL THEN 'content is NULL' END,
+    CASE WHEN content_hash IS NULL THEN 'content_hash is NULL' END,
+    CASE WHEN source_file IS NULL THEN 'source_file is NULL' END,
+    CASE WHEN length(source_file) > 500 THEN 'source_file longer than 500' END,
+    CASE WHEN length(source_path) > 1000 THEN 'source_path longer than 1000' END,
+    CASE WHEN length(coalesce(source_type, 'unknown')) > 20 THEN 'source_type longer than 20' END,
+    CASE WHEN length(category) > 100 THEN 'category longer than 100' END,
+    CASE WHEN embedding IS NOT NULL AND len(embedding) <> 1024
+         THEN 'embedding does not have 1024 elements' END)"""
+
+CONFORMED_STAGED_SQL = f"""
+SELECT staged_id, batch_id, v = '' AS valid, coalesce(source_type, 'unknown') AS source_type,
+       coalesce(chunk_index, 0) AS chunk_index, CASE WHEN v <> '' THEN v END AS reason
+FROM (SELECT *, {_VIOLATIONS} AS v FROM ({_DISTINCT_STAGED}))
+"""
+
+NEW_STAGED_HASHES_SQL = f"""
+SELECT content_hash, min(staged_id) AS staged_id, count(*)::BIGINT AS n_candidates
+FROM (SELECT *, {_VIOLATIONS} AS v FROM ({_DISTINCT_STAGED}))
+WHERE v = '' AND content_hash NOT IN (SELECT content_hash FROM chunk_store)
+GROUP BY content_hash
+"""
+
+STORED_UNDER_OTHER_FILE_SQL = f"""
+SELECT s.staged_id, s.content_hash, s.source_file, c.id AS stored_id,
+       c.source_file AS stored_source_file, c.file_hash AS stored_file_hash
+FROM ({_DISTINCT_STAGED}) s JOIN chunk_store c ON s.content_hash = c.content_hash
+WHERE s.file_hash IS NULL OR c.file_hash IS NULL OR s.file_hash <> c.file_hash
+"""

@@ -19,3 +19,12 @@ def ingest_summary(chunks: DataFrame) -> DataFrame:
         F.when(F.size(types) > 0, F.array_join(types, ", ")).alias("types"),
         F.max("ingested_at").alias("newest"),
     )
+
+
+# DuckDB statement of the same result over a ``chunk_store`` view.
+CHUNK_TABLE_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS total_chunks, count(DISTINCT file_hash)::BIGINT AS total_files,
+       string_agg(DISTINCT source_type, ', ' ORDER BY source_type) AS types,
+       max(ingested_at) AS newest
+FROM chunk_store
+"""

@@ -82,3 +82,32 @@ def stale_versions_to_purge(chunks: DataFrame) -> DataFrame:
     return stale_file_versions(chunks).where(~F.col("is_latest")).select(
         "source_file", "file_hash", F.col("chunk_count").alias("deleted_count")
     )
+
+
+# DuckDB statements of the same results over a ``chunk_store`` view.
+
+STORED_FILE_VERSIONS_SQL = """
+WITH v AS (SELECT source_file, file_hash, min(ingested_at) AS first_ingested_at, count(*)::BIGINT AS chunk_count
+           FROM chunk_store WHERE file_hash IS NOT NULL GROUP BY source_file, file_hash),
+r AS (SELECT *, count(*) OVER (PARTITION BY source_file) AS n,
+             row_number() OVER (PARTITION BY source_file ORDER BY first_ingested_at DESC NULLS LAST,
+                                file_hash DESC) AS rk FROM v)
+SELECT source_file, file_hash, first_ingested_at, chunk_count, rk = 1 AS is_latest FROM r WHERE n >= 2
+"""
+
+TRUNCATED_FILES_SQL = """
+SELECT file_hash, source_file, count(*)::BIGINT AS stored_chunks, max(chunk_index) AS last_index,
+       max(total_chunks) AS expected
+FROM chunk_store WHERE file_hash IS NOT NULL
+GROUP BY file_hash, source_file
+HAVING max(total_chunks) IS NOT NULL AND max(chunk_index) + 1 < max(total_chunks)
+"""
+
+MISSING_CHUNK_POSITIONS_SQL = """
+WITH g AS (SELECT file_hash, source_file, max(chunk_index) AS m
+           FROM chunk_store WHERE file_hash IS NOT NULL GROUP BY file_hash, source_file),
+a AS (SELECT file_hash, source_file, unnest(range(0, m + 1))::INT AS chunk_index FROM g)
+SELECT file_hash, source_file, chunk_index FROM a
+EXCEPT
+SELECT file_hash, source_file, chunk_index FROM chunk_store WHERE file_hash IS NOT NULL
+"""

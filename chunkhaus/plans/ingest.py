@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from chunkhaus.functions.chunking import chunk_sentences, with_content_hash
 from chunkhaus.functions.embedding import HashingEmbedder, embed_chunks
-from chunkhaus.plans.store import insert_new_chunks
+from chunkhaus.plans.store import commit_inserts, plan_inserts
 from chunkhaus.schema import (
     LEDGER_FILE_SCHEMA,
     LEDGER_PAYLOAD_SCHEMA,
     MAX_SOURCE_FILE,
     MAX_SOURCE_PATH,
 )
-from chunkhaus.session import fresh_folder
+from chunkhaus.session import fresh_folder, path_exists
 from chunkhaus.sources.chunk_table import read_chunk_store
 from chunkhaus.sources.extract import extract_documents
 from chunkhaus.sources.inbox import eligible, extension, file_hash, file_name
@@ -50,8 +50,27 @@ def _embed_new(spark: SparkSession, chunks: DataFrame, path: str, embedder_facto
     return new.join(vectors, "content_hash")
 
 
-def _append_ledger(ledger: DataFrame, ledger_path: str, schema) -> DataFrame:
-    ledger.select(*[f.name for f in schema.fields]).write.mode("append").parquet(ledger_path)
+def append_missing(spark: SparkSession, rows: DataFrame, out_path: str, key: str) -> None:
+    """Append rows whose ``key`` the table at ``out_path`` does not hold yet."""
+    if path_exists(spark, out_path):
+        rows = rows.join(spark.read.parquet(out_path).select(key), key, "left_anti")
+    rows.write.mode("append").parquet(out_path)
+
+
+def commit_plan(
+    spark: SparkSession, plan: str, path: str, ledger_path: str, key: str,
+    side_path: str | None = None,
+) -> DataFrame:
+    """Append a plan's new chunks, then its side rows, then its ledger rows.
+
+    Each append skips rows already present, so committing a plan twice (a
+    replayed batch) changes nothing. Returns the plan's ledger rows.
+    """
+    commit_inserts(spark, spark.read.parquet(f"{plan}/rows"), path)
+    if side_path is not None and path_exists(spark, f"{plan}/side"):
+        append_missing(spark, spark.read.parquet(f"{plan}/side"), side_path, key)
+    ledger = spark.read.parquet(f"{plan}/ledger")
+    append_missing(spark, ledger, ledger_path, key)
     return ledger
 
 
@@ -64,17 +83,30 @@ def ingest_files(
     now: dt.datetime | None = None,
     max_concurrency: int | None = None,
     pdf_partitions: int | None = None,
-    stored_hashes: DataFrame | None = None,
 ) -> DataFrame:
-    """Ingest a listing of pending files; returns this run's ledger rows.
+    """Ingest a listing of pending files; returns this run's ledger rows."""
+    plan = fresh_folder(spark, "ingest-files")
+    plan_files(spark, listing, path, plan, embedder_factory, now, max_concurrency, pdf_partitions)
+    return commit_plan(spark, plan, path, ledger_path, "source_path")
+
+
+def plan_files(
+    spark: SparkSession,
+    listing: DataFrame,
+    path: str,
+    work: str,
+    embedder_factory=HashingEmbedder,
+    now: dt.datetime | None = None,
+    max_concurrency: int | None = None,
+    pdf_partitions: int | None = None,
+) -> None:
+    """Decide, without changing the table, what ingesting ``listing`` inserts.
 
-    ``stored_hashes`` (file_hash rows) overrides the file check, for replays.
+    Writes ``work/rows`` (new chunks with ids) and ``work/ledger``.
     """
-    work = fresh_folder(spark, "ingest-files")
     files = listing.where(eligible(listing)).withColumn("file_hash", file_hash("content"))
     keys = files.select("path", "file_hash")
-    if stored_hashes is None:
-        stored_hashes = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
+    stored_hashes = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
     new_keys = keys.join(stored_hashes.distinct(), "file_hash", "left_anti")
     chosen = new_keys.groupBy("file_hash").agg(F.min("path").alias("path"))
     chosen.write.parquet(f"{work}/chosen")
@@ -112,7 +144,7 @@ def ingest_files(
         _run_time(now).alias("ingested_at"),
         "source_modified_at",
     )
-    inserted = insert_new_chunks(spark, candidates, path, ["source_file", "file_hash", "chunk_index"])
+    inserted = plan_inserts(spark, candidates, path, ["source_file", "file_hash", "chunk_index"], f"{work}/rows")
 
     totals = chunks.groupBy("file_hash").agg(F.count(F.lit(1)).cast("int").alias("chunks_total"))
     ins = inserted.groupBy("file_hash").agg(F.count(F.lit(1)).cast("int").alias("chunks_inserted"))
@@ -137,7 +169,7 @@ def ingest_files(
         F.lit(0).alias("chunks_inserted"),
     )
     ledger = per_doc.unionByName(skipped)
-    return _append_ledger(ledger, ledger_path, LEDGER_FILE_SCHEMA)
+    ledger.select(*[f.name for f in LEDGER_FILE_SCHEMA.fields]).write.parquet(f"{work}/ledger")
 
 
 def ingest_payloads(
@@ -151,14 +183,31 @@ def ingest_payloads(
     max_concurrency: int | None = None,
 ) -> DataFrame:
     """Ingest raw webhook bodies in arrival order; returns this run's ledger rows."""
-    work = fresh_folder(spark, "ingest-payloads")
+    plan = fresh_folder(spark, "ingest-payloads")
+    plan_payloads(spark, raw, path, plan, embedder_factory, now, max_concurrency)
+    return commit_plan(spark, plan, path, ledger_path, "delivery_id", quarantine_path)
+
+
+def plan_payloads(
+    spark: SparkSession,
+    raw: DataFrame,
+    path: str,
+    work: str,
+    embedder_factory=HashingEmbedder,
+    now: dt.datetime | None = None,
+    max_concurrency: int | None = None,
+) -> None:
+    """Decide what ingesting ``raw`` bodies inserts: ``work/rows``, ``/side``, ``/ledger``.
+
+    ``side`` holds the bodies that cannot be stored, with their reason.
+    """
     parsed = parse_payloads(dedup_deliveries(raw))
     parsed = parsed.withColumn("reason", storable_error(parsed))
     parsed.write.parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
     parsed.where(F.col("reason").isNotNull()).select(
         "delivery_id", "received_at", "body", "reason"
-    ).write.mode("append").parquet(quarantine_path)
+    ).write.parquet(f"{work}/side")
 
     good = parsed.where(F.col("reason").isNull())
     chunks = with_content_hash(
@@ -180,7 +229,7 @@ def ingest_payloads(
         F.lit(None).cast("timestamp_ntz").alias("source_modified_at"),
         "received_at", "delivery_id",
     )
-    inserted = insert_new_chunks(spark, candidates, path, ["received_at", "delivery_id", "chunk_index"])
+    inserted = plan_inserts(spark, candidates, path, ["received_at", "delivery_id", "chunk_index"], f"{work}/rows")
 
     totals = chunks.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("int").alias("chunks_total"))
     ins = inserted.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("int").alias("chunks_inserted"))
@@ -197,4 +246,4 @@ def ingest_payloads(
             F.when(ok, F.coalesce("chunks_inserted", F.lit(0))).otherwise(F.lit(0)).alias("chunks_inserted"),
         )
     )
-    return _append_ledger(ledger, ledger_path, LEDGER_PAYLOAD_SCHEMA)
+    ledger.select(*[f.name for f in LEDGER_PAYLOAD_SCHEMA.fields]).write.parquet(f"{work}/ledger")

@@ -80,26 +80,42 @@ def assign_ids(rows: DataFrame, order_cols: list[str], start: int, partitions: i
     )
 
 
-def insert_new_chunks(
-    spark: SparkSession,
-    candidates: DataFrame,
-    path: str,
-    order_cols: list[str],
+def plan_inserts(
+    spark: SparkSession, candidates: DataFrame, path: str, order_cols: list[str], out: str
 ) -> DataFrame:
-    """Append candidates whose content_hash is not stored; the first in order wins.
+    """Write to ``out`` the candidates that would be inserted, with their new ids.
 
-    Returns the inserted rows (read back from their staged copy) with ids.
+    A candidate is inserted when its content_hash is not stored; of several with
+    one new hash, the first in ``order_cols`` order wins.
     """
     stored = read_chunk_store(spark, path).select("content_hash")
     new = candidates.join(stored, "content_hash", "left_anti")
     first = Window.partitionBy("content_hash").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     winners = new.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
     with_ids = assign_ids(winners, order_cols, max_id(spark, path) + 1)
-    staged = fresh_folder(spark, "insert")
-    with_ids.select(*CHUNK_COLUMNS, *[c for c in order_cols if c not in CHUNK_COLUMNS]).write.parquet(staged)
-    inserted = spark.read.parquet(staged)
-    append_chunks(inserted.select(*CHUNK_COLUMNS), path)
-    return inserted
+    with_ids.select(*CHUNK_COLUMNS, *[c for c in order_cols if c not in CHUNK_COLUMNS]).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def commit_inserts(spark: SparkSession, planned: DataFrame, path: str) -> None:
+    """Append planned rows whose content_hash the table does not hold yet.
+
+    Re-running a commit appends nothing, so a replayed batch adds no duplicates.
+    """
+    stored = read_chunk_store(spark, path).select("content_hash")
+    append_chunks(planned.select(*CHUNK_COLUMNS).join(stored, "content_hash", "left_anti"), path)
+
+
+def insert_new_chunks(
+    spark: SparkSession,
+    candidates: DataFrame,
+    path: str,
+    order_cols: list[str],
+) -> DataFrame:
+    """Append candidates whose content_hash is not stored; returns the inserted rows."""
+    planned = plan_inserts(spark, candidates, path, order_cols, fresh_folder(spark, "insert"))
+    commit_inserts(spark, planned, path)
+    return planned
 
 
 def store_staged_chunks(

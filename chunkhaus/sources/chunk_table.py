@@ -114,3 +114,7 @@ def replace_partitions(
                 f"SELECT {cols} FROM range(0)"
             )
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+# DuckDB statement of the same result over a ``chunk_store`` view.
+STORED_CHUNKS_SQL = "SELECT * FROM chunk_store"

@@ -77,3 +77,17 @@ def scan_inbox(listing: DataFrame) -> DataFrame:
 def fingerprint_files(listing: DataFrame) -> DataFrame:
     """SHA-256 of every file's bytes, whatever its type."""
     return listing.select("path", file_hash().alias("file_hash"), "length")
+
+
+# DuckDB statements of the same results over an ``inbox_files`` view.
+
+PENDING_FILES_SQL = r"""
+SELECT path AS source_path, name AS source_file, ext AS source_type,
+       modification_time AS source_modified_at, length
+FROM (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS name,
+             lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^./]*)$', 1)) AS ext
+      FROM inbox_files)
+WHERE ext IN ('pdf', 'txt', 'md', 'docx') AND NOT starts_with(name, '.') AND NOT starts_with(name, '_')
+"""
+
+FILE_FINGERPRINTS_SQL = "SELECT path, sha256(content) AS file_hash, length FROM inbox_files"

@@ -80,3 +80,56 @@ def quarantine_payloads(raw: DataFrame) -> DataFrame:
     return parsed.select(
         "delivery_id", "received_at", "body", storable_error(parsed).alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+# DuckDB statements of the same results over a ``webhook_payloads`` view.
+# Unicode white space as Java's (?U)\s sees it, for the blank-content rule.
+_NON_BLANK_DUCKDB = r"[^\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_PARSED = f"""
+SELECT delivery_id, received_at, body, obj,
+  CASE WHEN json_type(j, '$.content') = 'VARCHAR' THEN json_extract_string(j, '$.content') END AS content,
+  CASE WHEN json_type(j, '$.metadata.source_file') = 'VARCHAR'
+       THEN json_extract_string(j, '$.metadata.source_file') END AS source_file,
+  CASE WHEN NOT obj THEN 'unknown'
+       WHEN json_type(j, '$.metadata.source_type') = 'VARCHAR'
+       THEN json_extract_string(j, '$.metadata.source_type')
+       WHEN coalesce(json_type(j, '$.metadata.source_type'), 'NULL') = 'NULL' THEN 'unknown' END AS source_type,
+  CASE WHEN json_type(j, '$.metadata.category') = 'VARCHAR'
+       THEN json_extract_string(j, '$.metadata.category') END AS category,
+  CASE WHEN json_type(j, '$.metadata.tags') = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(j, '$.metadata.tags[*]'),
+                                                  lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)
+       THEN json_extract_string(j, '$.metadata.tags[*]') END AS tags
+FROM (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS obj
+      FROM (SELECT DISTINCT ON (delivery_id) delivery_id, received_at, body,
+                   CASE WHEN json_valid(body) THEN body END AS j
+            FROM webhook_payloads))
+"""
+
+_ERROR = f"""CASE WHEN NOT obj THEN 'body is not a JSON object'
+     WHEN content IS NULL THEN 'content missing or not a string'
+     WHEN NOT regexp_matches(content, '{_NON_BLANK_DUCKDB}') THEN 'content is blank'
+     WHEN source_file IS NULL THEN 'metadata.source_file missing or not a string' END"""
+
+PARSED_PAYLOADS_SQL = f"""
+SELECT delivery_id, received_at, content, source_file, source_type, category, tags,
+       err IS NULL AS valid, err AS error
+FROM (SELECT *, {_ERROR} AS err FROM ({_PARSED}))
+"""
+
+UNSTORABLE_PAYLOADS_SQL = f"""
+SELECT delivery_id, received_at, body, reason FROM (
+  SELECT *, coalesce({_ERROR},
+    CASE WHEN length(source_type) > 20 THEN 'source_type longer than 20' END,
+    CASE WHEN length(source_file) > 500 THEN 'source_file longer than 500' END,
+    CASE WHEN length(category) > 100 THEN 'category longer than 100' END) AS reason
+  FROM ({_PARSED}))
+WHERE reason IS NOT NULL
+"""
+
+# The non-blank string content of each distinct delivery, as the chunkers take it.
+PAYLOAD_TEXTS_SQL = f"""
+SELECT delivery_id, content AS text FROM ({_PARSED})
+WHERE content IS NOT NULL AND regexp_matches(content, '{_NON_BLANK_DUCKDB}')
+"""
