@@ -109,6 +109,7 @@ def replace_partitions(
         cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields)
         for b in emptied:
             literal = b.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({part_col} = '{literal}')")
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({part_col} = '{literal}') "
                 f"SELECT {cols} FROM range(0)"
