@@ -7,7 +7,8 @@ partitioned by cell. ``ann_search_many`` sends each request to its
 filter prunes whole partitions from the scan, and within the scan each query
 only sees rows of its own cells.
 
-k-means is fitted on a sample of at most ``max_train`` vectors (it only places
+Cosine k-means compares directions, so vectors need no scaling first. k-means is
+fitted on a sample of at most ``max_train`` vectors (it only places
 the centroids); every chunk is then assigned to its nearest centroid.
 """
 
@@ -29,11 +30,6 @@ CELL_COL = "cell"
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
 
 
-def _unit(col: str) -> F.Column:
-    norm = F.sqrt(F.aggregate(F.col(col), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.transform(F.col(col), lambda x: x.cast("double") / norm)
-
-
 def build_cells(
     spark: SparkSession,
     chunks: DataFrame,
@@ -49,7 +45,7 @@ def build_cells(
     if n_cells * dim * 8 > MAX_CENTROID_BYTES:
         raise ValueError("too many cells for the driver to route queries")
     usable = chunks.where(usable_vector("embedding", dim)).select(
-        "id", "embedding", "category", "source_type", array_to_vector(_unit("embedding")).alias("features")
+        "id", "embedding", "category", "source_type", array_to_vector("embedding").alias("features")
     )
     n = usable.count()
     train = usable if n <= max_train else usable.sample(fraction=max_train / n, seed=seed)
