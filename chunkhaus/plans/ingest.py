@@ -86,7 +86,7 @@ def ingest_files(
 ) -> DataFrame:
     """Ingest a listing of pending files; returns this run's ledger rows."""
     plan = fresh_folder(spark, "ingest-files")
-    plan_files(spark, listing, path, plan, embedder_factory, now, max_concurrency, pdf_partitions)
+    plan_files(spark, listing, path, plan, embedder_factory, now, max_concurrency, pdf_partitions, ledger_path)
     return commit_plan(spark, plan, path, ledger_path, "source_path")
 
 
@@ -99,14 +99,20 @@ def plan_files(
     now: dt.datetime | None = None,
     max_concurrency: int | None = None,
     pdf_partitions: int | None = None,
+    ledger_path: str | None = None,
 ) -> None:
     """Decide, without changing the table, what ingesting ``listing`` inserts.
 
-    Writes ``work/rows`` (new chunks with ids) and ``work/ledger``.
+    Writes ``work/rows`` (new chunks with ids) and ``work/ledger``. A file is
+    skipped when its hash is stored or already has a ledger row (a file that
+    failed once is not retried until its bytes change).
     """
     files = listing.where(eligible(listing)).withColumn("file_hash", file_hash("content"))
     keys = files.select("path", "file_hash")
     stored_hashes = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
+    if ledger_path is not None and path_exists(spark, ledger_path):
+        seen = spark.read.parquet(ledger_path).where(F.col("file_hash").isNotNull()).select("file_hash")
+        stored_hashes = stored_hashes.unionByName(seen)
     new_keys = keys.join(stored_hashes.distinct(), "file_hash", "left_anti")
     chosen = new_keys.groupBy("file_hash").agg(F.min("path").alias("path"))
     chosen.write.parquet(f"{work}/chosen")

@@ -69,7 +69,7 @@ def stream_ingest_files(
     run = _batch_runner(
         spark,
         checkpoint,
-        lambda batch, plan: plan_files(spark, batch, path, plan, embedder_factory),
+        lambda batch, plan: plan_files(spark, batch, path, plan, embedder_factory, ledger_path=ledger_path),
         lambda plan: commit_plan(spark, plan, path, ledger_path, "source_path"),
     )
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/offsets")

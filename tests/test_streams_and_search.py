@@ -52,7 +52,7 @@ def test_payload_stream_equals_batch_across_restart_and_replay(spark, data_root,
         stream_ingest.stream_ingest_payloads(spark, source, path, ledger, quarantine, ckpt).awaitTermination()
 
     run()
-    _split(raw.where(F.col("delivery_id") % 2 == 0), f"{src}/b", 2)
+    _split(raw, f"{src}/b", 2)
     run()
     got = spark.read.parquet(ledger).collect()
     assert len(got) == len({r.delivery_id for r in got}) == len(batch)

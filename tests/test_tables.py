@@ -161,8 +161,9 @@ def test_ingest_folder_end_to_end(spark, tmp_dir):
     stored = read_chunk_store(spark, path)
     assert stored.where(F.col("content").contains("�")).count() > 0
     assert stored.count() == sum(r.chunks_inserted for r in first.values())
-    second = ingest.ingest_files(spark, listing, path, f"{tmp_dir}/ledger2", now=NOW).collect()
-    assert {r.status for r in second} == {"skipped", "failed"}
+    second = ingest.ingest_files(spark, listing, path, ledger, now=NOW).collect()
+    assert {r.status for r in second} == {"skipped"}
+    assert spark.read.parquet(ledger).count() == len(first)
     assert read_chunk_store(spark, path).count() == stored.count()
 
 
