@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkhaus.schema import CHUNK_OVERLAP, CHUNK_SIZE
+from chunkhaus.session import ensure_importable
 
 NON_BLANK = r"(?U)\S"
 _SENTENCE_END = re.compile(r"[.!?][ \t\r\n]")
@@ -94,6 +95,7 @@ def chunk_sentences(
 ) -> DataFrame:
     """Sentence-aware overlapping windows; keeps ``docs``' columns, adds chunk columns."""
     _check(size, overlap)
+    ensure_importable(docs.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def offsets_udf(texts):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkhaus.schema import DOCUMENT_PREFIX, EMBEDDING_DIM, QUERY_PREFIX
+from chunkhaus.session import ensure_importable
 
 _TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -64,6 +65,7 @@ def embed_column(
 
     ``embedder_factory`` is called once per task, on the executor.
     """
+    ensure_importable(df.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

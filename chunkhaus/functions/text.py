@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkhaus.functions.stemmer import stem_german
+from chunkhaus.session import ensure_importable
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 LANGUAGES = ("german", "simple")
@@ -70,6 +71,7 @@ def analyze(
     if language not in LANGUAGES:
         raise ValueError(f"unsupported language {language!r}")
     spark = df.sparkSession
+    ensure_importable(spark)
     stop = stop_words(spark, language)
     stem = language == "german"
     keys = list(key_cols)
@@ -109,6 +111,7 @@ def distinct_lexemes(
 ) -> DataFrame:
     """One row per (key, lexeme) of a query text, with n_terms per key."""
     spark = df.sparkSession
+    ensure_importable(spark)
     stop = stop_words(spark, language)
     stem = language == "german"
     keys = list(key_cols)

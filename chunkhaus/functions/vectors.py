@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkhaus.schema import EMBEDDING_DIM
+from chunkhaus.session import ensure_importable
 
 # Queries scored per pass over the chunks; 4096 x 1024 doubles is 32 MiB.
 QUERY_BLOCK = 4096
@@ -117,6 +118,7 @@ def top_k_cosine(
     ``embedding`` of ``dim`` elements. The caller finishes the global top-k.
     """
     spark = chunks.sparkSession
+    ensure_importable(spark)
     filter_cols = list(block.filters)
     extra = [c for c in filter_cols + ([cell_col] if cell_col else []) if c not in payload]
     cols = ["id", "embedding", *payload, *extra]

@@ -108,13 +108,28 @@ def fetch_hits(hits: DataFrame, chunks: DataFrame, columns: Sequence[str]) -> Da
 
 
 def text_candidates(
-    chunks: DataFrame, requests: DataFrame, k: int | None, use_filter: bool, language: str = "german"
+    chunks: DataFrame,
+    requests: DataFrame,
+    k: int | None,
+    use_filter: bool,
+    language: str = "german",
+    postings_path: str | None = None,
 ) -> DataFrame:
-    """(query_id, id, score, position) of each request's best text matches."""
+    """(query_id, id, score, position) of each request's best text matches.
+
+    With ``postings_path`` (a table kept by ``plans.postings_table``), chunk
+    lexemes are read from it for the query lexemes only, instead of analysing
+    every chunk's text.
+    """
     keys = ("query_id", "filter_category") if use_filter else ("query_id",)
     ckeys = ("id", "category") if use_filter else ("id",)
     q = analyze_query_text(requests, language, keys=keys)
-    c = analyze_text(chunks, language, keys=ckeys)
+    if postings_path is None:
+        c = analyze_text(chunks, language, keys=ckeys)
+    else:
+        from chunkhaus.plans.postings_table import lexemes_for
+
+        c = lexemes_for(chunks.sparkSession, postings_path, q)
     scored = score_matches(match_lexemes(c, q, category_filter=use_filter))
     return _rank(scored, "score", k)
 
@@ -150,9 +165,10 @@ def search_many_fulltext(
     requests: DataFrame,
     result_limit: int | None = RESULT_LIMIT,
     language: str = "german",
+    postings_path: str | None = None,
 ) -> DataFrame:
     """Each request's best chunks holding all its lexemes, by text score."""
-    top = text_candidates(chunks, requests, result_limit, use_filter=True, language=language)
+    top = text_candidates(chunks, requests, result_limit, True, language, postings_path)
     return fetch_hits(top, chunks, HIT_COLUMNS).select(
         "query_id", "position", "id", *HIT_COLUMNS, F.col("score").alias("rank")
     )
@@ -165,6 +181,7 @@ def search_many_hybrid(
     vector_weight: float = VECTOR_WEIGHT,
     language: str = "german",
     dim: int = EMBEDDING_DIM,
+    postings_path: str | None = None,
 ) -> DataFrame:
     """Fuse each request's vector and text candidate lists by weighted RRF."""
     n = CANDIDATE_FACTOR * result_limit
@@ -172,7 +189,7 @@ def search_many_hybrid(
     vec = vector_candidates(
         chunks, usable, n, None, {"category": "filter_category"}, payload=HIT_COLUMNS, dim=dim
     ).withColumnRenamed("position", "v_rank")
-    txt = text_candidates(chunks, usable, n, use_filter=True, language=language).withColumnRenamed(
+    txt = text_candidates(chunks, usable, n, True, language, postings_path).withColumnRenamed(
         "position", "t_rank"
     )
     fused = vec.join(txt, ["query_id", "id"], "full_outer").select(

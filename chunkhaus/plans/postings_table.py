@@ -1,6 +1,6 @@
 """The stored term-to-chunk table that full-text search reads.
 
-Rows are ``(lexeme, content_hash, id, positions)`` under the same file-hash
+Rows are ``(lexeme, content_hash, id, positions, category)`` under the same file-hash
 buckets as the chunk table, sorted by lexeme inside each bucket, so a lookup of
 a few lexemes skips most row groups by their min/max statistics, and a change
 to the chunk table rewrites only the buckets it touched.
@@ -22,13 +22,16 @@ POSTINGS_SCHEMA = T.StructType(
         T.StructField("content_hash", T.StringType()),
         T.StructField("id", T.LongType()),
         T.StructField("positions", T.ArrayType(T.IntegerType())),
+        T.StructField("category", T.StringType()),
     ]
 )
+# Distinct lexemes a search may list in a pushed-down IN filter.
+MAX_PUSHED_LEXEMES = 50_000
 
 
 def postings_of(chunks_with_bucket: DataFrame, language: str = "german") -> DataFrame:
-    lex = analyze(chunks_with_bucket, ["id", "content_hash", BUCKET_COL], "content", language)
-    return lex.select("lexeme", "content_hash", "id", "positions", BUCKET_COL)
+    lex = analyze(chunks_with_bucket, ["id", "content_hash", "category", BUCKET_COL], "content", language)
+    return lex.select("lexeme", "content_hash", "id", "positions", "category", BUCKET_COL)
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
@@ -81,3 +84,18 @@ def refresh(spark: SparkSession, table_path: str, postings_path: str, language:
     rows = spark.read.parquet(work) if live else None
     replace_partitions(spark, postings_path, rows, emptied, POSTINGS_SCHEMA)
     return sorted(changed)
+
+
+def lexemes_for(spark: SparkSession, postings_path: str, query_lexemes: DataFrame) -> DataFrame:
+    """The postings of the lexemes in ``query_lexemes``, read with a pushed-down filter.
+
+    When the queries hold at most ``MAX_PUSHED_LEXEMES`` distinct lexemes, they are
+    listed in an IN filter that Parquet checks against each row group's lexeme
+    range, so only row groups that can hold them are read; beyond that the
+    lexeme join alone selects the rows.
+    """
+    postings = read(spark, postings_path).select("id", "lexeme", "positions", "category")
+    wanted = query_lexemes.select("lexeme").distinct().limit(MAX_PUSHED_LEXEMES + 1).collect()
+    if len(wanted) <= MAX_PUSHED_LEXEMES:
+        postings = postings.where(F.col("lexeme").isin([r.lexeme for r in wanted]))
+    return postings

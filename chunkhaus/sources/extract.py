@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from chunkhaus.sources.inbox import eligible, extension, file_name
 from chunkhaus.sources.pdf import MAX_SECONDS, read_pdf
+from chunkhaus.session import ensure_importable
 
 PDF_RESULT = T.StructType(
     [
@@ -50,6 +51,7 @@ def extract_text(listing: DataFrame) -> DataFrame:
 
 def with_pdf_text(pdfs: DataFrame, max_seconds: float = MAX_SECONDS) -> DataFrame:
     """Add ``text, pages, error`` parsed from each row's PDF ``content``."""
+    ensure_importable(pdfs.sparkSession)
 
     @F.pandas_udf(PDF_RESULT)
     def parse(contents):

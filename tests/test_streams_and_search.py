@@ -185,3 +185,24 @@ def test_ann_recall_and_cell_law(spark, data_root, tmp_dir):
         want.setdefault(r.query_id, set()).add(r.id)
     recall = np.mean([len(got.get(q, set()) & ids) / len(ids) for q, ids in want.items()])
     assert recall >= 0.9
+
+
+def test_fulltext_from_postings_equals_analysis(spark, data_root, tmp_dir):
+    from chunkhaus.plans import postings_table
+
+    tables = f"{data_root}/sf0.01"
+    path = _table(spark, data_root, tmp_dir, "sf0.01")
+    postings = f"{tmp_dir}/postings"
+    postings_table.rebuild(spark, path, postings)
+    chunks = read_chunk_store(spark, path)
+    requests = jobs.requests_of(spark, tables)
+    cols = ["query_id", "position", "id", "rank"]
+    a = sorted(tuple(r) for r in search.search_many_fulltext(chunks, requests).select(*cols).collect())
+    b = sorted(
+        tuple(r)
+        for r in search.search_many_fulltext(chunks, requests, postings_path=postings).select(*cols).collect()
+    )
+    assert a == b and a
+    c = search.search_many_hybrid(chunks, requests, postings_path=postings).select("query_id", "id").collect()
+    d = search.search_many_hybrid(chunks, requests).select("query_id", "id").collect()
+    assert sorted(map(tuple, c)) == sorted(map(tuple, d))
