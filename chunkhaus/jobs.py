@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.functions import chunking, embedding
-from chunkhaus.operators import ann, files, filters, fulltext, requests, search, staging, summary, versions
+from chunkhaus.operators import ann, coverage, files, filters, fulltext, requests, search, staging, summary, versions
 from chunkhaus.plans import ingest, postings_table, sql_functions, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
@@ -467,3 +467,10 @@ def run_sql_search_functions(spark: SparkSession, tables: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reports -----------------------------------------------------------------------
+
+
+def run_search_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    return coverage.search_coverage(chunks_of(spark, tables), requests_of(spark, tables))

@@ -42,6 +42,15 @@ def check_files_ingested(listing: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
+def check_file_ingested(chunks: DataFrame, file_hash: str | None) -> DataFrame:
+    """One row for one hash: ``is_ingested, chunk_count, ingested_at``; (false, 0, NULL) if unknown."""
+    count = F.count(F.lit(1))
+    return (
+        chunks.where(F.col("file_hash") == F.lit(file_hash))
+        .agg((count > 0).alias("is_ingested"), count.alias("chunk_count"), F.min("ingested_at").alias("ingested_at"))
+    )
+
+
 def skip_ingested_files(listing: DataFrame, chunks: DataFrame) -> DataFrame:
     """One eligible file per fingerprint that the chunk table does not hold yet."""
     files = _hashed(listing.where(eligible(listing)))

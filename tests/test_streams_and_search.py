@@ -206,3 +206,20 @@ def test_fulltext_from_postings_equals_analysis(spark, data_root, tmp_dir):
     c = search.search_many_hybrid(chunks, requests, postings_path=postings).select("query_id", "id").collect()
     d = search.search_many_hybrid(chunks, requests).select("query_id", "id").collect()
     assert sorted(map(tuple, c)) == sorted(map(tuple, d))
+
+
+def test_search_coverage_counts_agree_with_unlimited_searches(spark, data_root):
+    from chunkhaus.operators.coverage import search_coverage
+
+    tables = f"{data_root}/sf0.1"
+    chunks = jobs.chunks_of(spark, tables)
+    requests = jobs.requests_of(spark, tables)
+    got = {r.query_id: r for r in search_coverage(chunks, requests).collect()}
+    assert len(got) == requests.count()
+    sem = search.search_many_semantic(chunks, requests, result_limit=None).groupBy("query_id").count().collect()
+    ft = search.search_many_fulltext(chunks, requests, result_limit=None).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in sem} == {q: r.vector_hits for q, r in got.items() if r.vector_hits}
+    assert {r.query_id: r["count"] for r in ft} == {q: r.text_hits for q, r in got.items() if r.text_hits}
+    for r in got.values():
+        assert r.answerable_by == {(True, True): "both", (True, False): "semantic", (False, True): "fulltext",
+                                   (False, False): "none"}[(r.vector_hits > 0, r.text_hits > 0)]
