@@ -80,6 +80,18 @@ def assign_ids(rows: DataFrame, order_cols: list[str], start: int, partitions: i
     )
 
 
+def first_per_key(rows: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+    """The first row of each ``key`` in ``order_cols`` order.
+
+    A minimum over a struct led by the order columns is a plain aggregate, so
+    it is combined map-side: a key repeated across much of the input costs one
+    partial row per task rather than one task holding all its rows.
+    """
+    rest = [c for c in rows.columns if c != key and c not in order_cols]
+    packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in rest])
+    return rows.groupBy(key).agg(F.min(packed).alias("_first")).select(key, "_first.*").select(*rows.columns)
+
+
 def plan_inserts(
     spark: SparkSession, candidates: DataFrame, path: str, order_cols: list[str], out: str
 ) -> DataFrame:
@@ -90,8 +102,7 @@ def plan_inserts(
     """
     stored = read_chunk_store(spark, path).select("content_hash")
     new = candidates.join(stored, "content_hash", "left_anti")
-    first = Window.partitionBy("content_hash").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-    winners = new.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+    winners = first_per_key(new, "content_hash", order_cols)
     with_ids = assign_ids(winners, order_cols, max_id(spark, path) + 1)
     with_ids.select(*CHUNK_COLUMNS, *[c for c in order_cols if c not in CHUNK_COLUMNS]).write.parquet(out)
     return spark.read.parquet(out)
