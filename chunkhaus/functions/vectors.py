@@ -142,15 +142,23 @@ def top_k_cosine(
             rows, mat = _embedding_matrix(batch.column("embedding"), dim)
             if len(rows) == 0:
                 continue
-            sims = mat @ blk.vectors.T  # (rows, queries)
+            if blk.cells is None:
+                sims = mat @ blk.vectors.T  # (rows, queries)
+            else:
+                # Score each cell's rows only against the queries that probe it.
+                cell = batch.column(cell_col).take(pa.array(rows)).to_numpy(zero_copy_only=False)
+                cell = cell.astype(np.int64)
+                sims = np.full((len(rows), m), -np.inf)
+                for c in np.unique(cell):
+                    r_sel = np.nonzero(cell == c)[0]
+                    q_sel = np.nonzero(blk.cells[:, c])[0]
+                    if len(q_sel):
+                        sims[np.ix_(r_sel, q_sel)] = mat[r_sel] @ blk.vectors[q_sel].T
             for col, wanted in blk.filters.items():
                 vals = np.asarray(batch.column(col).take(pa.array(rows)).to_pylist(), dtype=object)
                 for value in {w for w in wanted if w is not None}:
                     qs = [j for j, w in enumerate(wanted) if w == value]
                     sims[np.ix_(vals != value, qs)] = -np.inf
-            if blk.cells is not None:
-                cell = batch.column(cell_col).take(pa.array(rows)).to_numpy(zero_copy_only=False)
-                sims[~blk.cells[:, cell.astype(np.int64)].T] = -np.inf
             ok = np.isfinite(sims)
             if min_similarity is not None:
                 ok &= sims >= min_similarity
