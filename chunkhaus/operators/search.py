@@ -174,6 +174,27 @@ def search_many_fulltext(
     )
 
 
+def rrf_fuse(
+    vector_hits: DataFrame, text_hits: DataFrame, vector_weight: float = VECTOR_WEIGHT, carry=()
+) -> DataFrame:
+    """Fuse two ranked candidate lists per query by weighted reciprocal rank.
+
+    ``vector_hits`` has ``query_id, id, similarity, v_rank`` (plus ``carry``
+    columns), ``text_hits`` has ``query_id, id, score, t_rank``. A chunk missing
+    from a list counts rank 1000 there and reports 0 for that list's score.
+    ``_text_only`` marks chunks only the text list holds.
+    """
+    return vector_hits.join(text_hits, ["query_id", "id"], "full_outer").select(
+        "query_id",
+        "id",
+        *carry,
+        F.coalesce(F.col("similarity"), F.lit(0.0)).alias("vector_similarity"),
+        F.coalesce(F.col("score"), F.lit(0.0)).alias("text_rank"),
+        rrf_score(F.col("v_rank"), F.col("t_rank"), vector_weight).alias("combined_score"),
+        F.col("v_rank").isNull().alias("_text_only"),
+    )
+
+
 def search_many_hybrid(
     chunks: DataFrame,
     requests: DataFrame,
@@ -192,15 +213,7 @@ def search_many_hybrid(
     txt = text_candidates(chunks, usable, n, True, language, postings_path).withColumnRenamed(
         "position", "t_rank"
     )
-    fused = vec.join(txt, ["query_id", "id"], "full_outer").select(
-        "query_id",
-        "id",
-        *HIT_COLUMNS,
-        F.coalesce(F.col("similarity"), F.lit(0.0)).alias("vector_similarity"),
-        F.coalesce(F.col("score"), F.lit(0.0)).alias("text_rank"),
-        rrf_score(F.col("v_rank"), F.col("t_rank"), vector_weight).alias("combined_score"),
-        F.col("v_rank").isNull().alias("_text_only"),
-    )
+    fused = rrf_fuse(vec, txt, vector_weight, carry=HIT_COLUMNS)
     top = _rank(fused, "combined_score", result_limit)
     text_only = fetch_hits(
         top.where(F.col("_text_only")).drop(*HIT_COLUMNS), chunks, HIT_COLUMNS
