@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chunkhaus.schema import INBOX_SCHEMA, INGEST_EXTENSIONS
 
 # Case-insensitive globs for the accepted extensions.
-_GLOB = "*.{" + ",".join(
+INGEST_GLOB = "*.{" + ",".join(
     "".join(f"[{c.lower()}{c.upper()}]" for c in ext) for ext in INGEST_EXTENSIONS
 ) + "}"
 
@@ -23,7 +23,7 @@ def read_inbox_folder(spark: SparkSession, folder: str, recursive: bool = False)
 
     Spark's binaryFile source skips empty files and names starting with '.' or '_'.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", _GLOB)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", INGEST_GLOB)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.load(folder)

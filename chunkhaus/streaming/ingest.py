@@ -97,6 +97,33 @@ def stream_ingest_payloads(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def read_inbox_folder_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of files arriving in an inbox folder, with the fixed listing schema.
+
+    Spark's binaryFile source needs its schema given for a stream; only the
+    accepted extensions are read.
+    """
+    from pyspark.sql import functions as F
+
+    from chunkhaus.sources.inbox import INGEST_GLOB
+
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", INGEST_GLOB)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
 def read_listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of inbox listing rows from Parquet files arriving in ``folder``."""
     reader = spark.readStream.schema(INBOX_SCHEMA)

@@ -223,3 +223,36 @@ def test_search_coverage_counts_agree_with_unlimited_searches(spark, data_root):
     for r in got.values():
         assert r.answerable_by == {(True, True): "both", (True, False): "semantic", (False, True): "fulltext",
                                    (False, False): "none"}[(r.vector_hits > 0, r.text_hits > 0)]
+
+
+def test_folder_stream_equals_folder_batch(spark, tmp_dir):
+    import os
+
+    from chunkhaus.sources.inbox import read_inbox_folder
+
+    inbox = f"{tmp_dir}/inbox"
+    os.makedirs(inbox)
+    # Invented file contents for the test; two files share their bytes.
+    texts = {
+        "a.txt": "Der Dienst startet neu. " * 50,
+        "b.md": "Der Dienst startet neu. " * 50,
+        "c.TXT": "Backup der Datenbank. " * 70,
+        "d.docx": "PK not a document",
+        "e.csv": "x,y",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(inbox, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    batch = ingest.ingest_files(spark, read_inbox_folder(spark, inbox), f"{tmp_dir}/bt", f"{tmp_dir}/bl", now=NOW)
+    source = stream_ingest.read_inbox_folder_stream(spark, inbox, max_files_per_trigger=1)
+    stream_ingest.stream_ingest_files(spark, source, f"{tmp_dir}/st", f"{tmp_dir}/sl", f"{tmp_dir}/ck").awaitTermination()
+    got = spark.read.parquet(f"{tmp_dir}/sl").collect()
+    assert len(got) == 4
+    assert sorted((r.file_hash, r.status == "failed") for r in got) == sorted(
+        (r.file_hash, r.status == "failed") for r in batch.collect()
+    )
+    assert sum(r.status == "processed" for r in got) == 2
+    def hashes(p):
+        return sorted(r.content_hash for r in read_chunk_store(spark, p).collect())
+
+    assert hashes(f"{tmp_dir}/st") == hashes(f"{tmp_dir}/bt")
