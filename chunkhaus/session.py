@@ -39,9 +39,17 @@ def ensure_importable(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without one gets a fresh temporary folder; a cluster session
+    without one is an error, since executors need a folder they all reach.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single machine may keep its work files in a fresh local folder.
+        root = tempfile.mkdtemp(prefix="chunkhaus-work-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that rewrite tables or cut lineage "
