@@ -474,3 +474,15 @@ def run_sql_search_functions(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_search_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return coverage.search_coverage(chunks_of(spark, tables), requests_of(spark, tables))
+
+
+def run_search_many_fulltext_postings(spark: SparkSession, tables: str) -> DataFrame:
+    """search_many_fulltext answered from a postings table built from chunk_store.
+
+    The postings are written once; the search then reads only the row groups
+    that can hold its requests' lexemes.
+    """
+    path = working_table(spark, tables)
+    postings = fresh_folder(spark, "postings")
+    postings_table.rebuild(spark, path, postings)
+    return search.search_many_fulltext(read_chunk_store(spark, path), requests_of(spark, tables), postings_path=postings)
