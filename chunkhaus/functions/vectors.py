@@ -187,3 +187,43 @@ def top_k_cosine(
         yield from out.to_batches()
 
     return src.mapInArrow(run, out_schema)
+
+
+def count_similar(
+    chunks: DataFrame, block: QueryBlock, min_similarity: float, dim: int = EMBEDDING_DIM
+) -> DataFrame:
+    """Per query of ``block``: how many chunks reach ``min_similarity`` (``query_id, n``).
+
+    Each task counts its own rows and emits one partial count per query; the
+    caller sums them. No chunk rows leave the scan.
+    """
+    spark = chunks.sparkSession
+    ensure_importable(spark)
+    filter_cols = list(block.filters)
+    src = chunks.select("id", "embedding", *filter_cols)
+    bc = spark.sparkContext.broadcast(block)
+    out_schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("n", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blk: QueryBlock = bc.value
+        totals = np.zeros(len(blk.query_ids), dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows == 0 or len(totals) == 0:
+                continue
+            rows, mat = _embedding_matrix(batch.column("embedding"), dim)
+            if len(rows) == 0:
+                continue
+            sims = mat @ blk.vectors.T
+            for col, wanted in blk.filters.items():
+                vals = np.asarray(batch.column(col).take(pa.array(rows)).to_pylist(), dtype=object)
+                for value in {w for w in wanted if w is not None}:
+                    qs = [j for j, w in enumerate(wanted) if w == value]
+                    sims[np.ix_(vals != value, qs)] = -np.inf
+            totals += (sims >= min_similarity).sum(axis=0)
+        keep = totals > 0
+        if keep.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blk.query_ids[keep]), pa.array(totals[keep])], names=["query_id", "n"]
+            )
+
+    return src.mapInArrow(run, out_schema).groupBy("query_id").agg(F.sum("n").alias("n"))

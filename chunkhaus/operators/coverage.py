@@ -7,8 +7,8 @@ point at missing content or broken clients; requests answered only by text
 point at chunks without usable embeddings.
 
 Counts come from the same per-partition kernel and lexeme join as the searches,
-aggregated per request (no query-chunk pairs are formed for the vector count:
-each task counts its own rows above the threshold).
+aggregated per request: for the vector count each task counts its own rows
+above the threshold, so no chunk rows leave the scan.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkhaus.functions.vectors import QueryBlock, top_k_cosine, usable_vector
+from chunkhaus.functions.vectors import QueryBlock, count_similar, usable_vector
 from chunkhaus.operators.fulltext import analyze_query_text, analyze_text, match_lexemes
 from chunkhaus.operators.requests import validate_search_requests
 from chunkhaus.operators.search import query_blocks
@@ -41,9 +41,7 @@ def search_coverage(
     counts = None
     for ids, vecs, fvals in query_blocks(usable, list(filters.values())):
         block = QueryBlock.build(ids, vecs, {c: fvals[r] for c, r in filters.items()})
-        part = top_k_cosine(chunks, block, None, min_similarity, (), dim).groupBy("query_id").agg(
-            F.count(F.lit(1)).alias("vector_hits")
-        )
+        part = count_similar(chunks, block, min_similarity, dim).withColumnRenamed("n", "vector_hits")
         counts = part if counts is None else counts.unionByName(part)
     q = analyze_query_text(requests, language, keys=("query_id", "filter_category"))
     c = analyze_text(chunks, language, keys=("id", "category"))
