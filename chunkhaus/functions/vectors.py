@@ -56,7 +56,7 @@ class QueryBlock:
     query_ids: np.ndarray
     vectors: np.ndarray  # (m, dim) float64, rows scaled to unit length
     filters: dict[str, list]  # chunk column -> per-query value or None
-    cells: np.ndarray | None = None  # (m, n_cells) True where a query may read a cell
+    cells: dict | None = None  # cell id -> indices of the queries that may read it
 
     @staticmethod
     def build(query_ids, vectors, filters=None, cells=None) -> "QueryBlock":
@@ -68,7 +68,13 @@ class QueryBlock:
         kept_filters = {
             k: [v for v, ok in zip(vals, keep) if ok] for k, vals in (filters or {}).items()
         }
-        kept_cells = None if cells is None else np.asarray(cells)[keep]
+        kept_cells = None
+        if cells is not None:
+            # Re-index the per-cell query lists to the kept queries.
+            new_index = np.cumsum(keep) - 1
+            kept_cells = {
+                c: new_index[qs[keep[qs]]] for c, qs in ((c, np.asarray(v, dtype=np.int64)) for c, v in cells.items())
+            }
         return QueryBlock(ids, q, kept_filters, kept_cells)
 
 
@@ -150,9 +156,9 @@ def top_k_cosine(
                 cell = cell.astype(np.int64)
                 sims = np.full((len(rows), m), -np.inf)
                 for c in np.unique(cell):
-                    r_sel = np.nonzero(cell == c)[0]
-                    q_sel = np.nonzero(blk.cells[:, c])[0]
-                    if len(q_sel):
+                    q_sel = blk.cells.get(int(c))
+                    if q_sel is not None and len(q_sel):
+                        r_sel = np.nonzero(cell == c)[0]
                         sims[np.ix_(r_sel, q_sel)] = mat[r_sel] @ blk.vectors[q_sel].T
             for col, wanted in blk.filters.items():
                 vals = np.asarray(batch.column(col).take(pa.array(rows)).to_pylist(), dtype=object)

@@ -1,11 +1,11 @@
 """Approximate vector search over cells of similar chunks.
 
-``build_cells`` clusters unit-length embeddings with MLlib's k-means under the
-cosine distance, writes one centroid per cell, and writes the embedded chunks
-partitioned by cell. ``ann_search_many`` sends each request to its
-``n_probe`` nearest cells and scores exactly only the chunks there: the cell
-filter prunes whole partitions from the scan, and within the scan each query
-only sees rows of its own cells.
+``build_cells`` clusters embeddings with MLlib's k-means under the cosine
+distance, writes one centroid per cell, and writes the embedded chunks
+partitioned by cell. ``ann_search_many`` sends each request to its ``n_probe``
+nearest cells (a top-k search over the centroid table) and scores exactly only
+the chunks there: the cell filter prunes whole partitions from the scan, and
+each batch of a cell is multiplied only with the queries that probe that cell.
 
 Cosine k-means compares directions, so vectors need no scaling first. k-means is
 fitted on a sample of at most ``max_train`` vectors (it only places
@@ -14,7 +14,6 @@ the centroids); every chunk is then assigned to its nearest centroid.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from chunkhaus.operators.search import _rank, query_blocks
 from chunkhaus.schema import EMBEDDING_DIM, MIN_SIMILARITY, RESULT_LIMIT
 
 CELL_COL = "cell"
-# Centroids are held by the driver to route queries: cap their total size.
-MAX_CENTROID_BYTES = 256 * 1024 * 1024
 
 
 def build_cells(
@@ -42,8 +39,6 @@ def build_cells(
     max_iter: int = 30,
 ) -> DataFrame:
     """Cluster usable embeddings into ``n_cells`` cells; returns ``id, cell``."""
-    if n_cells * dim * 8 > MAX_CENTROID_BYTES:
-        raise ValueError("too many cells for the driver to route queries")
     usable = chunks.where(usable_vector("embedding", dim)).select(
         "id", "embedding", "category", "source_type", array_to_vector("embedding").alias("features")
     )
@@ -63,10 +58,31 @@ def build_cells(
     return spark.read.parquet(cells_path).select("id", F.col(CELL_COL).cast("int").alias(CELL_COL))
 
 
-def read_centroids(spark: SparkSession, centroids_path: str) -> np.ndarray:
-    rows = spark.read.parquet(centroids_path).orderBy(CELL_COL).collect()
-    mat = np.array([r.centroid for r in rows], dtype=np.float64)
-    return mat / np.linalg.norm(mat, axis=1, keepdims=True)
+def read_centroids(spark: SparkSession, centroids_path: str) -> DataFrame:
+    """The centroid table as chunk-like rows (``id`` = cell, ``embedding``)."""
+    return spark.read.parquet(centroids_path).select(
+        F.col(CELL_COL).cast("long").alias("id"), F.col("centroid").alias("embedding")
+    )
+
+
+def route_queries(
+    spark: SparkSession, ids, vecs, centroids_path: str, n_probe: int, dim: int
+) -> dict[int, list[int]]:
+    """For one block of queries: cell -> positions of the queries that probe it.
+
+    Routing is itself a top-k cosine search, over the centroid table, so the
+    centroids never pass through the driver; only ``n_probe`` cells per query come
+    back.
+    """
+    block = QueryBlock.build(ids, vecs)
+    nearest = _rank(
+        top_k_cosine(read_centroids(spark, centroids_path), block, n_probe, None, (), dim), "similarity", n_probe
+    )
+    position = {int(q): i for i, q in enumerate(ids)}
+    cells: dict[int, list[int]] = {}
+    for row in nearest.select("query_id", "id").collect():
+        cells.setdefault(int(row.id), []).append(position[int(row.query_id)])
+    return cells
 
 
 def ann_search_many(
@@ -80,20 +96,14 @@ def ann_search_many(
     dim: int = EMBEDDING_DIM,
 ) -> DataFrame:
     """Approximate semantic search: ``query_id, position, id, similarity``."""
-    centroids = read_centroids(spark, centroids_path)
     cells = spark.read.parquet(cells_path)
     usable = requests.where(usable_vector("query_embedding", dim))
     filters = {"category": "filter_category", "source_type": "filter_source_type"}
     parts = []
     for ids, vecs, fvals in query_blocks(usable, list(filters.values())):
-        unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
-        probe = min(n_probe, len(centroids))
-        nearest = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")[:, :probe]
-        allowed = np.zeros((len(ids), len(centroids)), dtype=bool)
-        np.put_along_axis(allowed, nearest, True, axis=1)
-        block = QueryBlock.build(ids, vecs, {c: fvals[r] for c, r in filters.items()}, cells=allowed)
-        wanted = sorted({int(c) for c in np.unique(nearest)})
-        scan = cells.where(F.col(CELL_COL).isin(wanted))
+        probes = route_queries(spark, ids, vecs, centroids_path, n_probe, dim)
+        block = QueryBlock.build(ids, vecs, {c: fvals[r] for c, r in filters.items()}, cells=probes)
+        scan = cells.where(F.col(CELL_COL).isin(sorted(probes)))
         parts.append(top_k_cosine(scan, block, result_limit, min_similarity, (), dim, cell_col=CELL_COL))
     if not parts:
         schema = T.StructType(
@@ -108,4 +118,3 @@ def ann_search_many(
     for p in parts[1:]:
         hits = hits.unionByName(p)
     return _rank(hits, "similarity", result_limit).select("query_id", "position", "id", "similarity")
-

@@ -168,7 +168,9 @@ def test_ann_recall_and_cell_law(spark, data_root, tmp_dir):
     tables = f"{data_root}/sf0.1"
     chunks = jobs.chunks_of(spark, tables)
     cells = ann.build_cells(spark, chunks, 32, f"{tmp_dir}/cells", f"{tmp_dir}/centroids")
-    centroids = ann.read_centroids(spark, f"{tmp_dir}/centroids")
+    rows = sorted(ann.read_centroids(spark, f"{tmp_dir}/centroids").collect(), key=lambda r: r.id)
+    centroids = np.array([r.embedding for r in rows], dtype=np.float64)
+    centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
     emb = {r.id: np.array(r.embedding, dtype=np.float64) for r in spark.read.parquet(f"{tmp_dir}/cells").collect()}
     for r in cells.collect():
         v = emb[r.id] / np.linalg.norm(emb[r.id])
