@@ -51,3 +51,21 @@ def test_hybrid_example(corpus, vector_zero):
 def test_simple_text_match_counts(corpus):
     counts = [search.match_text(corpus, q, language="simple").count() for q in ("keit", "keit heit", "keit heit lich")]
     assert counts == [54, 35, 18]
+
+
+@pytest.mark.parametrize(
+    "scale, mode, chunks, distinct",
+    [
+        ("sf0.01", "fixed", 4892, 4538),
+        ("sf0.01", "sentence", 5514, 5116),
+        ("sf0.1", "sentence", 56812, 52817),
+    ],
+)
+def test_chunk_counts_over_documents(spark, data_root, scale, mode, chunks, distinct):
+    from chunkhaus.functions.chunking import chunk_fixed, chunk_sentences, with_content_hash
+
+    docs = spark.read.parquet(f"{data_root}/{scale}/documents.parquet").repartition(8)
+    fn = chunk_fixed if mode == "fixed" else chunk_sentences
+    out = with_content_hash(fn(docs, "text"))
+    assert out.count() == chunks
+    assert out.select("content_hash").distinct().count() == distinct
