@@ -4,6 +4,10 @@ Each micro-batch of requests is answered against the chunk table as it stands
 and appended to a results table, skipping requests that already have answers,
 so a replayed micro-batch adds nothing. Answers are deterministic, so a request
 that was answered by a batch that did not commit gets the same rows again.
+
+When the stream starts, the chunks' lexemes are written once, sorted by lexeme;
+each micro-batch then reads only the row groups of its own requests' lexemes
+instead of analysing every chunk again.
 """
 
 from __future__ import annotations
@@ -11,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chunkhaus.operators.fulltext import analyze_text
 from chunkhaus.operators.search import search_many_hybrid
 from chunkhaus.plans.ingest import append_missing
 from chunkhaus.schema import REQUEST_SCHEMA, RESULT_LIMIT, VECTOR_WEIGHT
+from chunkhaus.session import fresh_folder
 
 
 def stream_search_requests(
@@ -27,9 +33,13 @@ def stream_search_requests(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start answering a stream of requests; answers go to ``results_path``."""
+    lexemes = fresh_folder(spark, "stream-lexemes")
+    analyze_text(chunks, keys=("id", "category")).repartitionByRange("lexeme").sortWithinPartitions(
+        "lexeme", "id"
+    ).write.parquet(lexemes)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        answers = search_many_hybrid(chunks, batch, result_limit, vector_weight)
+        answers = search_many_hybrid(chunks, batch, result_limit, vector_weight, postings_path=lexemes)
         append_missing(spark, answers, results_path, "query_id")
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
