@@ -83,15 +83,19 @@ def vector_candidates(
     filters: dict[str, str],
     payload: Sequence[str] = (),
     dim: int = EMBEDDING_DIM,
+    vector_blocks=None,
 ) -> DataFrame:
     """(query_id, id, similarity, payload..., position) of each request's best chunks.
 
     ``filters`` maps a chunk column to the request column holding its filter.
+    ``vector_blocks`` replaces reading the request vectors from ``requests``
+    when the caller already holds them (a single query's literal vector).
     """
     spark = chunks.sparkSession
     req_cols = list(filters.values())
     parts = []
-    for ids, vecs, fvals in query_blocks(requests, req_cols):
+    blocks = query_blocks(requests, req_cols) if vector_blocks is None else vector_blocks
+    for ids, vecs, fvals in blocks:
         block = QueryBlock.build(
             ids, vecs, {chunk_col: fvals[req_col] for chunk_col, req_col in filters.items()}
         )
@@ -144,6 +148,7 @@ def search_many_semantic(
     result_limit: int | None = RESULT_LIMIT,
     min_similarity: float = MIN_SIMILARITY,
     dim: int = EMBEDDING_DIM,
+    vector_blocks=None,
 ) -> DataFrame:
     """Each request's chunks most similar to its vector, above the threshold."""
     hits = vector_candidates(
@@ -154,6 +159,7 @@ def search_many_semantic(
         {"category": "filter_category", "source_type": "filter_source_type"},
         payload=[*HIT_COLUMNS, "chunk_index"],
         dim=dim,
+        vector_blocks=vector_blocks,
     )
     return hits.select(
         "query_id", "position", "id", *HIT_COLUMNS, "chunk_index", "similarity"
@@ -203,12 +209,14 @@ def search_many_hybrid(
     language: str = "german",
     dim: int = EMBEDDING_DIM,
     postings_path: str | None = None,
+    vector_blocks=None,
 ) -> DataFrame:
     """Fuse each request's vector and text candidate lists by weighted RRF."""
     n = CANDIDATE_FACTOR * result_limit
     usable = _usable_requests(requests, dim)
     vec = vector_candidates(
-        chunks, usable, n, None, {"category": "filter_category"}, payload=HIT_COLUMNS, dim=dim
+        chunks, usable, n, None, {"category": "filter_category"}, payload=HIT_COLUMNS, dim=dim,
+        vector_blocks=vector_blocks,
     ).withColumnRenamed("position", "v_rank")
     txt = text_candidates(chunks, usable, n, True, language, postings_path).withColumnRenamed(
         "position", "t_rank"
@@ -256,6 +264,13 @@ def one_request(
     )
 
 
+def _literal_block(query_embedding, filter_category=None, filter_source_type=None):
+    """The one-query block of a literal vector, skipping the round trip through a table."""
+    vec = np.asarray([float(x) for x in query_embedding], dtype=np.float64).reshape(1, -1)
+    filters = {"filter_category": [filter_category], "filter_source_type": [filter_source_type]}
+    return [(np.array([0], dtype=np.int64), vec, filters)]
+
+
 def _check_limit(result_limit: int | None) -> None:
     if result_limit is not None and result_limit < 0:
         raise ValueError("result_limit must not be negative")
@@ -275,9 +290,12 @@ def semantic_search(
     req = one_request(spark, query_embedding, None, filter_category, filter_source_type)
     if min_similarity is None or result_limit == 0:
         req = req.where(F.lit(False))
+    blocks = [] if (min_similarity is None or result_limit == 0) else _literal_block(
+        query_embedding, filter_category, filter_source_type
+    )
     res = search_many_semantic(
         chunks, req, result_limit, min_similarity if min_similarity is not None else 0.0,
-        dim=len(query_embedding),
+        dim=len(query_embedding), vector_blocks=blocks,
     )
     return res.orderBy("position").drop("query_id", "position")
 
@@ -287,14 +305,10 @@ def similar_chunks(
 ) -> DataFrame:
     """Every chunk at least ``min_similarity`` similar to one vector, no limit."""
     spark = chunks.sparkSession
-    req = one_request(spark, query_embedding).where(
-        usable_vector("query_embedding", len(query_embedding))
-    )
-    if min_similarity is None:
-        req = req.where(F.lit(False))
+    blocks = [] if min_similarity is None else _literal_block(query_embedding)
     parts = [
         top_k_cosine(chunks, QueryBlock.build(ids, vecs), None, min_similarity, (), len(query_embedding))
-        for ids, vecs, _ in query_blocks(req, [])
+        for ids, vecs, _ in blocks
     ]
     if not parts:
         return spark.createDataFrame([], _VECTOR_OUT).select("id", "similarity")
@@ -335,7 +349,8 @@ def hybrid_search(
     _check_limit(result_limit)
     req = one_request(chunks.sparkSession, query_embedding, search_text, filter_category)
     res = search_many_hybrid(
-        chunks, req, result_limit, vector_weight, language, dim=len(query_embedding)
+        chunks, req, result_limit, vector_weight, language, dim=len(query_embedding),
+        vector_blocks=_literal_block(query_embedding, filter_category),
     )
     return res.orderBy("position").drop("query_id", "position")
 
