@@ -24,6 +24,14 @@ from chunkhaus.session import ensure_importable
 
 # Queries scored per pass over the chunks; 4096 x 1024 doubles is 32 MiB.
 QUERY_BLOCK = 4096
+# Chunk rows scored at once, so a similarity matrix stays within 2048 x 4096 doubles (64 MiB).
+ROW_SLICE = 2048
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for offset in range(0, batch.num_rows, ROW_SLICE):
+            yield batch.slice(offset, ROW_SLICE)
 
 
 def usable_vector(col: Column | str, dim: int = EMBEDDING_DIM) -> Column:
@@ -142,7 +150,7 @@ def top_k_cosine(
         blk: QueryBlock = bc.value
         m = len(blk.query_ids)
         kept: list[pa.Table] = []
-        for batch in batches:
+        for batch in _slices(batches):
             if m == 0 or batch.num_rows == 0:
                 continue
             rows, mat = _embedding_matrix(batch.column("embedding"), dim)
@@ -213,7 +221,7 @@ def count_similar(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blk: QueryBlock = bc.value
         totals = np.zeros(len(blk.query_ids), dtype=np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             if batch.num_rows == 0 or len(totals) == 0:
                 continue
             rows, mat = _embedding_matrix(batch.column("embedding"), dim)
