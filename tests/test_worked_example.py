@@ -69,3 +69,11 @@ def test_chunk_counts_over_documents(spark, data_root, scale, mode, chunks, dist
     out = with_content_hash(fn(docs, "text"))
     assert out.count() == chunks
     assert out.select("content_hash").distinct().count() == distinct
+
+
+def test_case_insensitive_like_over_documents(spark, data_root):
+    from chunkhaus.operators.filters import substring_search
+
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumnRenamed("text", "content")
+    assert substring_search(docs, "%token = %").count() == 12
+    assert substring_search(docs, "%token = %", case_sensitive=True).count() <= 12
