@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkhaus.llm import line_dedup, packing, piece_codec, quality_rules, token_counts
+from chunkhaus.llm import line_dedup, packing, piece_codec, quality_rules, simhash_dedup, token_counts, toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +52,18 @@ def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge_quality(_documents(spark, tables_dir))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"]
     return judged.select("row.doc_id", *measures)
+
+
+def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest document its near copies lead to."""
+    groups = simhash_dedup.group_near_copies(_documents(spark, tables_dir))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the ids, by hash, is held out of the training."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
