@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkhaus.llm import line_dedup, packing, piece_codec, quality_rules, simhash_dedup, token_counts, toxicity
+from chunkhaus.llm import line_dedup, packing, piece_codec, quality_rules, simhash_dedup, token_counts, toxicity, vector_search
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +67,9 @@ def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows found for every twentieth embedding."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
