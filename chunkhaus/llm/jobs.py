@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkhaus.llm import line_dedup, packing, piece_codec, quality_rules, simhash_dedup, token_counts, toxicity, vector_search
+from chunkhaus.llm import backoff_scores, line_dedup, packing, piece_codec, quality_rules, simhash_dedup, substring_dedup, token_counts, toxicity, vector_search
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +73,14 @@ def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest rows found for every twentieth embedding."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def run_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language-model score of every document under counts of all the others."""
+    return backoff_scores.score_documents(_documents(spark, tables_dir))
+
+
+def run_substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from every document because an earlier one holds their passage, and a digest of the rest."""
+    kept = substring_dedup.remove_repeated_passages(_documents(spark, tables_dir))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
