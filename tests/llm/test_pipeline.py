@@ -1,13 +1,16 @@
 """The stages on a small made-up corpus."""
 
+import random
+
 import corpus_pipeline
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_dir):
-    story = "The miller of the {0} valley had a son who went to sea {0} times and came home with {0} stories for the children of the town."
-    names = ["green", "narrow", "silent", "golden", "western", "upper"]
-    tales = ["\n".join(story.format(name + str(k)) for k in range(6)) for name in names]
-    texts = [*tales, tales[0] + " Again.", "$$$ ### " * 30, None, tales[1] + "\n" + "An ending that the first tale of the narrow valley lacks, as told in the inn."]
+    rng = random.Random(5)
+    nouns = ["".join(rng.choices("aeioulnrst", k=6)) for _ in range(400)]
+    tale = lambda: "\n".join(" ".join(rng.choice(["the", "of", "and", *rng.choices(nouns, k=4)]) for _ in range(12)) for _ in range(40))
+    tales = [tale() for _ in range(6)]
+    texts = [*tales, tales[0] + " again", "$$$ ### " * 30, None, tales[1] + "\n" + tale()]
     rows = [(i, text, "en", "s", len(text or "")) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = {}
