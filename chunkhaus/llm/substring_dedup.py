@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds.
 
 Every block of documents is a shard with an index of its own. Hashes of all word
-windows tell in which shard a window may occur first, so a document's passages are
+windows tell which earlier shard may hold a window, so a document's passages are
 streamed past that one shard instead of all of them. There a backward search finds
 the first document with each window, and the words of windows that an earlier
 document holds are removed.
@@ -38,10 +38,14 @@ def _block_windows(words: BlockWords, window: int) -> tuple[np.ndarray, np.ndarr
     return distinct, shared.astype(np.int64), place
 
 
-def _first_shards(shared: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The first block that holds each window; -1 where the asking row is the only one so far."""
-    first = np.repeat(blocks[starts], np.diff([*starts, len(blocks)]))
-    return np.where((blocks == first) & (shared == 0), -1, first)
+def _earlier_shards(shared: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The last block before the asking one that holds each window, so that no shard answers for all.
+
+    The first block with a window asks itself if several of its rows hold it, and -1 stands for no shard.
+    """
+    earlier = np.roll(blocks, 1)
+    earlier[starts] = np.where(shared[starts] > 0, blocks[starts], -1)
+    return earlier
 
 
 def _passages(words: BlockWords, shards: np.ndarray, window: int) -> tuple[list[tuple[int, int, int]], np.ndarray, np.ndarray]:
@@ -79,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("row"))
     blocks, count = document_blocks(rows)
-    shards = ask_buckets(blocks, count, lambda words: _block_windows(words, window)[:2], _first_shards)
+    shards = ask_buckets(blocks, count, lambda words: _block_windows(words, window)[:2], _earlier_shards)
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         """Passages for the shards, and for the block itself the shard of each window."""
