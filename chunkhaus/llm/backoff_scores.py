@@ -11,20 +11,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chunkhaus.llm.word_blocks import BlockWords, answers_of, ask_buckets, document_blocks
+from chunkhaus.llm.word_blocks import BLOCK_BYTES, BlockWords, answers_of, ask_buckets, document_blocks
 
 #: Longest word sequence that is counted.
 ORDER = 3
 #: Factor for each word by which a sequence is shortened.
 BACKOFF = 0.4
+#: Bits of an n-gram's hash beyond those that number the corpus's bytes. One n-gram in
+#: two million, at any size, shares its hash, and so its count, with another.
+SPARE_BITS = 20
 
 
-def _all_ngrams(words: BlockWords, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def _all_ngrams(words: BlockWords, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Distinct hashes, their counts, and for each length where its n-grams stand among them.
 
     The hash 0 counts all words.
     """
-    hashes = [words.ngrams(n)[1] for n in range(1, order + 1)]
+    hashes = [np.maximum(words.ngrams(n, bits)[1], 1) for n in range(1, order + 1)]
     distinct, at, counts = np.unique(np.concatenate([np.zeros(1, np.uint64), *hashes]), return_inverse=True, return_counts=True)
     counts[0] = len(words.codes)
     return distinct, counts, np.split(at[1:], np.cumsum([len(h) for h in hashes])[:-1])
@@ -71,21 +74,22 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     their own.
     """
     blocks, count = document_blocks(docs.select("doc_id", "text"))
+    bits = min(64, SPARE_BITS + (count * BLOCK_BYTES).bit_length())
 
     def ask(words: BlockWords) -> tuple[np.ndarray, np.ndarray]:
-        return _all_ngrams(words, order)[:2]
+        return _all_ngrams(words, order, bits)[:2]
 
     def total(counts: np.ndarray, _: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return np.repeat(np.add.reduceat(counts, starts), np.diff([*starts, len(counts)]))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = BlockWords(table)
-        scores = word_scores(words, answers_of(answers), _all_ngrams(words, order)[2], backoff)
+        scores = word_scores(words, answers_of(answers), _all_ngrams(words, order, bits)[2], backoff)
         n_words = np.diff(words.ends)
         sums = np.bincount(words.row, scores, len(n_words)).astype(float)
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table({"doc_id": words.doc_ids, "n_words": n_words, "log_score": sums, "mean_log_score": mean})
 
-    answers = ask_buckets(blocks, count, ask, total)
+    answers = ask_buckets(blocks, count, ask, total, bits)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, log_score double, mean_log_score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

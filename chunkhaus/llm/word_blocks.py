@@ -78,15 +78,15 @@ class BlockWords:
         self.codes = np.fromiter(map(hashes.__getitem__, self.words), np.uint64, len(self.words))
         self.row = np.repeat(np.arange(len(ends) - 1), np.diff(self.ends))
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every n-gram that lies within one document."""
+    def ngrams(self, n: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash, of so many bits, of every n-gram that lies within one document."""
         count = max(0, len(self.codes) - n + 1)
         hashed = np.full(count, n, np.uint64)
         for k in range(n):
             hashed = hashed * FACTOR + self.codes[k : k + count]
         hashed = (hashed ^ hashed >> np.uint64(32)) * MIX
         inside = np.flatnonzero(self.row[:count] == self.row[n - 1 : n - 1 + count])
-        return inside, (hashed ^ hashed >> np.uint64(29))[inside]
+        return inside, (hashed ^ hashed >> np.uint64(29))[inside] >> np.uint64(64 - bits)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -103,15 +103,15 @@ Asked = Callable[[BlockWords], tuple[np.ndarray, np.ndarray]]
 Answered = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def ask_buckets(blocks: DataFrame, count: int, ask: Asked, answer: Answered) -> DataFrame:
+def ask_buckets(blocks: DataFrame, count: int, ask: Asked, answer: Answered, bits: int = 64) -> DataFrame:
     """Rows (``block``, ``bucket``, ``answers``) with one number for each hash a block asks about.
 
     ``ask`` gives a block's distinct hashes in ascending order, with a number each.
     ``answer`` gets these numbers from all blocks that ask a bucket, with the blocks,
     sorted by hash and block, and the start of each hash; it returns a number for each.
+    Hashes have ``bits`` bits.
     """
-    bits = max(1, int(count - 1).bit_length())
-    shift = np.uint64(64 - bits)
+    shift = np.uint64(bits - max(1, int(count - 1).bit_length()))
 
     def send(table: pa.Table) -> pa.Table:
         hashes, numbers = ask(BlockWords(table))
