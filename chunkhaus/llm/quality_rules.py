@@ -95,7 +95,9 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
     full = F.filter(lines(text), lambda line: line.rlike("[^ \\t-\\r]"))
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.select("row", let(words(text), lambda own: let(full, lambda full: measured(own, full))).alias("m")).select("row", "m.*")
+    measures = let(words(text), lambda own: let(full, lambda full: measured(own, full)))
+    # As a generated row, the measures are computed once; a filter on them would else compute them anew.
+    return rows.select("row", F.explode(F.array(measures)).alias("m")).select("row", "m.*")
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
