@@ -7,9 +7,8 @@ nearest cells (a top-k search over the centroid table) and scores exactly only
 the chunks there: the cell filter prunes whole partitions from the scan, and
 each batch of a cell is multiplied only with the queries that probe that cell.
 
-Cosine k-means compares directions, so vectors need no scaling first. k-means is
-fitted on a sample of at most ``max_train`` vectors (it only places
-the centroids); every chunk is then assigned to its nearest centroid.
+Cosine k-means compares directions, so vectors need no scaling first. It is fitted
+on all usable vectors, which are written once so that its rounds read nothing else.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from chunkhaus.functions.vectors import QueryBlock, top_k_cosine, usable_vector
 from chunkhaus.operators.search import _rank, query_blocks
 from chunkhaus.schema import EMBEDDING_DIM, MIN_SIMILARITY, RESULT_LIMIT
+from chunkhaus.session import fresh_folder
 
 CELL_COL = "cell"
 
@@ -34,7 +34,6 @@ def build_cells(
     cells_path: str,
     centroids_path: str,
     dim: int = EMBEDDING_DIM,
-    max_train: int = 200_000,
     seed: int = 7,
     max_iter: int = 30,
 ) -> DataFrame:
@@ -42,16 +41,18 @@ def build_cells(
     usable = chunks.where(usable_vector("embedding", dim)).select(
         "id", "embedding", "category", "source_type", array_to_vector("embedding").alias("features")
     )
-    n = usable.count()
-    train = usable if n <= max_train else usable.sample(fraction=max_train / n, seed=seed)
+    work = fresh_folder(spark, "cell-vectors")
+    usable.write.parquet(work)
+    usable = spark.read.parquet(work)
     model = KMeans(
         k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter, featuresCol="features"
-    ).fit(train.select("features"))
+    ).fit(usable.select("features"))
     centers = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     spark.createDataFrame(centers, f"{CELL_COL} int, centroid array<double>").write.parquet(centroids_path)
     assigned = model.setPredictionCol(CELL_COL).transform(usable).drop("features")
     (
-        assigned.repartition(CELL_COL)
+        assigned.repartitionByRange(CELL_COL, "id")
+        .sortWithinPartitions(CELL_COL, "id")
         .write.partitionBy(CELL_COL)
         .parquet(cells_path)
     )

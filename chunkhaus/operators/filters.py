@@ -6,6 +6,7 @@ Parquet scan and prunes every column that is not returned.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -56,6 +57,8 @@ def filter_tags_all(chunks: DataFrame, tags: Iterable[str]) -> DataFrame:
 
 def substring_search(chunks: DataFrame, pattern: str, case_sensitive: bool = False) -> DataFrame:
     """Chunks whose whole content matches a LIKE pattern ('\\' escapes)."""
+    # LIKE accepts a backslash only before a wildcard or another backslash.
+    pattern = re.sub(r"\\(.?)", lambda m: m[0] if m[1] and m[1] in "%_\\" else m[1] or r"\\", pattern, flags=re.DOTALL)
     content = F.col("content")
     cond = content.like(pattern) if case_sensitive else content.ilike(pattern)
     return chunks.where(cond)

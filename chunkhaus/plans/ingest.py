@@ -37,6 +37,10 @@ from chunkhaus.sources.inbox import eligible, extension, file_hash, file_name
 from chunkhaus.sources.payloads import dedup_deliveries, parse_payloads, storable_error
 
 
+# An edited file has its own ledger row beside that of its earlier bytes.
+FILE_LEDGER_KEY = ["source_path", "file_hash"]
+
+
 def _run_time(now: dt.datetime | None):
     return F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
 
@@ -50,7 +54,7 @@ def _embed_new(spark: SparkSession, chunks: DataFrame, path: str, embedder_facto
     return new.join(vectors, "content_hash")
 
 
-def append_missing(spark: SparkSession, rows: DataFrame, out_path: str, key: str) -> None:
+def append_missing(spark: SparkSession, rows: DataFrame, out_path: str, key: str | list[str]) -> None:
     """Append rows whose ``key`` the table at ``out_path`` does not hold yet."""
     if path_exists(spark, out_path):
         rows = rows.join(spark.read.parquet(out_path).select(key), key, "left_anti")
@@ -58,7 +62,7 @@ def append_missing(spark: SparkSession, rows: DataFrame, out_path: str, key: str
 
 
 def commit_plan(
-    spark: SparkSession, plan: str, path: str, ledger_path: str, key: str,
+    spark: SparkSession, plan: str, path: str, ledger_path: str, key: str | list[str],
     side_path: str | None = None,
 ) -> DataFrame:
     """Append a plan's new chunks, then its side rows, then its ledger rows.
@@ -87,7 +91,7 @@ def ingest_files(
     """Ingest a listing of pending files; returns this run's ledger rows."""
     plan = fresh_folder(spark, "ingest-files")
     plan_files(spark, listing, path, plan, embedder_factory, now, max_concurrency, pdf_partitions, ledger_path)
-    return commit_plan(spark, plan, path, ledger_path, "source_path")
+    return commit_plan(spark, plan, path, ledger_path, FILE_LEDGER_KEY)
 
 
 def plan_files(
@@ -104,14 +108,15 @@ def plan_files(
     """Decide, without changing the table, what ingesting ``listing`` inserts.
 
     Writes ``work/rows`` (new chunks with ids) and ``work/ledger``. A file is
-    skipped when its hash is stored or already has a ledger row (a file that
-    failed once is not retried until its bytes change).
+    skipped when its hash is stored, or when the ledger shows that it failed or
+    brought no chunk of its own; a file whose chunks were deleted is ingested again.
     """
     files = listing.where(eligible(listing)).withColumn("file_hash", file_hash("content"))
     keys = files.select("path", "file_hash")
     stored_hashes = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
     if ledger_path is not None and path_exists(spark, ledger_path):
-        seen = spark.read.parquet(ledger_path).where(F.col("file_hash").isNotNull()).select("file_hash")
+        without_chunks = "status = 'failed' OR (status = 'processed' AND chunks_inserted = 0)"
+        seen = spark.read.parquet(ledger_path).where(without_chunks).select("file_hash")
         stored_hashes = stored_hashes.unionByName(seen)
     new_keys = keys.join(stored_hashes.distinct(), "file_hash", "left_anti")
     chosen = new_keys.groupBy("file_hash").agg(F.min("path").alias("path"))
@@ -219,7 +224,8 @@ def plan_payloads(
     chunks = with_content_hash(
         chunk_sentences(good.withColumnRenamed("content", "text"), "text")
     ).select(
-        "delivery_id", "received_at", "content", "content_hash", "source_file", "source_type",
+        "delivery_id", "received_at", "content", "content_hash", "source_file",
+        F.coalesce("source_type", F.lit("unknown")).alias("source_type"),
         "chunk_index", "total_chunks", "category", "tags",
     )
     chunks.write.parquet(f"{work}/chunks")

@@ -14,7 +14,13 @@ from pyspark.sql import types as T
 
 from chunkhaus.functions.text import analyze
 from chunkhaus.session import fresh_folder, path_exists
-from chunkhaus.sources.chunk_table import BUCKET_COL, read_chunk_table_with_bucket, replace_partitions
+from chunkhaus.sources.chunk_table import (
+    BUCKET_COL,
+    in_order,
+    read_chunk_table_with_bucket,
+    replace_partitions,
+    with_bucket,
+)
 
 POSTINGS_SCHEMA = T.StructType(
     [
@@ -25,8 +31,6 @@ POSTINGS_SCHEMA = T.StructType(
         T.StructField("category", T.StringType()),
     ]
 )
-# Distinct lexemes a search may list in a pushed-down IN filter.
-MAX_PUSHED_LEXEMES = 50_000
 
 
 def postings_of(chunks_with_bucket: DataFrame, language: str = "german") -> DataFrame:
@@ -35,7 +39,7 @@ def postings_of(chunks_with_bucket: DataFrame, language: str = "german") -> Data
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
-    return rows.repartition(BUCKET_COL).sortWithinPartitions(BUCKET_COL, "lexeme", "content_hash")
+    return in_order(rows, "lexeme", "content_hash")
 
 
 def rebuild(spark: SparkSession, table_path: str, postings_path: str, language: str = "german") -> None:
@@ -49,21 +53,22 @@ def rebuild(spark: SparkSession, table_path: str, postings_path: str, language:
 def read(spark: SparkSession, postings_path: str) -> DataFrame:
     if not path_exists(spark, postings_path):
         return spark.createDataFrame([], POSTINGS_SCHEMA).withColumn(BUCKET_COL, F.lit(None).cast("string"))
-    return spark.read.parquet(postings_path)
+    return spark.read.schema(with_bucket(POSTINGS_SCHEMA)).parquet(postings_path)
 
 
 def _fingerprints(df: DataFrame) -> DataFrame:
-    per_chunk = df.select(BUCKET_COL, "content_hash").distinct()
+    per_chunk = df.select(BUCKET_COL, "content_hash", "id", "category").distinct()
     return per_chunk.groupBy(BUCKET_COL).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64("content_hash"), F.lit(2147483647))).alias("h")
+        F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64("content_hash", "id", "category"), F.lit(2147483647))).alias("h")
     )
 
 
 def refresh(spark: SparkSession, table_path: str, postings_path: str, language: str = "german") -> list[str]:
     """Rewrite the postings of every bucket whose set of chunks changed.
 
-    A bucket's chunk set is compared by count and a hash sum of content hashes,
-    read from both tables' key columns only. Returns the rewritten buckets.
+    A bucket's chunk set is compared by count and a hash sum of content hashes, ids
+    and categories, read from both tables' key columns only. A bucket whose chunks
+    have no lexemes keeps no postings. Returns the rewritten buckets.
     """
     chunks = read_chunk_table_with_bucket(spark, table_path)
     current = _fingerprints(chunks).alias("c")
@@ -75,27 +80,17 @@ def refresh(spark: SparkSession, table_path: str, postings_path: str, language:
     if not changed:
         return []
     live = sorted(b for b, n in changed.items() if n is not None)
-    emptied = sorted(b for b, n in changed.items() if n is None)
     work = fresh_folder(spark, "postings-refresh")
     if live:
-        _sorted(postings_of(chunks.where(F.col(BUCKET_COL).isin(live)), language)).write.partitionBy(
-            BUCKET_COL
-        ).parquet(work)
-    rows = spark.read.parquet(work) if live else None
+        postings_of(chunks.where(F.col(BUCKET_COL).isin(live)), language).write.parquet(work)
+    rows = _sorted(spark.read.parquet(work)) if live else None
+    filled = {r[BUCKET_COL] for r in rows.select(BUCKET_COL).distinct().collect()} if live else set()
+    emptied = sorted(changed.keys() - filled)
     replace_partitions(spark, postings_path, rows, emptied, POSTINGS_SCHEMA)
     return sorted(changed)
 
 
 def lexemes_for(spark: SparkSession, postings_path: str, query_lexemes: DataFrame) -> DataFrame:
-    """The postings of the lexemes in ``query_lexemes``, read with a pushed-down filter.
-
-    When the queries hold at most ``MAX_PUSHED_LEXEMES`` distinct lexemes, they are
-    listed in an IN filter that Parquet checks against each row group's lexeme
-    range, so only row groups that can hold them are read; beyond that the
-    lexeme join alone selects the rows.
-    """
+    """The postings of the lexemes in ``query_lexemes``, whatever their number."""
     postings = read(spark, postings_path).select("id", "lexeme", "positions", "category")
-    wanted = query_lexemes.select("lexeme").distinct().limit(MAX_PUSHED_LEXEMES + 1).collect()
-    if len(wanted) <= MAX_PUSHED_LEXEMES:
-        postings = postings.where(F.col("lexeme").isin([r.lexeme for r in wanted]))
-    return postings
+    return postings.join(query_lexemes.select("lexeme").distinct(), "lexeme", "left_semi")

@@ -21,6 +21,7 @@ from chunkhaus.session import path_exists
 BUCKET_COL = "bucket"
 # Hex digits of the hash that name a bucket: 2 gives 256 buckets.
 BUCKET_DIGITS = 2
+_ORDER = ("file_hash", "chunk_index", "id")
 
 
 def bucket_of(file_hash: Column, content_hash: Column) -> Column:
@@ -38,17 +39,23 @@ def read_chunk_table_with_bucket(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table including its bucket column, for pruned rewrites."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], CHUNK_SCHEMA).withColumn(BUCKET_COL, F.lit(None).cast("string"))
-    return spark.read.parquet(path)
+    return spark.read.schema(with_bucket(CHUNK_SCHEMA)).parquet(path)
+
+
+def with_bucket(schema: T.StructType) -> T.StructType:
+    """The schema with its bucket as text; Spark would read a folder like ``bucket=05`` as a number."""
+    return T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.StringType())])
 
 
 def laid_out(chunks: DataFrame) -> DataFrame:
-    """Chunk rows with their bucket, clustered for the partitioned write."""
-    return (
-        chunks.select(*CHUNK_COLUMNS)
-        .withColumn(BUCKET_COL, bucket_of(F.col("file_hash"), F.col("content_hash")))
-        .repartition(BUCKET_COL)
-        .sortWithinPartitions(BUCKET_COL, "file_hash", "chunk_index", "id")
-    )
+    """Chunk rows with their bucket, sorted for the partitioned write."""
+    rows = chunks.select(*CHUNK_COLUMNS)
+    return in_order(rows.withColumn(BUCKET_COL, bucket_of(F.col("file_hash"), F.col("content_hash"))), *_ORDER)
+
+
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows in the order of bucket and ``columns``; a large bucket is spread over several tasks."""
+    return rows.repartitionByRange(BUCKET_COL, *columns).sortWithinPartitions(BUCKET_COL, *columns)
 
 
 def write_new_table(chunks: DataFrame, path: str) -> None:
@@ -70,9 +77,7 @@ def replace_buckets(
 ) -> None:
     """Replace the chunk-table buckets present in ``survivors``; drop the ``emptied`` ones."""
     if survivors is not None:
-        survivors = survivors.select(*CHUNK_COLUMNS, BUCKET_COL).sortWithinPartitions(
-            BUCKET_COL, "file_hash", "chunk_index", "id"
-        )
+        survivors = in_order(survivors.select(*CHUNK_COLUMNS, BUCKET_COL), *_ORDER)
     replace_partitions(spark, path, survivors, emptied, CHUNK_SCHEMA)
 
 
@@ -86,15 +91,14 @@ def replace_partitions(
 ) -> None:
     """Swap the partitions of a Parquet table at ``path`` that ``rows`` covers.
 
-    ``rows`` must not read from ``path`` (materialise it first). Partitions not
+    ``rows`` must be sorted and must not read from ``path`` (materialise it first). Partitions not
     named are left as they are. Spark's dynamic partition overwrite swaps the
     partitions that have rows; a static overwrite of each ``emptied`` partition
     with no rows makes Spark drop that partition's folder.
     """
     if rows is not None:
         (
-            rows.repartition(part_col)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part_col)
             .parquet(path)

@@ -35,7 +35,10 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     ``valid`` means the body is a JSON object whose content holds a non-blank
     string and whose ``metadata.source_file`` is a string.
     """
-    parsed = raw.withColumn("_v", F.expr("try_parse_json(body)"))
+    # Inside an array, text that follows the object is an error or a second element.
+    parsed = raw.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
+    alone = F.expr("variant_get(_all, '$[1]') IS NULL")
+    parsed = parsed.withColumn("_v", F.when(alone & F.col("_all").isNotNull(), F.expr("try_parse_json(body)")))
     tags_schema = F.expr("schema_of_variant(variant_get(_v, '$.metadata.tags'))")
     st_schema = F.expr("schema_of_variant(variant_get(_v, '$.metadata.source_type'))")
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
@@ -53,6 +56,8 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
             F.expr("try_variant_get(_v, '$.metadata.tags', 'array<string>')"),
         ).alias("tags"),
     )
+    # One null makes an array of tags unusable, like any other element that is no string.
+    out = out.withColumn("tags", F.when(F.forall("tags", lambda tag: tag.isNotNull()), F.col("tags")))
     error = (
         F.when(~F.col("_is_object"), F.lit("body is not a JSON object"))
         .when(F.col("content").isNull(), F.lit("content missing or not a string"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chunkhaus.functions.embedding import HashingEmbedder
-from chunkhaus.plans.ingest import commit_plan, plan_files, plan_payloads
+from chunkhaus.plans.ingest import FILE_LEDGER_KEY, commit_plan, plan_files, plan_payloads
 from chunkhaus.schema import INBOX_SCHEMA, WEBHOOK_SCHEMA
 from chunkhaus.session import path_exists
 
@@ -70,7 +70,7 @@ def stream_ingest_files(
         spark,
         checkpoint,
         lambda batch, plan: plan_files(spark, batch, path, plan, embedder_factory, ledger_path=ledger_path),
-        lambda plan: commit_plan(spark, plan, path, ledger_path, "source_path"),
+        lambda plan: commit_plan(spark, plan, path, ledger_path, FILE_LEDGER_KEY),
     )
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/offsets")
     return writer.trigger(**(trigger or {"availableNow": True})).start()

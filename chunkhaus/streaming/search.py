@@ -40,7 +40,7 @@ def stream_search_requests(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         answers = search_many_hybrid(chunks, batch, result_limit, vector_weight, postings_path=lexemes)
-        append_missing(spark, answers, results_path, "query_id")
+        append_missing(spark, answers, results_path, ["query_id", "id"])
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -28,7 +28,7 @@ def test_vector_search_has_no_pair_join(spark, data_root):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_postings_lookup_pushes_its_lexemes(spark, data_root, tmp_dir):
+def test_postings_lookup_joins_on_lexeme(spark, data_root, tmp_dir):
     tables = f"{data_root}/sf0.01"
     path = f"{tmp_dir}/chunks"
     store.create_table_from(spark, jobs.chunks_of(spark, tables), path)
@@ -36,7 +36,8 @@ def test_postings_lookup_pushes_its_lexemes(spark, data_root, tmp_dir):
     df = search.search_many_fulltext(
         read_chunk_store(spark, path), jobs.requests_of(spark, tables), postings_path=f"{tmp_dir}/postings"
     )
-    assert "PushedFilters: [In(lexeme," in _plan(df)
+    plan = _plan(df)
+    assert "LeftSemi" in plan and "In(lexeme" not in plan
 
 
 def test_file_deletion_reads_only_its_bucket(spark, data_root, tmp_dir):
