@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, tables)``, where ``tables`` is a folder holding
 ``chunk_store.parquet``, ``inbox_files.parquet``, ``webhook_payloads.parquet``,
-``staged_chunks.parquet``, ``search_requests.parquet`` and
-``file_deletions.parquet``, and returns the job's result as a DataFrame.
+``staged_chunks.parquet``, ``search_requests.parquet``, ``file_deletions.parquet``
+and ``payload_deletions.parquet``, and returns the job's result as a DataFrame.
 Jobs that change the chunk table first copy it into a new table under the
 session's ``spark.checkpoint.dir`` and work on that copy.
 """
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.functions import chunking, embedding
-from chunkhaus.operators import ann, coverage, files, filters, fulltext, requests, search, staging, summary, versions
+from chunkhaus.operators import ann, coverage, files, filters, fulltext, layout, passages, requests, search, staging, summary, versions
 from chunkhaus.plans import ingest, postings_table, sql_functions, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
+    PAYLOAD_DELETION_SCHEMA,
     REQUEST_SCHEMA,
     STAGED_SCHEMA,
     WEBHOOK_SCHEMA,
@@ -163,6 +164,17 @@ def run_incomplete_files(spark: SparkSession, tables: str) -> DataFrame:
     return versions.incomplete_files(chunks_of(spark, tables))
 
 
+def run_rebuild_file_texts(spark: SparkSession, tables: str) -> DataFrame:
+    return passages.rebuild_file_texts(chunks_of(spark, tables))
+
+
+def run_chunk_store_layout_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The layout of a chunk table after a staging batch was appended to it."""
+    path = working_table(spark, tables)
+    store.store_staged_chunks(spark, staged_of(spark, tables), path, fresh_folder(spark, "rejected"))
+    return layout.chunk_table_layout(spark, path)
+
+
 def run_chunk_index_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return versions.chunk_index_gaps(chunks_of(spark, tables))
 
@@ -239,6 +251,12 @@ def run_search_many_hybrid(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_many_hybrid(chunks_of(spark, tables), requests_of(spark, tables))
 
 
+def run_build_answer_contexts(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages for a language model: each request's hybrid hits with their neighbours."""
+    chunks = chunks_of(spark, tables)
+    return passages.answer_contexts(search.search_many_hybrid(chunks, requests_of(spark, tables)), chunks)
+
+
 # Chunking and embedding ------------------------------------------------------
 
 
@@ -343,6 +361,16 @@ def run_apply_file_deletions(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
+def run_delete_payload_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    path = working_table(spark, tables)
+    postings = fresh_folder(spark, "postings")
+    postings_table.rebuild(spark, path, postings)
+    requests = spark.read.schema(PAYLOAD_DELETION_SCHEMA).parquet(_path(tables, "payload_deletions"))
+    result = store.apply_payload_deletions(spark, requests, path)
+    postings_table.refresh(spark, path, postings)
+    return result
+
+
 def run_purge_stale_versions(spark: SparkSession, tables: str) -> DataFrame:
     return store.purge_stale_versions(spark, working_table(spark, tables))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.embedding import HashingEmbedder, embed_chunks
@@ -152,55 +152,75 @@ def remove_rows(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
 
     ``keys`` must contain ``file_hash``; other columns (such as ``source_file``)
     narrow the match. Rows with NULL ``file_hash`` are never removed. Returns the
-    per-key deleted counts, computed before the rewrite and staged.
+    number deleted for each key that matched.
     """
-    key_cols = keys.columns
-    wanted = keys.where(F.col("file_hash").isNotNull()).dropDuplicates(key_cols).withColumn(
-        BUCKET_COL, bucket_of(F.col("file_hash"), F.lit(None).cast("string"))
-    )
-    buckets = [r[BUCKET_COL] for r in wanted.select(BUCKET_COL).distinct().collect()]
+    wanted = keys.where(F.col("file_hash").isNotNull())
+    folders = wanted.select(bucket_of(F.col("file_hash"), F.lit(None).cast("string")).alias(BUCKET_COL)).distinct()
+    table = read_chunk_table_with_bucket(spark, path)
+    pruned = table.where(F.col(BUCKET_COL).isin([r[BUCKET_COL] for r in folders.collect()]))
+    return _remove_matches(spark, path, pruned, wanted, F.col("file_hash").isNotNull())
+
+
+def _remove_matches(spark: SparkSession, path: str, table: DataFrame, keys: DataFrame, among: Column) -> DataFrame:
+    """Delete the rows of ``table`` that satisfy ``among`` and equal a row of ``keys``.
+
+    The matches are counted first, so that only buckets that lose rows are rewritten.
+    """
+    named = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns]).distinct()
+    match = among
+    for c in keys.columns:
+        match = match & (F.col(c) == F.col(f"_{c}"))
     work = fresh_folder(spark, "delete")
-    if not buckets:
-        return spark.createDataFrame([], keys.schema).withColumn("deleted_count", F.lit(0).cast("bigint"))
-    table = read_chunk_table_with_bucket(spark, path).where(F.col(BUCKET_COL).isin(buckets))
-    counts = (
-        table.join(wanted.drop(BUCKET_COL), key_cols, "left_semi")
-        .groupBy(*key_cols)
-        .agg(F.count(F.lit(1)).alias("deleted_count"))
-    )
-    counts.write.parquet(f"{work}/counts")
+    found = table.join(named, match, "left_semi").groupBy(BUCKET_COL, *keys.columns)
+    found.agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
-    survivors = table.join(wanted.drop(BUCKET_COL), key_cols, "left_anti")
-    survivors.write.parquet(f"{work}/survivors")
-    survivors = spark.read.parquet(f"{work}/survivors")
-    kept = {r[BUCKET_COL] for r in survivors.select(BUCKET_COL).distinct().collect()}
-    present = {r[BUCKET_COL] for r in table.select(BUCKET_COL).distinct().collect()}
-    touched = {
-        r[BUCKET_COL]
-        for r in counts.withColumn(BUCKET_COL, bucket_of(F.col("file_hash"), F.lit(None).cast("string")))
-        .select(BUCKET_COL).distinct().collect()
-    }
-    emptied = sorted((present & touched) - kept)
-    replace_buckets(spark, path, survivors.where(F.col(BUCKET_COL).isin(sorted(touched))), emptied)
-    return counts
+    touched = {r[BUCKET_COL] for r in counts.select(BUCKET_COL).distinct().collect()}
+    if touched:
+        rest = table.where(F.col(BUCKET_COL).isin(sorted(touched))).join(named, match, "left_anti")
+        rest.write.parquet(f"{work}/survivors")
+        survivors = spark.read.parquet(f"{work}/survivors")
+        kept = {r[BUCKET_COL] for r in survivors.select(BUCKET_COL).distinct().collect()}
+        replace_buckets(spark, path, survivors, sorted(touched - kept))
+    return counts.groupBy(*keys.columns).agg(F.sum("n").alias("deleted_count"))
+
+
+def _per_request(deletions: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """What each request removed: the first one for a ``key`` removes all its rows."""
+    first = Window.partitionBy(key).orderBy("requested_at", "request_id")
+    ranked = deletions.withColumn("_n", F.row_number().over(first))
+    removed = F.when(F.col("_n") == 1, F.col("deleted_count"))
+    return ranked.join(counts, key, "left").select(
+        "request_id", key, F.coalesce(removed, F.lit(0)).cast("bigint").alias("deleted_count")
+    )
 
 
 def apply_file_deletions(spark: SparkSession, deletions: DataFrame, path: str) -> DataFrame:
     """Apply requests in (requested_at, request_id) order; count what each removed."""
     counts = remove_rows(spark, path, deletions.select("file_hash"))
-    first = Window.partitionBy("file_hash").orderBy("requested_at", "request_id")
-    ranked = deletions.withColumn("_n", F.row_number().over(first))
-    return (
-        ranked.join(counts, "file_hash", "left")
-        .select(
-            "request_id",
-            "file_hash",
-            F.when(F.col("_n") == 1, F.coalesce(F.col("deleted_count"), F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("bigint")
-            .alias("deleted_count"),
-        )
-    )
+    return _per_request(deletions, counts, "file_hash")
+
+
+def apply_payload_deletions(spark: SparkSession, deletions: DataFrame, path: str) -> DataFrame:
+    """Remove webhook documents by name; count what each request removed.
+
+    Only chunks without a ``file_hash`` are removed, so a file stored under the same
+    name stays. Names must be equal in case, white space and Unicode form.
+    """
+    names = deletions.where(F.col("source_file").isNotNull()).select("source_file")
+    table = read_chunk_table_with_bucket(spark, path)
+    counts = _remove_matches(spark, path, table, names, F.col("file_hash").isNull())
+    return _per_request(deletions, counts, "source_file")
+
+
+# DuckDB statement of what each request removes, over ``payload_deletions`` and ``chunk_store`` views.
+PAYLOAD_DELETIONS_SQL = """
+SELECT request_id, source_file,
+       CASE WHEN row_number() OVER (PARTITION BY source_file ORDER BY requested_at, request_id) = 1
+            THEN coalesce(n, 0) ELSE 0 END AS deleted_count
+FROM payload_deletions
+LEFT JOIN (SELECT source_file, count(*) AS n FROM chunk_store WHERE file_hash IS NULL GROUP BY source_file)
+USING (source_file)
+"""
 
 
 def delete_file_chunks(spark: SparkSession, path: str, file_hash: str | None) -> DataFrame:

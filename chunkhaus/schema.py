@@ -61,24 +61,6 @@ INBOX_SCHEMA = T.StructType(
     ]
 )
 
-# The JSON body a client posts: text plus nested metadata.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("content", T.StringType()),
-        T.StructField(
-            "metadata",
-            T.StructType(
-                [
-                    T.StructField("source_file", T.StringType()),
-                    T.StructField("source_type", T.StringType()),
-                    T.StructField("category", T.StringType()),
-                    T.StructField("tags", T.ArrayType(T.StringType())),
-                ]
-            ),
-        ),
-    ]
-)
-
 WEBHOOK_SCHEMA = T.StructType(
     [
         T.StructField("delivery_id", T.LongType()),
@@ -111,6 +93,14 @@ DELETION_SCHEMA = T.StructType(
     ]
 )
 
+PAYLOAD_DELETION_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
 LEDGER_FILE_SCHEMA = T.StructType(
     [
         T.StructField("source_path", T.StringType()),

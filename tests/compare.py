@@ -14,6 +14,7 @@ TABLES = (
     "staged_chunks",
     "search_requests",
     "file_deletions",
+    "payload_deletions",
 )
 
 

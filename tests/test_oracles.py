@@ -4,7 +4,8 @@ import pytest
 
 from chunkhaus import jobs
 from chunkhaus.functions import chunking, text
-from chunkhaus.operators import files, filters, search, staging, summary, versions
+from chunkhaus.operators import files, filters, passages, search, staging, summary, versions
+from chunkhaus.plans import store
 from chunkhaus.sources import chunk_table, inbox, payloads
 
 from compare import assert_same
@@ -30,6 +31,8 @@ CASES = {
     "incomplete_files": (jobs.run_incomplete_files, versions.TRUNCATED_FILES_SQL),
     "chunk_index_gaps": (jobs.run_chunk_index_gaps, versions.MISSING_CHUNK_POSITIONS_SQL),
     "conform_staged_chunks": (jobs.run_conform_staged_chunks, staging.CONFORMED_STAGED_SQL),
+    "delete_payload_chunks": (jobs.run_delete_payload_chunks, store.PAYLOAD_DELETIONS_SQL),
+    "rebuild_file_texts": (jobs.run_rebuild_file_texts, passages.REBUILT_FILE_TEXTS_SQL),
     "dedup_staged_chunks": (jobs.run_dedup_staged_chunks, staging.NEW_STAGED_HASHES_SQL),
     "cross_file_duplicate_chunks": (jobs.run_cross_file_duplicate_chunks, staging.STORED_UNDER_OTHER_FILE_SQL),
     "analyze_text_simple": (jobs.run_analyze_text_simple, text.SIMPLE_LEXEMES_SQL),
