@@ -405,6 +405,15 @@ def run_ingest_inbox_files(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(ledger)
 
 
+def run_reingest_inbox_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the stored files that lie in the inbox again."""
+    ledger = ingest.reingest_files(
+        spark, listing_of(spark, tables), working_table(spark, tables), fresh_folder(spark, "ledger"),
+        max_concurrency=spark.sparkContext.defaultParallelism,
+    )
+    return ledger.drop("source_path", "error")
+
+
 def run_ingest_webhook_payloads(spark: SparkSession, tables: str) -> DataFrame:
     path = working_table(spark, tables)
     ledger = fresh_folder(spark, "ledger")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chunkhaus.functions.chunking import chunk_sentences, with_content_hash
 from chunkhaus.functions.embedding import HashingEmbedder, embed_chunks
-from chunkhaus.plans.store import commit_inserts, plan_inserts
+from chunkhaus.plans.store import commit_inserts, first_per_key, plan_inserts, replace_files, stored_hashes
 from chunkhaus.schema import (
     LEDGER_FILE_SCHEMA,
     LEDGER_PAYLOAD_SCHEMA,
@@ -45,9 +45,11 @@ def _run_time(now: dt.datetime | None):
     return F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
 
 
-def _embed_new(spark: SparkSession, chunks: DataFrame, path: str, embedder_factory, max_concurrency) -> DataFrame:
-    """Chunks whose hash is not stored, each distinct new hash embedded once."""
-    stored = read_chunk_store(spark, path).select("content_hash")
+def _embed_new(
+    spark: SparkSession, chunks: DataFrame, path: str, embedder_factory, max_concurrency, replaced: DataFrame | None = None
+) -> DataFrame:
+    """Chunks whose hash is not stored outside ``replaced`` files, each distinct new hash embedded once."""
+    stored = stored_hashes(spark, path, replaced)
     new = chunks.join(stored, "content_hash", "left_anti")
     distinct = new.select("content_hash", "content").dropDuplicates(["content_hash"])
     vectors = embed_chunks(distinct, embedder_factory, max_concurrency).select("content_hash", "embedding")
@@ -94,6 +96,98 @@ def ingest_files(
     return commit_plan(spark, plan, path, ledger_path, FILE_LEDGER_KEY)
 
 
+def _name_error():
+    """Why a file's ``path`` does not fit the chunk table, or NULL."""
+    return F.when(
+        F.length(file_name(F.col("path"))) > MAX_SOURCE_FILE, F.lit("source_file longer than 500")
+    ).when(F.length("path") > MAX_SOURCE_PATH, F.lit("source_path longer than 1000"))
+
+
+def read_documents(files: DataFrame, pdf_partitions: int | None = None) -> DataFrame:
+    """The text of each listed file, or the error that keeps it from being stored."""
+    docs = extract_documents(files.drop("file_hash"), pdf_partitions)
+    return docs.select(
+        "path", file_hash("content").alias("file_hash"), "modification_time", "text",
+        F.coalesce(F.col("error"), _name_error()).alias("error"),
+    )
+
+
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """The hashed sentence chunks of every readable document."""
+    readable = docs.where(F.col("error").isNull()).select(
+        F.col("path").alias("source_path"),
+        file_name(F.col("path")).alias("source_file"),
+        extension(file_name(F.col("path"))).alias("source_type"),
+        "file_hash",
+        F.col("modification_time").alias("source_modified_at"),
+        "text",
+    )
+    return with_content_hash(chunk_sentences(readable, "text")).drop("text", "chunk_offset")
+
+
+def reingest_files(
+    spark: SparkSession,
+    listing: DataFrame,
+    path: str,
+    ledger_path: str,
+    embedder_factory=HashingEmbedder,
+    now: dt.datetime | None = None,
+    max_concurrency: int | None = None,
+    pdf_partitions: int | None = None,
+) -> DataFrame:
+    """Rebuild stored files whose bytes are listed again; returns this run's ledger rows.
+
+    Everything is read, cut and embedded before the table changes. An unreadable file
+    keeps its chunks. New chunks keep the category and tags on which the old ones agree.
+    """
+    work = fresh_folder(spark, "reingest-files")
+    files = listing.where(eligible(listing)).withColumn("file_hash", file_hash("content"))
+    chunks_before = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull())
+    labels = F.struct("category", "tags")
+    before = chunks_before.groupBy("file_hash").agg(
+        F.count(F.lit(1)).alias("chunks_deleted"), F.min(labels).alias("least"), F.max(labels).alias("most")
+    )
+    known = files.select("path", "file_hash").join(before.select("file_hash"), "file_hash", "left_semi")
+    # The same bytes may be readable under one of their names only.
+    kinds = known.groupBy("file_hash", extension(file_name(F.col("path"))), _name_error()).agg(F.min("path").alias("path"))
+    kinds.select("path").write.parquet(f"{work}/chosen")
+    chosen = files.join(spark.read.parquet(f"{work}/chosen"), "path", "left_semi")
+    tried = read_documents(chosen, pdf_partitions).withColumn("unreadable", F.col("error").isNotNull())
+    first_per_key(tried, "file_hash", ["unreadable", "path"]).write.parquet(f"{work}/docs")
+    docs = spark.read.parquet(f"{work}/docs")
+    replaced = docs.where(~F.col("unreadable")).select("file_hash")
+    before.join(replaced, "file_hash", "left_semi").write.parquet(f"{work}/before")
+    before = spark.read.parquet(f"{work}/before")
+    cut_documents(docs).write.parquet(f"{work}/chunks")
+    chunks = spark.read.parquet(f"{work}/chunks")
+
+    agreed = F.when(F.col("least").eqNullSafe(F.col("most")), F.col("least"))
+    candidates = (
+        _embed_new(spark, chunks, path, embedder_factory, max_concurrency, replaced)
+        .join(before.select("file_hash", agreed.alias("labels")), "file_hash")
+        .select(*chunks.columns, "embedding", "labels.category", "labels.tags", _run_time(now).alias("ingested_at"))
+    )
+    order = ["source_file", "file_hash", "chunk_index"]
+    inserted = plan_inserts(spark, candidates, path, order, f"{work}/rows", replaced)
+    replace_files(spark, path, replaced, inserted)
+
+    totals = chunks.groupBy("file_hash").agg(F.count(F.lit(1)).alias("chunks_total"))
+    new = inserted.groupBy("file_hash").agg(F.count(F.lit(1)).alias("chunks_inserted"))
+    counts = docs.join(before, "file_hash", "left").join(totals, "file_hash", "left").join(new, "file_hash", "left")
+    counts.select(
+        "file_hash",
+        F.when(F.col("unreadable"), "failed").otherwise("processed").alias("status"),
+        F.coalesce("chunks_deleted", F.lit(0)).cast("bigint").alias("chunks_deleted"),
+        F.coalesce("chunks_total", F.lit(0)).cast("int").alias("chunks_total"),
+        F.coalesce("chunks_inserted", F.lit(0)).cast("int").alias("chunks_inserted"),
+        F.col("path").alias("source_path"),
+        "error",
+    ).write.parquet(f"{work}/ledger")
+    ledger = spark.read.parquet(f"{work}/ledger")
+    ledger.write.mode("append").parquet(ledger_path)
+    return ledger
+
+
 def plan_files(
     spark: SparkSession,
     listing: DataFrame,
@@ -123,28 +217,10 @@ def plan_files(
     chosen.write.parquet(f"{work}/chosen")
     chosen = spark.read.parquet(f"{work}/chosen")
 
-    proceed = files.join(chosen.select("path"), "path", "left_semi").drop("file_hash")
-    docs = extract_documents(proceed, pdf_partitions).withColumn("file_hash", file_hash("content"))
-    name = file_name(F.col("path"))
-    too_long = F.when(F.length(name) > MAX_SOURCE_FILE, F.lit("source_file longer than 500")).when(
-        F.length("path") > MAX_SOURCE_PATH, F.lit("source_path longer than 1000")
-    )
-    docs = docs.withColumn("error", F.coalesce(F.col("error"), too_long)).select(
-        "path", "file_hash", "modification_time", "text", "error"
-    )
-    docs.write.parquet(f"{work}/docs")
+    proceed = files.join(chosen.select("path"), "path", "left_semi")
+    read_documents(proceed, pdf_partitions).write.parquet(f"{work}/docs")
     docs = spark.read.parquet(f"{work}/docs")
-
-    readable = docs.where(F.col("error").isNull()).select(
-        F.col("path").alias("source_path"),
-        file_name(F.col("path")).alias("source_file"),
-        extension(file_name(F.col("path"))).alias("source_type"),
-        "file_hash",
-        F.col("modification_time").alias("source_modified_at"),
-        "text",
-    )
-    chunks = with_content_hash(chunk_sentences(readable, "text")).drop("text", "chunk_offset")
-    chunks.write.parquet(f"{work}/chunks")
+    cut_documents(docs).write.parquet(f"{work}/chunks")
     chunks = spark.read.parquet(f"{work}/chunks")
 
     candidates = _embed_new(spark, chunks, path, embedder_factory, max_concurrency).select(

@@ -92,15 +92,29 @@ def first_per_key(rows: DataFrame, key: str, order_cols: list[str]) -> DataFrame
     return rows.groupBy(key).agg(F.min(packed).alias("_first")).select(key, "_first.*").select(*rows.columns)
 
 
+def stored_hashes(spark: SparkSession, path: str, replaced: DataFrame | None = None) -> DataFrame:
+    """Content hashes in the table, without those of the files whose hashes ``replaced`` lists."""
+    stored = read_chunk_store(spark, path).select("file_hash", "content_hash")
+    if replaced is not None:
+        stored = stored.join(replaced.select("file_hash"), "file_hash", "left_anti")
+    return stored.select("content_hash")
+
+
 def plan_inserts(
-    spark: SparkSession, candidates: DataFrame, path: str, order_cols: list[str], out: str
+    spark: SparkSession,
+    candidates: DataFrame,
+    path: str,
+    order_cols: list[str],
+    out: str,
+    replaced: DataFrame | None = None,
 ) -> DataFrame:
     """Write to ``out`` the candidates that would be inserted, with their new ids.
 
     A candidate is inserted when its content_hash is not stored; of several with
-    one new hash, the first in ``order_cols`` order wins.
+    one new hash, the first in ``order_cols`` order wins. Files in ``replaced`` count
+    as already removed.
     """
-    stored = read_chunk_store(spark, path).select("content_hash")
+    stored = stored_hashes(spark, path, replaced)
     new = candidates.join(stored, "content_hash", "left_anti")
     winners = first_per_key(new, "content_hash", order_cols)
     with_ids = assign_ids(winners, order_cols, max_id(spark, path) + 1)
@@ -161,6 +175,26 @@ def remove_rows(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     return _remove_matches(spark, path, pruned, wanted, F.col("file_hash").isNotNull())
 
 
+def replace_files(spark: SparkSession, path: str, files: DataFrame, rows: DataFrame) -> None:
+    """Swap all chunks of ``files`` (by ``file_hash``) for ``rows``, which belong to the same files.
+
+    A file's old and new chunks share a bucket, so one write job replaces them: a job
+    that fails leaves the old chunks in place.
+    """
+    bucket = bucket_of(F.col("file_hash"), F.col("content_hash"))
+    folders = files.select(bucket_of(F.col("file_hash"), F.lit(None).cast("string")).alias(BUCKET_COL)).distinct()
+    buckets = {r[BUCKET_COL] for r in folders.collect()}
+    if not buckets:
+        return
+    table = read_chunk_table_with_bucket(spark, path).where(F.col(BUCKET_COL).isin(sorted(buckets)))
+    rest = table.join(files.select("file_hash"), "file_hash", "left_anti")
+    work = fresh_folder(spark, "replace")
+    rest.unionByName(rows.select(*CHUNK_COLUMNS, bucket.alias(BUCKET_COL))).write.parquet(work)
+    after = spark.read.parquet(work)
+    filled = {r[BUCKET_COL] for r in after.select(BUCKET_COL).distinct().collect()}
+    replace_buckets(spark, path, after, sorted(buckets - filled))
+
+
 def _remove_matches(spark: SparkSession, path: str, table: DataFrame, keys: DataFrame, among: Column) -> DataFrame:
     """Delete the rows of ``table`` that satisfy ``among`` and equal a row of ``keys``.
 

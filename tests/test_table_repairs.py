@@ -69,6 +69,26 @@ def test_deleted_and_edited_files_are_ingested_again(spark, tmp_dir):
     assert {r.file_hash for r in spark.read.parquet(ledger).collect()} == {hashlib.sha256(t.encode()).hexdigest() for t in (first, "Der Drucker geht wieder.")}
 
 
+def test_listed_files_replace_their_stored_chunks(spark, tmp_dir):
+    path, ledger = f"{tmp_dir}/chunks", f"{tmp_dir}/ledger"
+    text, image = "Das Netzwerk ist heute gestört.", "kein PDF"
+    hashes = [hashlib.sha256(t.encode()).hexdigest() for t in (text, image)]
+    rows = [chunk(1, hashes[0], "alter Rest"), chunk(2, hashes[0], text), chunk(3, hashes[1], "bleibt"), chunk(4, None, "Meldung")]
+    rows[0]["category"] = rows[1]["category"] = "netz"
+    store.create_table_from(spark, spark.createDataFrame(rows, CHUNK_SCHEMA), path)
+    files = [("/in/a.docx", text), ("/in/b.txt", text), ("/in/c.pdf", image), ("/in/new.txt", "Neu.")]
+    listing = spark.createDataFrame(
+        [(name, NOW, len(body), bytearray(body.encode())) for name, body in files],
+        "path string, modification_time timestamp_ntz, length long, content binary",
+    )
+    for removed in (2, 1):
+        found = {tuple(r)[:5] for r in ingest.reingest_files(spark, listing, path, ledger).collect()}
+        assert found == {(hashes[0], "processed", removed, 1, 1), (hashes[1], "failed", 0, 0, 0)}
+        stored = {(r.content, r.category) for r in read_chunk_store(spark, path).collect()}
+        assert stored == {(text, "netz"), ("bleibt", None), ("Meldung", None)}
+    assert spark.read.parquet(ledger).count() == 4
+
+
 def test_a_body_must_be_one_object_and_tags_all_strings(spark):
     body = '{"content": "Text", "metadata": {"source_file": "a", "tags": %s}}'
     bodies = [body % '["q"]', body % '["q", null]', body % "[null]", body % "[]", body % "[]" + " more", body % "[]" + ", {}"]
