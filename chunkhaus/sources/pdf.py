@@ -4,7 +4,7 @@
 text-bearing PDFs usually hold: uncompressed or Flate-compressed content streams
 with literal or hex strings shown by ``Tj``, ``TJ``, ``'`` and ``"``. Anything
 it cannot read is reported as an error for that file alone. A file fails when
-extraction exceeds the time limit (checked between pages) or the text limit.
+extraction exceeds the time limit (checked within pages too) or the text limit.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ import zlib
 
 MAX_SECONDS = 30.0
 MAX_TEXT_BYTES = 10 * 1024 * 1024
+# A longer page could not be read within the time limit; the bound keeps it out of memory.
+MAX_STREAM_BYTES = 256 * 1024 * 1024
+# How much of a page is read between two looks at the clock.
+_CHECK_BYTES = 65536
 
 _OBJ = re.compile(rb"(\d+)\s+(\d+)\s+obj\b(.*?)\bendobj", re.S)
 _STREAM = re.compile(rb"stream\r?\n(.*?)\r?\n?endstream", re.S)
@@ -30,12 +34,21 @@ class PdfError(Exception):
     pass
 
 
-def _literal(data: bytes, i: int) -> tuple[bytes, int]:
+def _check_time(deadline: float) -> None:
+    if time.monotonic() > deadline:
+        raise PdfError("extraction took longer than the time limit")
+
+
+def _literal(data: bytes, i: int, deadline: float) -> tuple[bytes, int]:
     """Read a literal string starting after '(' at ``i``; return (bytes, next index)."""
     out = bytearray()
     depth = 1
     n = len(data)
+    check_at = i + _CHECK_BYTES
     while i < n:
+        if i >= check_at:
+            _check_time(deadline)
+            check_at = i + _CHECK_BYTES
         c = data[i : i + 1]
         if c == b"\\":
             nxt = data[i + 1 : i + 2]
@@ -65,15 +78,19 @@ def _literal(data: bytes, i: int) -> tuple[bytes, int]:
     raise PdfError("unterminated string")
 
 
-def _shown_strings(stream: bytes) -> list[str]:
+def _shown_strings(stream: bytes, deadline: float) -> list[str]:
     """Strings shown by text operators in one content stream, in order."""
     shown: list[str] = []
     pending: list[bytes] = []
     i, n = 0, len(stream)
+    check_at = 0
     while i < n:
+        if i >= check_at:
+            _check_time(deadline)
+            check_at = i + _CHECK_BYTES
         c = stream[i : i + 1]
         if c == b"(":
-            s, i = _literal(stream, i + 1)
+            s, i = _literal(stream, i + 1, deadline)
             pending.append(s)
         elif c == b"<" and stream[i + 1 : i + 2] != b"<":
             j = stream.find(b">", i)
@@ -101,10 +118,10 @@ def _shown_strings(stream: bytes) -> list[str]:
 
 def _decode_stream(header: bytes, raw: bytes) -> bytes:
     if b"/FlateDecode" in header:
-        try:
-            return zlib.decompress(raw)
-        except zlib.error:
-            return zlib.decompressobj().decompress(raw)
+        unpacked = zlib.decompressobj().decompress(raw, MAX_STREAM_BYTES)
+        if len(unpacked) == MAX_STREAM_BYTES:
+            raise PdfError("a content stream exceeds the size limit")
+        return unpacked
     if b"/Filter" in header:
         raise PdfError("unsupported stream filter")
     return raw
@@ -125,8 +142,7 @@ def _read_builtin(data: bytes, deadline: float) -> tuple[str, int]:
     texts: list[str] = []
     size = 0
     for num in order:
-        if time.monotonic() > deadline:
-            raise PdfError("extraction took longer than the time limit")
+        _check_time(deadline)
         body = objects.get(num, b"")
         m = _CONTENTS.search(body)
         refs = [] if m is None else [int(r.group(1)) for r in _REF.finditer(m.group(0))]
@@ -139,7 +155,7 @@ def _read_builtin(data: bytes, deadline: float) -> tuple[str, int]:
             if sm is None:
                 raise PdfError(f"object {ref} has no stream")
             header = obj[: sm.start()]
-            page_text.extend(_shown_strings(_decode_stream(header, sm.group(1))))
+            page_text.extend(_shown_strings(_decode_stream(header, sm.group(1)), deadline))
         text = "\n".join(page_text)
         size += len(text.encode("utf-8"))
         if size > MAX_TEXT_BYTES:
@@ -184,8 +200,7 @@ def _read_pypdf(data: bytes, deadline: float) -> tuple[str, int]:
     texts = []
     size = 0
     for page in reader.pages:
-        if time.monotonic() > deadline:
-            raise PdfError("extraction took longer than the time limit")
+        _check_time(deadline)
         t = page.extract_text() or ""
         size += len(t.encode("utf-8"))
         if size > MAX_TEXT_BYTES:
