@@ -10,16 +10,17 @@ session's ``spark.checkpoint.dir`` and work on that copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.functions import chunking, embedding
 from chunkhaus.operators import ann, coverage, files, filters, fulltext, layout, passages, requests, search, staging, summary, versions
-from chunkhaus.plans import ingest, postings_table, sql_functions, store
+from chunkhaus.plans import documents, ingest, postings_table, sql_functions, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
+    EMBEDDING_DIM,
     PAYLOAD_DELETION_SCHEMA,
     REQUEST_SCHEMA,
     STAGED_SCHEMA,
@@ -68,14 +69,15 @@ def deletions_of(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_request(spark: SparkSession, tables: str, need_vector: bool, need_text: bool):
-    """The usable request with the smallest query_id, as a Row (or None)."""
+    """The usable request with the smallest query_id; without one, a request that finds nothing."""
     req = requests_of(spark, tables)
     cond = F.lit(True)
     if need_vector:
         cond = cond & F.coalesce(usable_vector("query_embedding"), F.lit(False))
     if need_text:
         cond = cond & F.coalesce(has_lexeme("search_text", spark), F.lit(False))
-    return req.where(cond).orderBy("query_id").select("query_embedding", "search_text").first()
+    found = req.where(cond).orderBy("query_id").select("query_embedding", "search_text").first()
+    return found or Row(query_embedding=[0.0] * EMBEDDING_DIM, search_text=None)
 
 
 # Reads and scans -------------------------------------------------------------
@@ -216,12 +218,12 @@ def run_score_text_many(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_match_text(spark: SparkSession, tables: str) -> DataFrame:
     row = sample_request(spark, tables, need_vector=False, need_text=True)
-    return search.match_text(chunks_of(spark, tables), row.search_text if row else None)
+    return search.match_text(chunks_of(spark, tables), row.search_text)
 
 
 def run_fulltext_search(spark: SparkSession, tables: str) -> DataFrame:
     row = sample_request(spark, tables, need_vector=False, need_text=True)
-    return search.fulltext_search(chunks_of(spark, tables), row.search_text if row else None)
+    return search.fulltext_search(chunks_of(spark, tables), row.search_text)
 
 
 def run_similar_chunks(spark: SparkSession, tables: str) -> DataFrame:
@@ -423,6 +425,14 @@ def run_ingest_webhook_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(ledger)
 
 
+def run_replace_webhook_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the newest text sent under each name in place of the earlier ones."""
+    return documents.replace_documents(
+        spark, webhooks_of(spark, tables), working_table(spark, tables), fresh_folder(spark, "quarantine"),
+        max_concurrency=spark.sparkContext.defaultParallelism,
+    )
+
+
 # Approximate search ------------------------------------------------------------
 
 ANN_CELLS = 32
@@ -466,7 +476,7 @@ def run_stream_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     results = fresh_folder(spark, "answers")
     source = stream_search.read_request_stream(spark, _glob(tables, "search_requests"), max_files_per_trigger=1)
     q = stream_search.stream_search_requests(
-        spark, source, chunks_of(spark, tables), results, fresh_folder(spark, "stream")
+        spark, source, working_table(spark, tables), results, fresh_folder(spark, "stream")
     )
     q.awaitTermination()
     return spark.read.parquet(results)

@@ -35,6 +35,8 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     ``valid`` means the body is a JSON object whose content holds a non-blank
     string and whose ``metadata.source_file`` is a string.
     """
+    # JSON allows a repeated key; Spark then keeps its last value if this is set.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Inside an array, text that follows the object is an error or a second element.
     parsed = raw.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
     alone = F.expr("variant_get(_all, '$[1]') IS NULL")

@@ -5,9 +5,9 @@ and appended to a results table, skipping requests that already have answers,
 so a replayed micro-batch adds nothing. Answers are deterministic, so a request
 that was answered by a batch that did not commit gets the same rows again.
 
-When the stream starts, the chunks' lexemes are written once, sorted by lexeme;
-each micro-batch then reads only the row groups of its own requests' lexemes
-instead of analysing every chunk again.
+Lexemes come from a postings table. Each micro-batch first brings it up to date with
+the chunk table, which analyses only the buckets that changed, so a stream that runs
+for long also finds chunks stored after its start.
 """
 
 from __future__ import annotations
@@ -15,31 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chunkhaus.operators.fulltext import analyze_text
 from chunkhaus.operators.search import search_many_hybrid
+from chunkhaus.plans import postings_table
 from chunkhaus.plans.ingest import append_missing
 from chunkhaus.schema import REQUEST_SCHEMA, RESULT_LIMIT, VECTOR_WEIGHT
 from chunkhaus.session import fresh_folder
+from chunkhaus.sources.chunk_table import read_chunk_store
 
 
 def stream_search_requests(
     spark: SparkSession,
     source: DataFrame,
-    chunks: DataFrame,
+    table_path: str,
     results_path: str,
     checkpoint: str,
     result_limit: int = RESULT_LIMIT,
     vector_weight: float = VECTOR_WEIGHT,
     trigger: dict | None = None,
+    postings_path: str | None = None,
 ) -> StreamingQuery:
-    """Start answering a stream of requests; answers go to ``results_path``."""
-    lexemes = fresh_folder(spark, "stream-lexemes")
-    analyze_text(chunks, keys=("id", "category")).repartitionByRange("lexeme").sortWithinPartitions(
-        "lexeme", "id"
-    ).write.parquet(lexemes)
+    """Start answering a stream of requests; answers go to ``results_path``.
+
+    ``table_path`` is a chunk table in buckets. ``postings_path`` names its postings
+    table, which is kept up to date; without it the stream builds its own.
+    """
+    postings = postings_path or fresh_folder(spark, "stream-postings")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        answers = search_many_hybrid(chunks, batch, result_limit, vector_weight, postings_path=lexemes)
+        postings_table.refresh(spark, table_path, postings)
+        chunks = read_chunk_store(spark, table_path)
+        answers = search_many_hybrid(chunks, batch, result_limit, vector_weight, postings_path=postings)
         append_missing(spark, answers, results_path, ["query_id", "id"])
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -98,19 +98,29 @@ def test_inbox_stream_equals_batch(spark, data_root, tmp_dir):
 def test_request_stream_equals_search_many_hybrid(spark, data_root, tmp_dir):
     tables = f"{data_root}/sf0.01"
     chunks = jobs.chunks_of(spark, tables)
+    path, postings = _table(spark, data_root, tmp_dir, "sf0.01"), f"{tmp_dir}/postings"
     requests = jobs.requests_of(spark, tables)
     src = f"{tmp_dir}/src"
     _split(requests, src, 3)
     out, ckpt = f"{tmp_dir}/answers", f"{tmp_dir}/ckpt"
     source = stream_search.read_request_stream(spark, f"{src}/*", max_files_per_trigger=1)
-    stream_search.stream_search_requests(spark, source, chunks, out, ckpt).awaitTermination()
+    stream_search.stream_search_requests(spark, source, path, out, ckpt, postings_path=postings).awaitTermination()
     source = stream_search.read_request_stream(spark, f"{src}/*", max_files_per_trigger=1)
-    stream_search.stream_search_requests(spark, source, chunks, out, ckpt).awaitTermination()
+    stream_search.stream_search_requests(spark, source, path, out, ckpt, postings_path=postings).awaitTermination()
     cols = ["query_id", "position", "id", "combined_score"]
     got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
     want = sorted(tuple(r) for r in search.search_many_hybrid(chunks, requests).select(*cols).collect())
     assert got == want
 
+    # A stream that finds its postings out of date brings them up to date first.
+    gone = chunks.where("file_hash IS NOT NULL").select("file_hash").distinct()
+    store.remove_rows(spark, path, gone)
+    left, late = read_chunk_store(spark, path), f"{tmp_dir}/late"
+    source = stream_search.read_request_stream(spark, f"{src}/*")
+    stream_search.stream_search_requests(spark, source, path, late, f"{late}-ckpt", postings_path=postings).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(late).select(*cols).collect())
+    assert got == sorted(tuple(r) for r in search.search_many_hybrid(left, requests).select(*cols).collect())
+
 
 def test_many_equals_single_searches(spark, data_root):
     tables = f"{data_root}/sf0.01"

@@ -102,3 +102,9 @@ def test_a_backslash_makes_any_next_character_literal(spark):
     chunks = spark.createDataFrame([(1, "in C:dir now"), (2, "50% done"), (3, "500 done")], "id long, content string")
     assert [r.id for r in substring_search(chunks, r"%C\:dir%").collect()] == [1]
     assert [r.id for r in substring_search(chunks, r"50\% done").collect()] == [2]
+
+
+def test_a_repeated_key_takes_its_last_value(spark):
+    body = '{"content": "Entwurf", "content": "Text", "metadata": {"source_file": "a"}}'
+    row = parse_payloads(spark.createDataFrame([(1, NOW, body)], "delivery_id long, received_at timestamp_ntz, body string")).first()
+    assert (row.valid, row.content) == (True, "Text")
