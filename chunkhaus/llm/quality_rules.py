@@ -20,7 +20,7 @@ STOP_WORDS = [
     "der", "die", "das", "und", "ein", "mit", "von", "zu", "den", "des", "ist", "nicht",
     "le", "la", "les", "de", "et", "des", "un", "une", "en", "que", "dans", "pour",
     "el", "los", "las", "del", "y", "que", "una", "por", "con", "para", "no", "se",
-]
+]
 #: Characters of markup, tables and code.
 SYMBOLS = "[#*$%&|<>]"
 #: Words in a window that is looked for elsewhere in the text.

@@ -97,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             "shard": pa.array([block, *[shard for shard, _, _ in passages]], pa.int32()),
             "number": pa.array(range(-1, len(texts)), pa.int32()),
             "data": pa.array([packed(own), *texts], pa.binary()),
-        })
+        })
 
     def search(table: pa.Table, sent: pa.Table) -> pa.Table:
         """The first document of the shard with each window of the passages; the rest is passed on."""
@@ -137,7 +137,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             "n_words": np.diff(words.ends),
             "n_removed": np.bincount(words.row, gone, len(ends) - 1).astype(np.int64),
             "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
-        })
+        })
 
     by_block = blocks.groupBy("block")
     sent = by_block.cogroup(shards.groupBy("block")).applyInArrow(send, _MESSAGE)

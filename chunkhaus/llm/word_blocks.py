@@ -123,7 +123,7 @@ def ask_buckets(blocks: DataFrame, count: int, ask: Asked, answer: Answered, bit
             "block": pa.array([table.column("block")[0].as_py()] * len(parts), pa.int32()),
             "hashes": pa.array([packed(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
             "numbers": pa.array([packed(numbers[p]) for p in parts], pa.binary()),
-        })
+        })
 
     def reply(table: pa.Table) -> pa.Table:
         blocks = table.column("block").to_numpy()
@@ -142,7 +142,7 @@ def ask_buckets(blocks: DataFrame, count: int, ask: Asked, answer: Answered, bit
             "block": pa.array(blocks[rows], pa.int32()),
             "bucket": table.column("bucket").combine_chunks(),
             "answers": pa.array([packed(part) for part in parts], pa.binary()),
-        })
+        })
 
     sent = blocks.groupBy("block").applyInArrow(send, "bucket int, block int, hashes binary, numbers binary")
     return sent.groupBy("bucket").applyInArrow(reply, "block int, bucket int, answers binary")
