@@ -1,11 +1,12 @@
 """Find each query vector's nearest rows by inner product, reading few dimensions of most.
 
-Vectors are dealt to lists around centroids, and a query probes the lists nearest to
-it, and the sample the centroids were fitted on, which bounds its k-th best score. Within a list all vectors are turned by one random rotation, so that any first
-few dimensions are a fair sample of the whole distance. Columns are read in blocks;
-after each, a hypothesis test on the partial distance abandons the candidates that
-are almost surely farther than the query's best so far. What is left is scored
-exactly, in double precision, on the original vectors.
+Vectors are dealt to lists around centroids. A query probes the lists nearest to it,
+and the sample the centroids were fitted on, which bounds its k-th best score. Within
+a list all vectors are turned by one random rotation, so that any first few dimensions
+are a fair sample of the whole distance. Columns are read in blocks; after each, a
+hypothesis test on the partial distance abandons the candidates that are almost surely
+farther than the query's best so far. What is left is scored exactly, in double
+precision, on the original vectors.
 """
 
 from __future__ import annotations
@@ -78,11 +79,17 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def fit_index(rows: DataFrame, lists: int = LISTS, max_rows: int = MAX_FIT_ROWS, seed: int = 5) -> VectorIndex | None:
     """Fit centroids to a bounded sample of the usable rows; nothing for an empty table."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_rows).toPandas()
-    if sample.empty:
-        return None
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    radius = float(np.sqrt(rows.agg(F.max(norm)).first()[0]))
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("norm")).first()
+    if not size.n:
+        return None
+    radius = float(np.sqrt(size.norm))
+    spread = F.xxhash64("vec_id")
+    # The smallest hashes lie below twice their share of the range, so each task sends few rows.
+    highest = min(2**63 - 1, 2**65 * max_rows // size.n - 2**63)
+    sample = rows.where(spread <= highest).orderBy(spread, "vec_id").limit(max_rows).toPandas()
+    if len(sample) < min(size.n, max_rows):  # ids repeated so often that their hashes are uneven
+        sample = rows.orderBy(spread, "vec_id").limit(max_rows).toPandas()
     vectors = np.array(sample["embedding"].tolist())
     rng = np.random.default_rng(seed)
     width = vectors.shape[1] + 1
@@ -202,7 +209,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
                 found = search_block(
                     index, asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), asked["floor"].to_numpy(),
                     near["vec_id"].to_numpy(), _matrix(near["embedding"]), k,
-                )
+                )
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["query_id", "vec_id", "score"])
 
     rows = rows.withColumn("vec_id", F.col("vec_id").cast("long"))

@@ -44,3 +44,11 @@ def test_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_vectors(table, table.where("vec_id = 0")).collect()] == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_the_sample_is_full_and_the_same_for_any_layout(spark):
+    table = spark.range(500).selectExpr("id AS vec_id", "array(1D + id, 2D) AS embedding")
+    samples = [vector_search.fit_index(table.repartition(n), max_rows=20).sample_ids.tolist() for n in (1, 7)]
+    assert samples[0] == samples[1] and len(set(samples[0])) == 20
+    repeated = table.selectExpr("7L AS vec_id", "embedding")
+    assert vector_search.fit_index(repeated, max_rows=20).sample_ids.tolist() == [7] * 20
