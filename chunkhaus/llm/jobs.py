@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkhaus.llm import backoff_scores, line_dedup, packing, piece_codec, quality_rules, simhash_dedup, substring_dedup, token_counts, toxicity, vector_search
+from chunkhaus.llm import (
+    backoff_scores, hard_negatives, lexical_search, line_dedup, packing, piece_codec, quality_rules, simhash_dedup, substring_dedup, token_counts,
+    toxicity, url_filter, vector_search,
+)
+from chunkhaus.llm.url_filter import UrlRule
+
+#: Which parts of the web a crawl may take pages from.
+URL_RULES = [
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+]
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +97,24 @@ def run_substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed from every document because an earlier one holds their passage, and a digest of the rest."""
     kept = substring_dedup.remove_repeated_passages(_documents(spark, tables_dir))
     return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def run_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten hard negatives for each of the five best positives of every hundredth embedding.
+
+    A seventh of the rows first moves to the next of the ten labels, so that near rows differ in label.
+    """
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), "vec_id % 100 = 0")
+
+
+def run_document_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page may be used, by its URL."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
