@@ -17,8 +17,9 @@ from chunkhaus.llm.word_blocks import BLOCK_BYTES, BlockWords, answers_of, ask_b
 ORDER = 3
 #: Factor for each word by which a sequence is shortened.
 BACKOFF = 0.4
-#: Bits of an n-gram's hash beyond those that number the corpus's bytes. One n-gram in
-#: two million, at any size, shares its hash, and so its count, with another.
+#: Bits of an n-gram's hash beyond those that number the corpus's bytes, unless the caller
+#: asks for more. One n-gram in two million, at any size, shares its hash, and so its count,
+#: with another.
 SPARE_BITS = 20
 
 
@@ -66,15 +67,16 @@ def word_scores(words: BlockWords, totals: np.ndarray, at: list[np.ndarray], bac
     return score
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, hash_bits: int | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (the sum over its words) and ``mean_log_score`` of each row.
 
     Words are separated by white space and compared as they are. Texts without words
     score 0 and have a null mean. Rows that repeat a ``doc_id`` are documents of
-    their own.
+    their own. With 64 ``hash_bits`` no two n-grams share a count, at about twice the
+    shuffle.
     """
     blocks, count = document_blocks(docs.select("doc_id", "text"))
-    bits = min(64, SPARE_BITS + (count * BLOCK_BYTES).bit_length())
+    bits = hash_bits or min(64, SPARE_BITS + (count * BLOCK_BYTES).bit_length())
 
     def ask(words: BlockWords) -> tuple[np.ndarray, np.ndarray]:
         return _all_ngrams(words, order, bits)[:2]

@@ -30,6 +30,7 @@ class WaveletMatrix:
 
     def __init__(self, sequence: np.ndarray, numbers: int):
         self.levels = []
+        sequence = sequence.astype(np.int32)
         for shift in reversed(range(max(1, int(numbers).bit_length()))):
             bits = sequence >> shift & 1 == 1
             self.levels.append((shift, BitRank(bits), len(bits) - int(bits.sum())))
@@ -47,6 +48,19 @@ class WaveletMatrix:
         return self._place(number, end) - self.start[number]
 
 
+def stable_order(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of numbers from 0 up, and the numbers in it.
+
+    With the place of each number in its lower bits, a plain sort is several times faster.
+    """
+    places = len(key).bit_length()
+    if int(key.max(initial=0)).bit_length() + places > 63:
+        order = np.argsort(key, kind="stable")
+        return order, key[order]
+    ranked = np.sort(key << places | np.arange(len(key)))
+    return ranked & (1 << places) - 1, ranked >> places
+
+
 class FMIndex:
     """Finds which document holds a window of words first, over documents in a given order.
 
@@ -79,9 +93,9 @@ class FMIndex:
     def _sorted(rank: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         """Order and ranks of suffixes by their rank and that of the suffix ``step`` words on."""
         key = rank * (int(rank.max(initial=0)) + 1) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
+        order, key = stable_order(key)
         ranks = np.empty(len(key), np.int64)
-        ranks[order] = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
+        ranks[order] = np.cumsum(np.r_[0, np.diff(key) != 0])
         return order, ranks
 
     def first_documents(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkhaus.llm.fm_index import FMIndex
-from chunkhaus.llm.word_blocks import BlockWords, WordHashes, answers_of, ask_buckets, document_blocks, packed, unpacked
+from chunkhaus.llm.word_blocks import BlockWords, answers_of, ask_buckets, distinct, document_blocks, packed, unpacked
 
 #: Words in a window; shorter repeats stay.
 WINDOW = 13
@@ -30,12 +30,12 @@ _MESSAGE = "block int, shard int, number int, data binary"
 def _block_windows(words: BlockWords, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct window hashes, whether several rows hold each, and the place of every word's window or -1."""
     starts, hashes = words.ngrams(window)
-    distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+    known, some, at = distinct(hashes)
     row = words.row[starts]
-    shared = np.bincount(at, row != row[first][at], len(distinct)) > 0
+    shared = np.bincount(at, row != row[some][at], len(known)) > 0
     place = np.full(len(words.codes), -1, np.int64)
     place[starts] = at
-    return distinct, shared.astype(np.int64), place
+    return known, shared.astype(np.int64), place
 
 
 def _earlier_shards(shared: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -91,12 +91,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         place = _block_windows(words, window)[2]
         own = np.r_[answers_of(answers), -1][place]
         passages = _passages(words, own, window)[0]
-        texts = [b" ".join(words.words[start:end]) for _, start, end in passages]
+        codes = [words.codes[start:end].tobytes() for _, start, end in passages]
         return pa.table({
-            "block": pa.array([block] * (len(texts) + 1), pa.int32()),
+            "block": pa.array([block] * (len(codes) + 1), pa.int32()),
             "shard": pa.array([block, *[shard for shard, _, _ in passages]], pa.int32()),
-            "number": pa.array(range(-1, len(texts)), pa.int32()),
-            "data": pa.array([packed(own), *texts], pa.binary()),
+            "number": pa.array(range(-1, len(codes)), pa.int32()),
+            "data": pa.array([packed(own), *codes], pa.binary()),
         })
 
     def search(table: pa.Table, sent: pa.Table) -> pa.Table:
@@ -104,12 +104,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         asked = np.flatnonzero(sent.column("number").to_numpy() >= 0)
         data = sent.column("data").to_pylist()
         if len(asked):
-            words, hashes = BlockWords(table), WordHashes()
+            words = BlockWords(table)
             index = FMIndex(words.codes, words.row, window)
             ids = np.array([NO_ID if i is None else i for i in words.doc_ids.to_pylist()] + [NO_ID], np.int64)
-            split = [data[i].split() for i in asked.tolist()]
-            ends = np.cumsum([len(passage) for passage in split])
-            codes = np.fromiter((hashes[word] for passage in split for word in passage), np.uint64, ends[-1])
+            codes = np.frombuffer(b"".join([data[i] for i in asked.tolist()]), np.uint64)
+            ends = np.cumsum([len(data[i]) // 8 for i in asked.tolist()])
             starts = np.r_[0, ends[:-1]]
             found = ids[index.first_documents(codes, starts, ends)]
             for i, start, end in zip(asked.tolist(), starts.tolist(), ends.tolist()):
@@ -130,13 +129,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         starts = starts[holder < ids[words.row[starts]]]
         edges = np.bincount(starts, minlength=len(own) + 1) - np.bincount(starts + window, minlength=len(own) + 1)
         gone = np.cumsum(edges)[: len(own)] > 0
-        kept, ends = (~gone).tolist(), words.ends.tolist()
-        texts = [b" ".join([w for w, k in zip(words.words[a:b], kept[a:b]) if k]) for a, b in zip(ends, ends[1:])]
         return pa.table({
             "row": words.table.column("row"),
             "n_words": np.diff(words.ends),
-            "n_removed": np.bincount(words.row, gone, len(ends) - 1).astype(np.int64),
-            "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
+            "n_removed": np.bincount(words.row, gone, len(words.doc_ids)).astype(np.int64),
+            "kept_text": words.texts(~gone),
         })
 
     by_block = blocks.groupBy("block")

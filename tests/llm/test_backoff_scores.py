@@ -41,3 +41,11 @@ def test_missing_and_repeated_ids(spark):
     scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(scored) == 4 and len({r.log_score for r in scored if r.n_words}) == 1
     assert score_documents(documents(spark).limit(0)).count() == 0
+
+
+def test_wide_hashes_keep_counts_apart(spark):
+    """With 7 bits many n-grams of these texts share a count; with 64 none do."""
+    docs = documents(spark)
+    exact = pytest.approx(plain_scores(text_by_id(docs)))
+    assert {r.doc_id: r.log_score for r in score_documents(docs, hash_bits=64).collect()} == exact
+    assert {r.doc_id: r.log_score for r in score_documents(docs, hash_bits=7).collect()} != exact
