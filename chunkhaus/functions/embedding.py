@@ -83,6 +83,10 @@ def embed_column(
     return src.withColumn(out_col, embed(F.col(text_col)))
 
 
+#: Tasks that call the embedding model at once while chunks are ingested.
+MODEL_TASKS = 8
+
+
 def embed_chunks(
     chunks: DataFrame, embedder_factory=HashingEmbedder, max_concurrency: int | None = None
 ) -> DataFrame:

@@ -404,7 +404,18 @@ def run_ingest_inbox_files(spark: SparkSession, tables: str) -> DataFrame:
     path = working_table(spark, tables)
     ledger = fresh_folder(spark, "ledger")
     ingest.ingest_files(spark, listing_of(spark, tables), path, ledger)
-    return spark.read.parquet(ledger)
+    return ingest.read_file_ledger(spark, ledger).drop("run")
+
+
+def run_current_file_states(spark: SparkSession, tables: str) -> DataFrame:
+    """Every inbox file's state after an ingest, the deletion of all Markdown files, and a second ingest."""
+    path, ledger = working_table(spark, tables), fresh_folder(spark, "ledger")
+    listing = listing_of(spark, tables)
+    ingest.ingest_files(spark, listing, path, ledger)
+    markdown = inbox.fingerprint_files(listing.where(inbox.eligible(listing) & (inbox.extension(inbox.file_name(F.col("path"))) == "md")))
+    store.remove_rows(spark, path, markdown.select("file_hash").distinct())
+    ingest.ingest_files(spark, listing, path, ledger)
+    return ingest.current_file_states(spark, listing, path, ledger)
 
 
 def run_reingest_inbox_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -458,7 +469,7 @@ def run_stream_ingest_inbox(spark: SparkSession, tables: str) -> DataFrame:
     source = stream_ingest.read_listing_stream(spark, _glob(tables, "inbox_files"), max_files_per_trigger=1)
     q = stream_ingest.stream_ingest_files(spark, source, path, ledger, fresh_folder(spark, "stream"))
     q.awaitTermination()
-    return spark.read.parquet(ledger)
+    return ingest.read_file_ledger(spark, ledger).drop("run")
 
 
 def run_stream_ingest_payloads(spark: SparkSession, tables: str) -> DataFrame:

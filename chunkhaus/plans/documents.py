@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.chunking import chunk_sentences, with_content_hash
 from chunkhaus.functions.embedding import HashingEmbedder, embed_chunks
 from chunkhaus.plans.ingest import append_missing
-from chunkhaus.plans.store import assign_ids, commit_inserts, first_per_key, max_id
+from chunkhaus.plans.content_keys import changing, current_keys, stored_among
+from chunkhaus.plans.store import assign_ids, commit_inserts, first_per_key
 from chunkhaus.schema import CHUNK_SCHEMA
 from chunkhaus.session import fresh_folder
 from chunkhaus.sources.chunk_table import BUCKET_COL, read_chunk_table_with_bucket, replace_buckets
@@ -101,16 +102,19 @@ def _changed_rows(table: DataFrame, documents: DataFrame, chunks: DataFrame) ->
     return stored.where(F.col("latest").isNull() | ~same).select(BUCKET_COL, *_DOCUMENT_CHUNK, "latest")
 
 
+def _removed_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
+    gone = changes.where("latest IS NULL").select(*_DOCUMENT_CHUNK).distinct()
+    return table.where(F.col("file_hash").isNull()).join(gone, _DOCUMENT_CHUNK, "left_semi")
+
+
 def _new_rows(
     spark: SparkSession, table: DataFrame, changes: DataFrame, chunks: DataFrame, path: str,
     embedder_factory, now: dt.datetime | None, max_concurrency: int | None,
 ) -> DataFrame:
     """Rows for the chunks whose hash no remaining row holds, the first to arrive of each hash."""
-    gone = changes.where("latest IS NULL").select(*_DOCUMENT_CHUNK).distinct().withColumn("gone", F.lit(True))
-    hashes = table.select(*_DOCUMENT_CHUNK, "file_hash").join(gone, _DOCUMENT_CHUNK, "left")
-    remaining = hashes.where("gone IS NULL OR file_hash IS NOT NULL").select("content_hash")
+    remaining = stored_among(spark, path, chunks, _removed_rows(table, changes))
     new = first_per_key(chunks.join(remaining, "content_hash", "left_anti"), "content_hash", _ARRIVAL)
-    numbered = assign_ids(embed_chunks(new, embedder_factory, max_concurrency), _ARRIVAL, max_id(spark, path) + 1)
+    numbered = assign_ids(embed_chunks(new, embedder_factory, max_concurrency), _ARRIVAL, current_keys(spark, path)[1] + 1)
     run_time = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
     rows = numbered.withColumn("ingested_at", run_time)
     return rows.select(
@@ -140,4 +144,6 @@ def _apply_changes(spark: SparkSession, table: DataFrame, changes: DataFrame, pa
         work,
     )
     filled = {r[BUCKET_COL] for r in after.select(BUCKET_COL).distinct().collect()}
-    replace_buckets(spark, path, after if filled else None, sorted(touched - filled))
+    with changing(spark, path) as change:
+        change.removed(_removed_rows(table, changes))
+        replace_buckets(spark, path, after if filled else None, sorted(touched - filled))

@@ -2,9 +2,8 @@
 
 Files: listing -> fingerprint -> skip hashes already stored, one file per new
 hash -> extract text -> sentence chunks -> drop chunk hashes already stored ->
-embed each new hash once -> first occurrence wins -> assign ids -> append ->
-ledger. Both the file check and the chunk check run before anything is
-embedded. Only small key tables (paths and hashes) are joined back to rows that
+first occurrence wins -> assign ids -> embed -> append -> ledger. Both the file
+check and the chunk check run before anything is embedded. Only small key tables (paths and hashes) are joined back to rows that
 carry file bytes, so the bytes are never shuffled when AQE can broadcast keys.
 
 Payloads: parse -> quarantine what cannot be stored -> the same steps from
@@ -12,6 +11,10 @@ chunking on, in order of arrival. Payloads have no file-level check.
 
 A file's or delivery's chunks are appended in one write job, and the ledger is
 appended after the chunks of the same run.
+
+A file may hold only text that other files already brought. Beside the ledger such a
+file's content hashes are kept, and it counts as ingested only while all of them are
+stored: once one of them is deleted with its own file, the file is ingested again.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.chunking import chunk_sentences, with_content_hash
-from chunkhaus.functions.embedding import HashingEmbedder, embed_chunks
-from chunkhaus.plans.store import commit_inserts, first_per_key, plan_inserts, replace_files, stored_hashes
+from chunkhaus.functions.embedding import MODEL_TASKS, HashingEmbedder, embed_chunks
+from chunkhaus.plans.content_keys import stored_among
+from chunkhaus.plans.store import commit_inserts, first_per_key, plan_inserts, replace_files
 from chunkhaus.schema import (
     LEDGER_FILE_SCHEMA,
     LEDGER_PAYLOAD_SCHEMA,
@@ -37,25 +41,14 @@ from chunkhaus.sources.inbox import eligible, extension, file_hash, file_name
 from chunkhaus.sources.payloads import dedup_deliveries, parse_payloads, storable_error
 
 
-# An edited file has its own ledger row beside that of its earlier bytes.
-FILE_LEDGER_KEY = ["source_path", "file_hash"]
+# A file's bytes have a ledger row for every run that read them.
+FILE_LEDGER_KEY = ["source_path", "file_hash", "run"]
 
 
 def _run_time(now: dt.datetime | None):
     return F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
 
 
-def _embed_new(
-    spark: SparkSession, chunks: DataFrame, path: str, embedder_factory, max_concurrency, replaced: DataFrame | None = None
-) -> DataFrame:
-    """Chunks whose hash is not stored outside ``replaced`` files, each distinct new hash embedded once."""
-    stored = stored_hashes(spark, path, replaced)
-    new = chunks.join(stored, "content_hash", "left_anti")
-    distinct = new.select("content_hash", "content").dropDuplicates(["content_hash"])
-    vectors = embed_chunks(distinct, embedder_factory, max_concurrency).select("content_hash", "embedding")
-    return new.join(vectors, "content_hash")
-
-
 def append_missing(spark: SparkSession, rows: DataFrame, out_path: str, key: str | list[str]) -> None:
     """Append rows whose ``key`` the table at ``out_path`` does not hold yet."""
     if path_exists(spark, out_path):
@@ -80,6 +73,40 @@ def commit_plan(
     return ledger
 
 
+def read_file_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """All runs' rows; empty before the first run."""
+    if not path_exists(spark, ledger_path):
+        return spark.createDataFrame([], LEDGER_FILE_SCHEMA)
+    return spark.read.schema(LEDGER_FILE_SCHEMA).parquet(ledger_path)
+
+
+def _borrowed_path(ledger_path: str) -> str:
+    return f"{ledger_path.rstrip('/')}-borrowed"
+
+
+def files_without_own_chunks(spark: SparkSession, path: str, ledger_path: str) -> DataFrame:
+    """``file_hash`` and ``complete``: whether all text of a file that brought no chunk is still stored."""
+    if not path_exists(spark, _borrowed_path(ledger_path)):
+        return spark.createDataFrame([], "file_hash string, complete boolean")
+    borrowed = spark.read.parquet(_borrowed_path(ledger_path)).select("file_hash", "content_hash").distinct()
+    held = stored_among(spark, path, borrowed).withColumn("held", F.lit(True))
+    return borrowed.join(held, "content_hash", "left").groupBy("file_hash").agg(F.every(F.col("held").isNotNull()).alias("complete"))
+
+
+def commit_files(spark: SparkSession, plan: str, path: str, ledger_path: str) -> DataFrame:
+    """Append a file plan's chunks and what it says about its files; a repeated commit changes nothing.
+
+    A skipped file gets a ledger row only if it has none yet.
+    """
+    commit_inserts(spark, spark.read.parquet(f"{plan}/rows"), path)
+    append_missing(spark, spark.read.parquet(f"{plan}/borrowed"), _borrowed_path(ledger_path), ["file_hash", "content_hash"])
+    ledger = spark.read.parquet(f"{plan}/ledger")
+    known = read_file_ledger(spark, ledger_path).select("source_path", "file_hash").distinct().withColumn("known", F.lit(True))
+    news = ledger.join(known, ["source_path", "file_hash"], "left").where("status <> 'skipped' OR known IS NULL")
+    append_missing(spark, news.select(*ledger.columns), ledger_path, FILE_LEDGER_KEY)
+    return ledger
+
+
 def ingest_files(
     spark: SparkSession,
     listing: DataFrame,
@@ -87,13 +114,37 @@ def ingest_files(
     ledger_path: str,
     embedder_factory=HashingEmbedder,
     now: dt.datetime | None = None,
-    max_concurrency: int | None = None,
+    max_concurrency: int | None = MODEL_TASKS,
     pdf_partitions: int | None = None,
 ) -> DataFrame:
     """Ingest a listing of pending files; returns this run's ledger rows."""
     plan = fresh_folder(spark, "ingest-files")
     plan_files(spark, listing, path, plan, embedder_factory, now, max_concurrency, pdf_partitions, ledger_path)
-    return commit_plan(spark, plan, path, ledger_path, FILE_LEDGER_KEY)
+    return commit_files(spark, plan, path, ledger_path)
+
+
+def current_file_states(spark: SparkSession, listing: DataFrame, path: str, ledger_path: str) -> DataFrame:
+    """Whether each listed file is stored now, and by which run of the ledger: 0 for one stored before the first.
+
+    Returns ``source_path``, ``file_hash``, ``state`` (``processed`` or ``failed``),
+    ``last_run`` and ``error``. Files with equal bytes share their state.
+    """
+    files = listing.where(eligible(listing)).select(F.col("path").alias("source_path"), file_hash("content").alias("file_hash"))
+    own = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
+    borrowed = files_without_own_chunks(spark, path, ledger_path).where("complete").select("file_hash")
+    stored = own.unionByName(borrowed).distinct().withColumn("stored", F.lit(True))
+    processed = F.col("status") == "processed"
+    runs = read_file_ledger(spark, ledger_path).groupBy("file_hash").agg(
+        F.max(F.when(processed, F.col("run"))).alias("run"), F.max_by("error", F.when(F.col("status") == "failed", F.col("run"))).alias("reason")
+    )
+    is_stored = F.col("stored").isNotNull()
+    return files.join(stored, "file_hash", "left").join(runs, "file_hash", "left").select(
+        "source_path",
+        "file_hash",
+        F.when(is_stored, "processed").otherwise("failed").alias("state"),
+        F.when(is_stored, F.coalesce("run", F.lit(0))).alias("last_run"),
+        F.when(~is_stored, F.coalesce("reason", F.lit("not stored"))).alias("error"),
+    )
 
 
 def _name_error():
@@ -132,7 +183,7 @@ def reingest_files(
     ledger_path: str,
     embedder_factory=HashingEmbedder,
     now: dt.datetime | None = None,
-    max_concurrency: int | None = None,
+    max_concurrency: int | None = MODEL_TASKS,
     pdf_partitions: int | None = None,
 ) -> DataFrame:
     """Rebuild stored files whose bytes are listed again; returns this run's ledger rows.
@@ -163,12 +214,12 @@ def reingest_files(
 
     agreed = F.when(F.col("least").eqNullSafe(F.col("most")), F.col("least"))
     candidates = (
-        _embed_new(spark, chunks, path, embedder_factory, max_concurrency, replaced)
-        .join(before.select("file_hash", agreed.alias("labels")), "file_hash")
-        .select(*chunks.columns, "embedding", "labels.category", "labels.tags", _run_time(now).alias("ingested_at"))
+        chunks.join(before.select("file_hash", agreed.alias("labels")), "file_hash")
+        .select(*chunks.columns, "labels.category", "labels.tags", _run_time(now).alias("ingested_at"))
     )
     order = ["source_file", "file_hash", "chunk_index"]
-    inserted = plan_inserts(spark, candidates, path, order, f"{work}/rows", replaced)
+    embed = lambda rows: embed_chunks(rows, embedder_factory, max_concurrency)
+    inserted = plan_inserts(spark, candidates, path, order, f"{work}/rows", replaced, embed)
     replace_files(spark, path, replaced, inserted)
 
     totals = chunks.groupBy("file_hash").agg(F.count(F.lit(1)).alias("chunks_total"))
@@ -195,43 +246,49 @@ def plan_files(
     work: str,
     embedder_factory=HashingEmbedder,
     now: dt.datetime | None = None,
-    max_concurrency: int | None = None,
+    max_concurrency: int | None = MODEL_TASKS,
     pdf_partitions: int | None = None,
     ledger_path: str | None = None,
 ) -> None:
     """Decide, without changing the table, what ingesting ``listing`` inserts.
 
-    Writes ``work/rows`` (new chunks with ids) and ``work/ledger``. A file is
-    skipped when its hash is stored, or when the ledger shows that it failed or
-    brought no chunk of its own; a file whose chunks were deleted is ingested again.
+    Writes ``work/rows`` (new chunks with ids), ``work/borrowed`` (the texts of files
+    without a chunk of their own) and ``work/ledger``. A file is skipped when its hash
+    is stored, when the ledger shows that it failed, or when it brought no chunk and all
+    its text is stored. Of files with equal bytes one that can be read is ingested.
     """
     files = listing.where(eligible(listing)).withColumn("file_hash", file_hash("content"))
     keys = files.select("path", "file_hash")
-    stored_hashes = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
-    if ledger_path is not None and path_exists(spark, ledger_path):
-        without_chunks = "status = 'failed' OR (status = 'processed' AND chunks_inserted = 0)"
-        seen = spark.read.parquet(ledger_path).where(without_chunks).select("file_hash")
-        stored_hashes = stored_hashes.unionByName(seen)
-    new_keys = keys.join(stored_hashes.distinct(), "file_hash", "left_anti")
-    chosen = new_keys.groupBy("file_hash").agg(F.min("path").alias("path"))
-    chosen.write.parquet(f"{work}/chosen")
-    chosen = spark.read.parquet(f"{work}/chosen")
-
-    proceed = files.join(chosen.select("path"), "path", "left_semi")
-    read_documents(proceed, pdf_partitions).write.parquet(f"{work}/docs")
+    settled = read_chunk_store(spark, path).where(F.col("file_hash").isNotNull()).select("file_hash")
+    run = 1
+    if ledger_path is not None:
+        past = read_file_ledger(spark, ledger_path)
+        run += past.agg(F.max("run")).first()[0] or 0
+        elsewhere = files_without_own_chunks(spark, path, ledger_path).where("complete")
+        settled = settled.unionByName(past.where("status = 'failed'").select("file_hash")).unionByName(elsewhere.select("file_hash"))
+    new_keys = keys.join(settled.distinct(), "file_hash", "left_anti")
+    # The same bytes may be readable under one of their names only.
+    kinds = new_keys.groupBy("file_hash", extension(file_name(F.col("path"))), _name_error()).agg(F.min("path").alias("path"))
+    kinds.select("path").write.parquet(f"{work}/chosen")
+
+    proceed = files.join(spark.read.parquet(f"{work}/chosen"), "path", "left_semi")
+    tried = read_documents(proceed, pdf_partitions).withColumn("unreadable", F.col("error").isNotNull())
+    first_per_key(tried, "file_hash", ["unreadable", "path"]).write.parquet(f"{work}/docs")
     docs = spark.read.parquet(f"{work}/docs")
     cut_documents(docs).write.parquet(f"{work}/chunks")
     chunks = spark.read.parquet(f"{work}/chunks")
 
-    candidates = _embed_new(spark, chunks, path, embedder_factory, max_concurrency).select(
-        "content", "content_hash", "embedding", "source_file", "source_path", "source_type",
+    candidates = chunks.select(
+        "content", "content_hash", "source_file", "source_path", "source_type",
         "file_hash", "chunk_index", "total_chunks",
         F.lit(None).cast("string").alias("category"),
         F.lit(None).cast("array<string>").alias("tags"),
         _run_time(now).alias("ingested_at"),
         "source_modified_at",
     )
-    inserted = plan_inserts(spark, candidates, path, ["source_file", "file_hash", "chunk_index"], f"{work}/rows")
+    embed = lambda rows: embed_chunks(rows, embedder_factory, max_concurrency)
+    inserted = plan_inserts(spark, candidates, path, ["source_file", "file_hash", "chunk_index"], f"{work}/rows", finish=embed)
+    chunks.select("file_hash", "content_hash").join(inserted, "file_hash", "left_anti").distinct().write.parquet(f"{work}/borrowed")
 
     totals = chunks.groupBy("file_hash").agg(F.count(F.lit(1)).cast("int").alias("chunks_total"))
     ins = inserted.groupBy("file_hash").agg(F.count(F.lit(1)).cast("int").alias("chunks_inserted"))
@@ -247,7 +304,7 @@ def plan_files(
             F.when(F.col("error").isNull(), F.coalesce("chunks_inserted", F.lit(0))).otherwise(F.lit(0)).alias("chunks_inserted"),
         )
     )
-    skipped = keys.join(chosen.select("path"), "path", "left_anti").select(
+    skipped = keys.join(docs.select("path"), "path", "left_anti").select(
         F.col("path").alias("source_path"),
         "file_hash",
         F.lit("skipped").alias("status"),
@@ -255,7 +312,7 @@ def plan_files(
         F.lit(0).alias("chunks_total"),
         F.lit(0).alias("chunks_inserted"),
     )
-    ledger = per_doc.unionByName(skipped)
+    ledger = per_doc.unionByName(skipped).withColumn("run", F.lit(run))
     ledger.select(*[f.name for f in LEDGER_FILE_SCHEMA.fields]).write.parquet(f"{work}/ledger")
 
 
@@ -267,7 +324,7 @@ def ingest_payloads(
     quarantine_path: str,
     embedder_factory=HashingEmbedder,
     now: dt.datetime | None = None,
-    max_concurrency: int | None = None,
+    max_concurrency: int | None = MODEL_TASKS,
 ) -> DataFrame:
     """Ingest raw webhook bodies in arrival order; returns this run's ledger rows."""
     plan = fresh_folder(spark, "ingest-payloads")
@@ -282,7 +339,7 @@ def plan_payloads(
     work: str,
     embedder_factory=HashingEmbedder,
     now: dt.datetime | None = None,
-    max_concurrency: int | None = None,
+    max_concurrency: int | None = MODEL_TASKS,
 ) -> None:
     """Decide what ingesting ``raw`` bodies inserts: ``work/rows``, ``/side``, ``/ledger``.
 
@@ -307,8 +364,8 @@ def plan_payloads(
     chunks.write.parquet(f"{work}/chunks")
     chunks = spark.read.parquet(f"{work}/chunks")
 
-    candidates = _embed_new(spark, chunks, path, embedder_factory, max_concurrency).select(
-        "content", "content_hash", "embedding", "source_file",
+    candidates = chunks.select(
+        "content", "content_hash", "source_file",
         F.lit(None).cast("string").alias("source_path"),
         "source_type",
         F.lit(None).cast("string").alias("file_hash"),
@@ -317,7 +374,8 @@ def plan_payloads(
         F.lit(None).cast("timestamp_ntz").alias("source_modified_at"),
         "received_at", "delivery_id",
     )
-    inserted = plan_inserts(spark, candidates, path, ["received_at", "delivery_id", "chunk_index"], f"{work}/rows")
+    embed = lambda rows: embed_chunks(rows, embedder_factory, max_concurrency)
+    inserted = plan_inserts(spark, candidates, path, ["received_at", "delivery_id", "chunk_index"], f"{work}/rows", finish=embed)
 
     totals = chunks.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("int").alias("chunks_total"))
     ins = inserted.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("int").alias("chunks_inserted"))

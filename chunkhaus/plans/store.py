@@ -4,7 +4,8 @@ The table is Parquet partitioned by file-hash bucket (``sources.chunk_table``).
 
 * Inserts append only rows whose ``content_hash`` is new; stored rows always win,
   and within a batch the first row in the caller's order wins. New ids continue
-  above the stored maximum in that order (``assign_ids``).
+  above the stored maximum in that order (``assign_ids``). What is stored is looked up
+  in the table's keys (``content_keys``), not in the table.
 * Deletions read only the buckets the deleted hashes fall in (partition
   pruning), stage the surviving rows of those buckets under the checkpoint
   folder, and let Spark swap the buckets; a bucket left empty is dropped.
@@ -15,6 +16,7 @@ One writer at a time is assumed; readers may see a bucket mid-swap.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.embedding import HashingEmbedder, embed_chunks
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.operators.staging import conform_chunks
+from chunkhaus.plans.content_keys import changing, current_keys, stored_among
 from chunkhaus.schema import CHUNK_COLUMNS, EMBEDDING_DIM
 from chunkhaus.session import checkpoint_root, fresh_folder
 from chunkhaus.sources.chunk_table import (
@@ -43,11 +46,6 @@ def create_table_from(spark: SparkSession, rows: DataFrame, path: str) -> str:
     return path
 
 
-def max_id(spark: SparkSession, path: str) -> int:
-    row = read_chunk_store(spark, path).agg(F.max("id").alias("m")).first()
-    return int(row.m) if row and row.m is not None else 0
-
-
 def assign_ids(rows: DataFrame, order_cols: list[str], start: int, partitions: int | None = None) -> DataFrame:
     """Add ``id``: consecutive from ``start`` in ``order_cols`` order, with no global window.
 
@@ -92,12 +90,9 @@ def first_per_key(rows: DataFrame, key: str, order_cols: list[str]) -> DataFrame
     return rows.groupBy(key).agg(F.min(packed).alias("_first")).select(key, "_first.*").select(*rows.columns)
 
 
-def stored_hashes(spark: SparkSession, path: str, replaced: DataFrame | None = None) -> DataFrame:
-    """Content hashes in the table, without those of the files whose hashes ``replaced`` lists."""
-    stored = read_chunk_store(spark, path).select("file_hash", "content_hash")
-    if replaced is not None:
-        stored = stored.join(replaced.select("file_hash"), "file_hash", "left_anti")
-    return stored.select("content_hash")
+def _file_buckets(files: DataFrame) -> list[str]:
+    """The buckets that hold the files with the given hashes."""
+    return sorted(r[BUCKET_COL] for r in files.select(bucket_of(F.col("file_hash"), F.lit(None).cast("string")).alias(BUCKET_COL)).distinct().collect())
 
 
 def plan_inserts(
@@ -107,17 +102,22 @@ def plan_inserts(
     order_cols: list[str],
     out: str,
     replaced: DataFrame | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> DataFrame:
     """Write to ``out`` the candidates that would be inserted, with their new ids.
 
     A candidate is inserted when its content_hash is not stored; of several with
     one new hash, the first in ``order_cols`` order wins. Files in ``replaced`` count
-    as already removed.
+    as already removed. ``finish`` adds columns, such as vectors, to these rows alone.
     """
-    stored = stored_hashes(spark, path, replaced)
+    gone = None
+    if replaced is not None:
+        table = read_chunk_table_with_bucket(spark, path).where(F.col(BUCKET_COL).isin(_file_buckets(replaced)))
+        gone = table.join(replaced.select("file_hash"), "file_hash", "left_semi")
+    stored = stored_among(spark, path, candidates, gone)
     new = candidates.join(stored, "content_hash", "left_anti")
     winners = first_per_key(new, "content_hash", order_cols)
-    with_ids = assign_ids(winners, order_cols, max_id(spark, path) + 1)
+    with_ids = finish(assign_ids(winners, order_cols, current_keys(spark, path)[1] + 1))
     with_ids.select(*CHUNK_COLUMNS, *[c for c in order_cols if c not in CHUNK_COLUMNS]).write.parquet(out)
     return spark.read.parquet(out)
 
@@ -127,8 +127,16 @@ def commit_inserts(spark: SparkSession, planned: DataFrame, path: str) -> None:
 
     Re-running a commit appends nothing, so a replayed batch adds no duplicates.
     """
-    stored = read_chunk_store(spark, path).select("content_hash")
-    append_chunks(planned.select(*CHUNK_COLUMNS).join(stored, "content_hash", "left_anti"), path)
+    new = planned.select(*CHUNK_COLUMNS)
+    stored = stored_among(spark, path, planned)
+    if not stored.isEmpty():
+        # Written, so that the rows stay the same while the table and its keys change.
+        work = fresh_folder(spark, "missing-chunks")
+        new.join(stored, "content_hash", "left_anti").write.parquet(work)
+        new = spark.read.parquet(work)
+    with changing(spark, path) as change:
+        append_chunks(new, path)
+        change.added(new)
 
 
 def insert_new_chunks(
@@ -169,9 +177,7 @@ def remove_rows(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     number deleted for each key that matched.
     """
     wanted = keys.where(F.col("file_hash").isNotNull())
-    folders = wanted.select(bucket_of(F.col("file_hash"), F.lit(None).cast("string")).alias(BUCKET_COL)).distinct()
-    table = read_chunk_table_with_bucket(spark, path)
-    pruned = table.where(F.col(BUCKET_COL).isin([r[BUCKET_COL] for r in folders.collect()]))
+    pruned = read_chunk_table_with_bucket(spark, path).where(F.col(BUCKET_COL).isin(_file_buckets(wanted)))
     return _remove_matches(spark, path, pruned, wanted, F.col("file_hash").isNotNull())
 
 
@@ -182,8 +188,7 @@ def replace_files(spark: SparkSession, path: str, files: DataFrame, rows: DataFr
     that fails leaves the old chunks in place.
     """
     bucket = bucket_of(F.col("file_hash"), F.col("content_hash"))
-    folders = files.select(bucket_of(F.col("file_hash"), F.lit(None).cast("string")).alias(BUCKET_COL)).distinct()
-    buckets = {r[BUCKET_COL] for r in folders.collect()}
+    buckets = set(_file_buckets(files))
     if not buckets:
         return
     table = read_chunk_table_with_bucket(spark, path).where(F.col(BUCKET_COL).isin(sorted(buckets)))
@@ -192,7 +197,10 @@ def replace_files(spark: SparkSession, path: str, files: DataFrame, rows: DataFr
     rest.unionByName(rows.select(*CHUNK_COLUMNS, bucket.alias(BUCKET_COL))).write.parquet(work)
     after = spark.read.parquet(work)
     filled = {r[BUCKET_COL] for r in after.select(BUCKET_COL).distinct().collect()}
-    replace_buckets(spark, path, after, sorted(buckets - filled))
+    with changing(spark, path) as change:
+        change.removed(table.join(files.select("file_hash"), "file_hash", "left_semi"))
+        replace_buckets(spark, path, after, sorted(buckets - filled))
+        change.added(rows)
 
 
 def _remove_matches(spark: SparkSession, path: str, table: DataFrame, keys: DataFrame, among: Column) -> DataFrame:
@@ -214,7 +222,9 @@ def _remove_matches(spark: SparkSession, path: str, table: DataFrame, keys: Data
         rest.write.parquet(f"{work}/survivors")
         survivors = spark.read.parquet(f"{work}/survivors")
         kept = {r[BUCKET_COL] for r in survivors.select(BUCKET_COL).distinct().collect()}
-        replace_buckets(spark, path, survivors, sorted(touched - kept))
+        with changing(spark, path) as change:
+            change.removed(table.where(F.col(BUCKET_COL).isin(sorted(touched))).join(named, match, "left_semi"))
+            replace_buckets(spark, path, survivors, sorted(touched - kept))
     return counts.groupBy(*keys.columns).agg(F.sum("n").alias("deleted_count"))
 
 

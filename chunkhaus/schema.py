@@ -109,6 +109,7 @@ LEDGER_FILE_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
         T.StructField("chunks_total", T.IntegerType()),
         T.StructField("chunks_inserted", T.IntegerType()),
+        T.StructField("run", T.IntegerType()),
     ]
 )
 

@@ -37,9 +37,10 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     """
     # JSON allows a repeated key; Spark then keeps its last value if this is set.
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Inside an array, text that follows the object is an error or a second element.
+    # Inside an array, text that follows the object is an error or a second element, unless it
+    # closes the array; as a value of another object, it is an error then too.
     parsed = raw.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
-    alone = F.expr("variant_get(_all, '$[1]') IS NULL")
+    alone = F.expr("variant_get(_all, '$[1]') IS NULL AND try_parse_json(concat('{\"body\":', body, '}')) IS NOT NULL")
     parsed = parsed.withColumn("_v", F.when(alone & F.col("_all").isNotNull(), F.expr("try_parse_json(body)")))
     tags_schema = F.expr("schema_of_variant(variant_get(_v, '$.metadata.tags'))")
     st_schema = F.expr("schema_of_variant(variant_get(_v, '$.metadata.source_type'))")

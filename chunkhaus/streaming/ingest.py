@@ -21,13 +21,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chunkhaus.functions.embedding import HashingEmbedder
-from chunkhaus.plans.ingest import FILE_LEDGER_KEY, commit_plan, plan_files, plan_payloads
+from chunkhaus.functions.embedding import MODEL_TASKS, HashingEmbedder
+from chunkhaus.plans.ingest import commit_files, commit_plan, plan_files, plan_payloads
 from chunkhaus.schema import INBOX_SCHEMA, WEBHOOK_SCHEMA
 from chunkhaus.session import path_exists
 
 
-def _complete_plan(spark: SparkSession, state: str, batch_id: int) -> str | None:
+def _complete_plan(spark: SparkSession, state: str, batch_id: int, last: str = "ledger") -> str | None:
     base = f"{state}/plans/{batch_id}"
     if not path_exists(spark, base):
         return None
@@ -36,14 +36,16 @@ def _complete_plan(spark: SparkSession, state: str, batch_id: int) -> str | None
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
         attempt = status.getPath().toString()
-        if path_exists(spark, f"{attempt}/ledger/_SUCCESS"):
+        if path_exists(spark, f"{attempt}/{last}/_SUCCESS"):
             return attempt
     return None
 
 
-def _batch_runner(spark: SparkSession, state: str, plan_fn, commit_fn):
+def batch_runner(spark: SparkSession, state: str, plan_fn, commit_fn, last: str = "ledger"):
+    """Run ``plan_fn`` once for a micro-batch and ``commit_fn`` on every replay; the plan writes ``last`` last."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        plan = _complete_plan(spark, state, batch_id)
+        plan = _complete_plan(spark, state, batch_id, last)
         if plan is None:
             plan = f"{state}/plans/{batch_id}/{uuid.uuid4().hex}"
             plan_fn(batch, plan)
@@ -60,17 +62,18 @@ def stream_ingest_files(
     checkpoint: str,
     trigger: dict | None = None,
     embedder_factory=HashingEmbedder,
+    max_concurrency: int | None = MODEL_TASKS,
 ) -> StreamingQuery:
     """Start ingesting a streaming listing of pending files into the chunk table.
 
     ``checkpoint`` holds the stream's offsets and the per-batch plans.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: availableNow).
     """
-    run = _batch_runner(
+    run = batch_runner(
         spark,
         checkpoint,
-        lambda batch, plan: plan_files(spark, batch, path, plan, embedder_factory, ledger_path=ledger_path),
-        lambda plan: commit_plan(spark, plan, path, ledger_path, FILE_LEDGER_KEY),
+        lambda batch, plan: plan_files(spark, batch, path, plan, embedder_factory, max_concurrency=max_concurrency, ledger_path=ledger_path),
+        lambda plan: commit_files(spark, plan, path, ledger_path),
     )
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/offsets")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -85,12 +88,13 @@ def stream_ingest_payloads(
     checkpoint: str,
     trigger: dict | None = None,
     embedder_factory=HashingEmbedder,
+    max_concurrency: int | None = MODEL_TASKS,
 ) -> StreamingQuery:
     """Start ingesting a stream of raw webhook bodies into the chunk table."""
-    run = _batch_runner(
+    run = batch_runner(
         spark,
         checkpoint,
-        lambda batch, plan: plan_payloads(spark, batch, path, plan, embedder_factory),
+        lambda batch, plan: plan_payloads(spark, batch, path, plan, embedder_factory, max_concurrency=max_concurrency),
         lambda plan: commit_plan(spark, plan, path, ledger_path, "delivery_id", quarantine_path),
     )
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/offsets")

@@ -1,9 +1,9 @@
 """Answering a stream of search requests with hybrid search.
 
-Each micro-batch of requests is answered against the chunk table as it stands
-and appended to a results table, skipping requests that already have answers,
-so a replayed micro-batch adds nothing. Answers are deterministic, so a request
-that was answered by a batch that did not commit gets the same rows again.
+Each micro-batch of requests is answered once, against the chunk table as it stands.
+The answers are written under the batch's number first and appended to a results table
+from there, so a replayed micro-batch adds nothing, even if the chunk table has changed
+since. Requests that already have answers, from any stream, are not answered again.
 
 Lexemes come from a postings table. Each micro-batch first brings it up to date with
 the chunk table, which analyses only the buckets that changed, so a stream that runs
@@ -19,8 +19,9 @@ from chunkhaus.operators.search import search_many_hybrid
 from chunkhaus.plans import postings_table
 from chunkhaus.plans.ingest import append_missing
 from chunkhaus.schema import REQUEST_SCHEMA, RESULT_LIMIT, VECTOR_WEIGHT
-from chunkhaus.session import fresh_folder
+from chunkhaus.session import fresh_folder, path_exists
 from chunkhaus.sources.chunk_table import read_chunk_store
+from chunkhaus.streaming.ingest import batch_runner
 
 
 def stream_search_requests(
@@ -41,13 +42,19 @@ def stream_search_requests(
     """
     postings = postings_path or fresh_folder(spark, "stream-postings")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame, plan: str) -> None:
+        if path_exists(spark, results_path):
+            batch = batch.join(spark.read.parquet(results_path).select("query_id").distinct(), "query_id", "left_anti")
         postings_table.refresh(spark, table_path, postings)
         chunks = read_chunk_store(spark, table_path)
         answers = search_many_hybrid(chunks, batch, result_limit, vector_weight, postings_path=postings)
-        append_missing(spark, answers, results_path, ["query_id", "id"])
+        answers.write.parquet(f"{plan}/answers")
 
-    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    def commit(plan: str) -> None:
+        append_missing(spark, spark.read.parquet(f"{plan}/answers"), results_path, ["query_id", "id"])
+
+    run = batch_runner(spark, checkpoint, answer, commit, last="answers")
+    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/offsets")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -1,6 +1,7 @@
 """Streams equal their batch jobs; search forms agree with each other."""
 
 import datetime as dt
+import shutil
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -95,6 +96,13 @@ def test_inbox_stream_equals_batch(spark, data_root, tmp_dir):
     assert {r[0] for r in a} == {r[0] for r in b}
 
 
+def _without_commits(checkpoint, tmp_dir):
+    """A copy of a stream's state as it is when the stream stops before it notes its batches as done."""
+    copy = f"{tmp_dir}/uncommitted"
+    shutil.copytree(checkpoint, copy, ignore=shutil.ignore_patterns("commits"))
+    return copy
+
+
 def test_request_stream_equals_search_many_hybrid(spark, data_root, tmp_dir):
     tables = f"{data_root}/sf0.01"
     chunks = jobs.chunks_of(spark, tables)
@@ -115,6 +123,15 @@ def test_request_stream_equals_search_many_hybrid(spark, data_root, tmp_dir):
     # A stream that finds its postings out of date brings them up to date first.
     gone = chunks.where("file_hash IS NOT NULL").select("file_hash").distinct()
     store.remove_rows(spark, path, gone)
+
+    # Batches that are replayed after the table has changed, with or without their old answers' plan, add nothing.
+    for state in (_without_commits(ckpt, tmp_dir), f"{tmp_dir}/new-ckpt"):
+        source = stream_search.read_request_stream(spark, f"{src}/*", max_files_per_trigger=1)
+        stream_search.stream_search_requests(spark, source, path, out, state, postings_path=postings).awaitTermination()
+        assert spark.read.parquet(out).select("query_id", "id").distinct().count() == spark.read.parquet(out).count()
+        answered = {r.query_id for r in chunks.sparkSession.read.parquet(out).select("query_id").distinct().collect()}
+        again = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect() if r.query_id in {w[0] for w in want})
+        assert again == want and answered >= {w[0] for w in want}
     left, late = read_chunk_store(spark, path), f"{tmp_dir}/late"
     source = stream_search.read_request_stream(spark, f"{src}/*")
     stream_search.stream_search_requests(spark, source, path, late, f"{late}-ckpt", postings_path=postings).awaitTermination()

@@ -92,10 +92,11 @@ def test_listed_files_replace_their_stored_chunks(spark, tmp_dir):
 def test_a_body_must_be_one_object_and_tags_all_strings(spark):
     body = '{"content": "Text", "metadata": {"source_file": "a", "tags": %s}}'
     bodies = [body % '["q"]', body % '["q", null]', body % "[null]", body % "[]", body % "[]" + " more", body % "[]" + ", {}"]
+    bodies += [body % "[]" + ending for ending in ("]", "] more", "], [1", "}", " ")]
     rows = [(i, NOW, text) for i, text in enumerate(bodies)]
     parsed = parse_payloads(spark.createDataFrame(rows, "delivery_id long, received_at timestamp_ntz, body string"))
     found = [(r.valid, r.tags) for r in parsed.orderBy("delivery_id").collect()]
-    assert found == [(True, ["q"]), (True, None), (True, None), (True, []), (False, None), (False, None)]
+    assert found == [(True, ["q"]), (True, None), (True, None), (True, []), (False, None), (False, None), *[(False, None)] * 4, (True, [])]
 
 
 def test_a_backslash_makes_any_next_character_literal(spark):
