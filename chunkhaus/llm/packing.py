@@ -36,6 +36,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 
+def added_tokens(tokenizer: dict) -> dict[str, int]:
+    """Ids of the tokens that stand for themselves wherever a text holds them."""
+    return {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+
+
 def read_ranks(tokenizer: dict) -> dict[bytes, int]:
     """Merge ranks of a byte-level vocabulary whose ids stand in merge order.
 
@@ -45,13 +50,15 @@ def read_ranks(tokenizer: dict) -> dict[bytes, int]:
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
     others = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"] for token in tokenizer["added_tokens"]}
+    special = added_tokens(tokenizer)
     return {bytes(map(byte.get, piece)): i for piece, i in tokenizer["model"]["vocab"].items() if piece not in special}
 
 
 def byte_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function from text to ids, as little-endian unsigned 32-bit integers, without special tokens."""
-    ranks = read_ranks(json.loads(tokenizer_json))
+    """A function from text to ids, as little-endian unsigned 32-bit integers, with no tokens around them."""
+    tokenizer = json.loads(tokenizer_json)
+    ranks, added = read_ranks(tokenizer), added_tokens(tokenizer)
+    marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     class Memo(dict):
@@ -66,7 +73,11 @@ def byte_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         if len(memo) > MEMO_WORDS:
             memo.clear()
-        return b"".join(map(memo.__getitem__, STRETCH.findall(text)))
+        if not any(token in text for token in added):
+            return b"".join(map(memo.__getitem__, STRETCH.findall(text)))
+        # Added tokens cut a text into parts that are split by themselves.
+        parts = marks.split(text)
+        return b"".join(pack("<I", added[part]) if part in added else b"".join(map(memo.__getitem__, STRETCH.findall(part))) for part in parts)
 
     return encode
 

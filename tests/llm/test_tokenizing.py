@@ -69,8 +69,7 @@ def test_long_words_count_as_when_stored(model):
 def test_packed_sequences_hold_every_token_once(spark, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     tokenizer = tokenizers.Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    docs = documents(spark)
+    docs = documents(spark, odd_texts() + ["<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|> c <|endoftext"])
     capacity = 256
     rows = packing.pack_documents(docs, path, capacity).toPandas()
     for doc_id, text in text_by_id(docs).items():
