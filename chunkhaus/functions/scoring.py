@@ -10,12 +10,21 @@ Scores are rounded to 9 decimals so that summation order cannot change a rank.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chunkhaus.schema import RRF_K, RRF_MISSING_RANK
 
 SCORE_DECIMALS = 9
+#: What two neighbouring lexemes add to a score, the most that any pair can.
+NEAREST_PAIR = 0.1 * math.sqrt(1 / (1.005 + 0.05 * math.exp(1 / 1.5 - 2)))
+
+
+def repeated_score_sql(count: str) -> str:
+    """SQL for the score of a single lexeme that occurs ``count`` times."""
+    return f"aggregate(sequence(1, {count}), 0D, (acc, j) -> acc + 0.1D / (j * j)) / 1.64493406685D"
 
 
 def text_score_sql(terms: str = "terms") -> str:
@@ -32,10 +41,7 @@ def text_score_sql(terms: str = "terms") -> str:
         f"1D - aggregate({occ}, 1D, (acc, a) -> acc * aggregate("
         f"filter({occ}, b -> b.k > a.k), 1D, (acc2, b) -> acc2 * (1D - ({pair}))))"
     )
-    single = (
-        f"aggregate(sequence(1, size({terms}[0].positions)), 0D, "
-        f"(acc, j) -> acc + 0.1D / (j * j)) / 1.64493406685D"
-    )
+    single = repeated_score_sql(f"size({terms}[0].positions)")
     return (
         f"round(CASE WHEN size({terms}) = 1 THEN {single} ELSE {several} END, "
         f"{SCORE_DECIMALS})"

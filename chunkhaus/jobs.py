@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.functions import chunking, embedding
-from chunkhaus.operators import ann, coverage, files, filters, fulltext, layout, passages, requests, search, staging, summary, versions
-from chunkhaus.plans import documents, ingest, postings_table, sql_functions, store
+from chunkhaus.operators import ann, block_search, coverage, files, filters, fulltext, layout, passages, requests, search, staging, summary, versions
+from chunkhaus.plans import documents, ingest, postings_table, score_blocks, sql_functions, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
     EMBEDDING_DIM,
@@ -535,12 +535,13 @@ def run_search_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_search_many_fulltext_postings(spark: SparkSession, tables: str) -> DataFrame:
-    """search_many_fulltext answered from a postings table built from chunk_store.
+    """search_many_fulltext answered from score blocks built from chunk_store.
 
-    The postings are written once; the search then reads only the row groups
-    that can hold its requests' lexemes.
+    The blocks are written once; the search then reads only its requests' lexemes, and of
+    these only the blocks whose chunks can be among the best.
     """
     path = working_table(spark, tables)
-    postings = fresh_folder(spark, "postings")
+    postings, blocks = fresh_folder(spark, "postings"), fresh_folder(spark, "blocks")
     postings_table.rebuild(spark, path, postings)
-    return search.search_many_fulltext(read_chunk_store(spark, path), requests_of(spark, tables), postings_path=postings)
+    score_blocks.refresh(spark, postings, blocks)
+    return block_search.search_stored_fulltext(spark, path, blocks, requests_of(spark, tables))

@@ -9,7 +9,7 @@ all of the query's lexemes. Only matching rows are scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.scoring import text_score
@@ -59,23 +59,23 @@ def match_lexemes(
         cond = cond & (
             F.col("q.filter_category").isNull() | (F.col("c.category") == F.col("q.filter_category"))
         )
-    joined = c.join(q, cond).select(
-        F.col("q.query_id").alias("query_id"),
-        F.col("c.id").alias("id"),
-        F.col("q.n_terms").alias("n_terms"),
-        F.struct(F.col("c.lexeme").alias("lexeme"), F.col("c.positions").alias("positions")).alias("t"),
-    )
-    grouped = joined.groupBy("query_id", "id").agg(
+    return complete_matches(c.join(q, cond).select("q.query_id", "c.id", "q.n_terms", "c.lexeme", "c.positions"))
+
+
+def complete_matches(found: DataFrame, *carried: Column) -> DataFrame:
+    """Of rows (query_id, id, n_terms, lexeme, positions), the chunks that hold all of a query's lexemes."""
+    grouped = found.groupBy("query_id", "id").agg(
         F.count(F.lit(1)).alias("_found"),
         F.first("n_terms").alias("n_terms"),
-        F.collect_list("t").alias("terms"),
+        F.collect_list(F.struct("lexeme", "positions")).alias("terms"),
+        *carried,
     )
     return grouped.where(F.col("_found") == F.col("n_terms")).drop("_found")
 
 
-def score_matches(matches: DataFrame) -> DataFrame:
+def score_matches(matches: DataFrame, *carried: str) -> DataFrame:
     """(query_id, id, score) of matched chunks."""
-    return matches.select("query_id", "id", text_score("terms").alias("score"))
+    return matches.select("query_id", "id", text_score("terms").alias("score"), *carried)
 
 
 def score_text_many(chunks: DataFrame, requests: DataFrame, language: str = "german") -> DataFrame:
