@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from chunkhaus.schema import RRF_K, RRF_MISSING_RANK
 
 SCORE_DECIMALS = 9
+#: Lexemes farther apart add 1e-30 to a score, which is less than a double can tell from nothing.
+PAIR_DISTANCE = 100
 #: What two neighbouring lexemes add to a score, the most that any pair can.
 NEAREST_PAIR = 0.1 * math.sqrt(1 / (1.005 + 0.05 * math.exp(1 / 1.5 - 2)))
 
@@ -28,18 +30,22 @@ def repeated_score_sql(count: str) -> str:
 
 
 def text_score_sql(terms: str = "terms") -> str:
-    """SQL for the score of ``terms``: array<struct<lexeme, positions>> of one chunk."""
-    occ = (
-        f"flatten(transform({terms}, (t, i) -> "
-        f"transform(t.positions, p -> named_struct('k', i, 'p', p))))"
+    """SQL for the score of ``terms``: array<struct<lexeme, positions>> of one chunk.
+
+    Occurrences are sorted by position once. A token has one lexeme, so each is paired
+    with the PAIR_DISTANCE next ones at most; pairs farther apart change no score.
+    """
+    occurrences = (
+        f"array_sort(flatten(transform({terms}, (t, i) -> "
+        f"transform(t.positions, p -> named_struct('p', p, 'k', i)))))"
     )
     pair = (
-        "CASE WHEN abs(a.p - b.p) > 100 THEN 1e-30D "
-        "ELSE 0.1D * sqrt(1D / (1.005D + 0.05D * exp(abs(a.p - b.p) / 1.5D - 2D))) END"
+        f"CASE WHEN b.k = occ[i].k OR b.p - occ[i].p > {PAIR_DISTANCE} THEN 1D "
+        "ELSE 1D - 0.1D * sqrt(1D / (1.005D + 0.05D * exp((b.p - occ[i].p) / 1.5D - 2D))) END"
     )
     several = (
-        f"1D - aggregate({occ}, 1D, (acc, a) -> acc * aggregate("
-        f"filter({occ}, b -> b.k > a.k), 1D, (acc2, b) -> acc2 * (1D - ({pair}))))"
+        f"transform(array({occurrences}), occ -> 1D - aggregate(sequence(0, size(occ) - 1), 1D, (acc, i) -> "
+        f"acc * aggregate(slice(occ, i + 2, {PAIR_DISTANCE}), 1D, (acc2, b) -> acc2 * ({pair}))))[0]"
     )
     single = repeated_score_sql(f"size({terms}[0].positions)")
     return (

@@ -4,7 +4,8 @@ Content is lower-cased and cut into maximal runs of Unicode letters and digits
 on the JVM (``regexp_extract_all``). Tokens are numbered from 1; stop words are
 dropped but keep their numbers; the remaining tokens are stemmed. The per-word
 stemmer runs in an Arrow batch function over the token arrays, which is a
-narrow step: no shuffle, one output row per (row, lexeme).
+narrow step: no shuffle, one output row per (row, lexeme). The ``simple`` analysis
+does not stem and needs no Python.
 """
 
 from __future__ import annotations
@@ -58,6 +59,20 @@ def _lexemes_of(words: Sequence[str] | None, stop: frozenset[str], stem: bool):
     return found
 
 
+def _tokens_with_positions(words: Column) -> Column:
+    """array<struct<lexeme, positions>> of an array of tokens: the runs of equal tokens once they are sorted."""
+    numbered = F.array_sort(F.transform(words, lambda word, i: F.struct(word.alias("lexeme"), (i + 1).alias("position"))))
+
+    def runs(ranked: Column) -> Column:
+        new = F.filter(F.sequence(F.lit(0), F.size(ranked) - 1), lambda i: (i == 0) | (F.get(ranked, i)["lexeme"] != F.get(ranked, i - 1)["lexeme"]))
+        return F.transform(F.array(new), lambda starts: F.transform(starts, lambda start, k: run(ranked, start, F.coalesce(F.get(starts, k + 1), F.size(ranked)))))[0]
+
+    def run(ranked: Column, start: Column, end: Column) -> Column:
+        return F.struct(F.get(ranked, start)["lexeme"].alias("lexeme"), F.slice(ranked, start + 1, end - start)["position"].alias("positions"))
+
+    return F.transform(F.array(numbered), runs)[0]
+
+
 def analyze(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -70,11 +85,14 @@ def analyze(
     """
     if language not in LANGUAGES:
         raise ValueError(f"unsupported language {language!r}")
+    keys = list(key_cols)
+    if language == "simple":
+        words = df.select(*keys, tokens(text_col).alias("_tokens")).where(F.size("_tokens") > 0)
+        return words.select(*keys, F.inline(_tokens_with_positions(F.col("_tokens"))))
     spark = df.sparkSession
     ensure_importable(spark)
     stop = stop_words(spark, language)
     stem = language == "german"
-    keys = list(key_cols)
     src = df.select(*keys, tokens(text_col).alias("_tokens"))
     key_fields = [src.schema[k] for k in keys]
     out_schema = T.StructType(

@@ -454,6 +454,15 @@ def run_ann_build_cells(spark: SparkSession, tables: str) -> DataFrame:
     return ann.build_cells(spark, chunks_of(spark, tables), ANN_CELLS, f"{base}/cells", f"{base}/centroids")
 
 
+def run_ann_refresh_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """The cells of a chunk table after a staging batch was stored and deletion requests were applied."""
+    path, base = working_table(spark, tables), fresh_folder(spark, "ann")
+    ann.build_cells(spark, read_chunk_store(spark, path), ANN_CELLS, f"{base}/cells", f"{base}/centroids")
+    store.store_staged_chunks(spark, staged_of(spark, tables), path, fresh_folder(spark, "rejected"))
+    store.apply_file_deletions(spark, deletions_of(spark, tables), path)
+    return ann.refresh_cells(spark, read_chunk_store(spark, path), f"{base}/cells", f"{base}/centroids")
+
+
 def run_ann_search_many(spark: SparkSession, tables: str) -> DataFrame:
     base = fresh_folder(spark, "ann")
     ann.build_cells(spark, chunks_of(spark, tables), ANN_CELLS, f"{base}/cells", f"{base}/centroids")

@@ -1,5 +1,8 @@
 """The exact definitions: chunk windows, stems, text scores, fusion, PDFs."""
 
+import itertools
+import math
+import random
 import zlib
 
 import pytest
@@ -182,3 +185,24 @@ def test_pdf_text_and_pages(compress):
 def test_broken_pdfs_fail_alone(data):
     text, pages, error = read_pdf(data)
     assert text is None and pages is None and error
+
+
+def test_score_of_many_occurrences_equals_all_pairs(spark):
+    """Positions up to 400 apart, against a product over every pair of occurrences."""
+    rng = random.Random(3)
+    chunks = []
+    for n in range(30):
+        tokens = [rng.randint(0, 3) for _ in range(rng.randint(8, 400))]
+        terms = [(str(k), [i for i, own in enumerate(tokens, 1) if own == k]) for k in rng.sample(range(4), rng.randint(2, 4))]
+        chunks.append((n, [term for term in terms if term[1]]))
+
+    def all_pairs(terms):
+        left = 1.0
+        for (_, first), (_, second) in itertools.combinations(terms, 2):
+            for d in (abs(a - b) for a in first for b in second):
+                left *= 1 - (1e-30 if d > 100 else 0.1 * math.sqrt(1 / (1.005 + 0.05 * math.exp(d / 1.5 - 2))))
+        return 1 - left
+
+    rows = spark.createDataFrame(chunks, "id long, terms array<struct<lexeme: string, positions: array<int>>>")
+    found = {r.id: r.s for r in rows.select("id", text_score("terms").alias("s")).collect()}
+    assert found == pytest.approx({n: all_pairs(terms) for n, terms in chunks if len(terms) > 1} | {n: found[n] for n, terms in chunks if len(terms) == 1}, abs=1e-9)

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import shutil
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from chunkhaus import jobs
+from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.operators import ann, search
 from chunkhaus.plans import ingest, sql_functions, store
 from chunkhaus.sources.chunk_table import read_chunk_store
@@ -216,6 +218,23 @@ def test_ann_recall_and_cell_law(spark, data_root, tmp_dir):
     assert recall >= 0.9
 
 
+def test_cells_follow_the_chunk_table(spark, data_root, tmp_dir):
+    """Half of the chunks are added and a tenth removed after the cells were built."""
+    tables = f"{data_root}/sf0.1"
+    chunks, paths = jobs.chunks_of(spark, tables), (f"{tmp_dir}/cells", f"{tmp_dir}/centroids")
+    ann.build_cells(spark, chunks.where("id % 2 = 0"), 8, *paths)
+    left = chunks.where("id % 10 <> 4")
+    cells = {r.id: r.cell for r in ann.refresh_cells(spark, left, *paths, cell_rows=200).collect()}
+    assert cells.keys() == {r.id for r in left.where(usable_vector("embedding")).select("id").collect()}
+    assert max(Counter(cells.values()).values()) <= 200
+    assert set(cells.values()) <= {r.id for r in ann.read_centroids(spark, paths[1]).collect()}
+    requests = jobs.requests_of(spark, tables)
+    got = {(r.query_id, r.id) for r in ann.ann_search_many(spark, requests, *paths).collect()}
+    want = {(r.query_id, r.id) for r in search.search_many_semantic(left, requests).select("query_id", "id").collect()}
+    assert len(got & want) >= 0.9 * len(want)
+    assert ann.refresh_cells(spark, left.limit(0), *paths).count() == 0
+
+
 def test_fulltext_from_postings_equals_analysis(spark, data_root, tmp_dir):
     from chunkhaus.plans import postings_table
 
