@@ -14,11 +14,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkhaus.llm.arrow import MEMO_WORDS, map_batches, raw_texts, slices
-from chunkhaus.session import ensure_importable
+from chunkhaus.session import ensure_importable, fresh_folder
 
 #: Lengths of the n-grams, with a space at either end of a word.
 LENGTHS = (4, 5)
@@ -30,6 +33,9 @@ MAX_LABELLED = 50_000
 MIN_DEVIATION = 5.0
 #: Weight of the squared coefficients in the fit, for each labelled row.
 RIDGE = 1e-4
+#: Steps of the fit, at most, and the relative change of its loss at which it ends.
+MAX_STEPS = 200
+TOLERANCE = 1e-6
 
 
 class WordFeatures(dict):
@@ -79,30 +85,40 @@ def _presence_counts(labelled: DataFrame) -> DataFrame:
     return rows.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _fit_logistic(row: np.ndarray, column: np.ndarray, scale: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias that fit ``toxic``, for a matrix with ``scale[column]`` at each (row, column)."""
-    n, value = len(toxic), scale[column]
-    share = (toxic.sum() + 0.5) / (n + 2)
-    weights, bias = np.zeros(len(scale)), float(np.log(share / (1 - share)))
-    step = 4 / (1 + np.bincount(row, value**2, n).max(initial=0.0))
-    ahead, ahead_bias = weights, bias
-    for turn in range(2000 if len(scale) else 0):
-        error = 1 / (1 + np.exp(-(np.bincount(row, value * ahead[column], n) + ahead_bias))) - toxic
-        slope = np.bincount(column, value * error[row], len(scale)) / n + RIDGE * ahead
-        moved, moved_bias = ahead - step * slope, ahead_bias - step * error.mean()
-        pace = turn / (turn + 3)
-        ahead, ahead_bias = moved + pace * (moved - weights), moved_bias + pace * (moved_bias - bias)
-        weights, bias = moved, moved_bias
-    return weights * scale, bias
+def _present_features(labelled: DataFrame, features: list[int]) -> DataFrame:
+    """``toxic`` of each text and ``held``, those of ``features`` that it holds, as words."""
+    names = set(features)
+    memo: list[WordFeatures] = []
+
+    def present(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not memo:
+            memo.append(WordFeatures(names))
+        held = [list(map(str, memo[0].of(text))) for text in raw_texts(batch)]
+        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(held, pa.list_(pa.string()))], names=["toxic", "held"])
+
+    return map_batches(labelled, present, "toxic int, held array<string>")
+
+
+def _fit_weights(labelled: DataFrame, ratios: dict[int, float]) -> tuple[list[float], float]:
+    """The weight of each feature's presence and the bias, fitted over the rows where they lie."""
+    spark = labelled.sparkSession
+    work = fresh_folder(spark, "labelled-features")
+    _present_features(labelled, list(ratios)).write.parquet(work)
+    counter = CountVectorizerModel.from_vocabulary(list(map(str, ratios)), inputCol="held", outputCol="present").setBinary(True)
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(list(ratios.values())), inputCol="present", outputCol="features")
+    fit = LogisticRegression(labelCol="toxic", regParam=RIDGE, standardization=False, maxIter=MAX_STEPS, tol=TOLERANCE)
+    model = fit.fit(scaler.transform(counter.transform(spark.read.parquet(work))))
+    return (model.coefficients.toArray() * np.array(list(ratios.values()))).tolist(), model.intercept
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
-    At most ``max_labelled`` labels are used, so they can be broadcast to the texts,
-    and only counts of significant features and their places in these texts reach
-    the driver. Rows with a null id or label are left out. Without any labels the
-    model calls nothing toxic.
+    At most ``max_labelled`` labels are used, so they can be broadcast to the texts.
+    Only the counts of significant features reach the driver; the texts' features stay in
+    Spark, which fits the weights over them. Rows with a null id or label are left out.
+    Without labels of both kinds, or without significant features, all texts get the
+    same score; without any labels the model calls nothing toxic.
     """
     ensure_importable(docs.sparkSession)
     usable = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -112,21 +128,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     toxic, clean = (F.col(name) + 0.5 for name in ("toxic", "clean"))
     ratio = F.log(toxic / (classes.get(1, 0) + 1)) - F.log(clean / (classes.get(0, 0) + 1))
     counts = _presence_counts(labelled).withColumn("ratio", ratio)
-    kept = counts.where(F.abs("ratio") > MIN_DEVIATION * F.sqrt(1 / toxic + 1 / clean)).select("feature", "ratio").toPandas().sort_values("feature")
-    features, scale = kept["feature"].to_numpy(np.int64), kept["ratio"].to_numpy(float)
-    names = set(features.tolist())
-
-    def present(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = WordFeatures(names)
-        held = [np.array(sorted(words.of(text)), "<i4").tobytes() for text in raw_texts(batch)]
-        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(held, pa.binary())], names=["toxic", "held"])
-
-    rows = map_batches(labelled, present, "toxic int, held binary").toPandas()
-    held = [np.frombuffer(ids, "<i4") for ids in rows["held"]]
-    row = np.repeat(np.arange(len(held)), [len(ids) for ids in held])
-    column = np.searchsorted(features, np.concatenate(held)) if held else row
-    weights, bias = _fit_logistic(row, column, scale, rows["toxic"].to_numpy(float))
-    return ToxicityModel(dict(zip(features.tolist(), weights.tolist())), bias)
+    kept = counts.where(F.abs("ratio") > MIN_DEVIATION * F.sqrt(1 / toxic + 1 / clean)).select("feature", "ratio")
+    ratios = dict(sorted(map(tuple, kept.collect())))
+    if len(classes) < 2 or not ratios:
+        return ToxicityModel({}, float(np.log((classes.get(1, 0) + 0.5) / (classes.get(0, 0) + 1.5))))
+    weights, bias = _fit_weights(labelled, ratios)
+    return ToxicityModel(dict(zip(ratios, weights)), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
