@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from chunkhaus.functions.text import has_lexeme
 from chunkhaus.functions.vectors import usable_vector
 from chunkhaus.functions import chunking, embedding
-from chunkhaus.operators import ann, block_search, coverage, files, filters, fulltext, layout, passages, requests, search, staging, summary, versions
-from chunkhaus.plans import documents, ingest, postings_table, score_blocks, sql_functions, store
+from chunkhaus.operators import ann, block_search, coverage, files, filters, fulltext, layout, passages, pattern_search, requests, search, staging, summary, versions
+from chunkhaus.plans import documents, ingest, letter_triples, postings_table, score_blocks, sql_functions, store
 from chunkhaus.schema import (
     DELETION_SCHEMA,
     EMBEDDING_DIM,
@@ -554,3 +554,10 @@ def run_search_many_fulltext_postings(spark: SparkSession, tables: str) -> DataF
     postings_table.rebuild(spark, path, postings)
     score_blocks.refresh(spark, postings, blocks)
     return block_search.search_stored_fulltext(spark, path, blocks, requests_of(spark, tables))
+
+
+def run_substring_search_stored(spark: SparkSession, tables: str) -> DataFrame:
+    """substring_search over a stored table, reading only blocks that hold the pattern's letter triples."""
+    path, triples = working_table(spark, tables), fresh_folder(spark, "triples")
+    letter_triples.refresh(spark, path, triples)
+    return pattern_search.search_stored_substring(spark, path, triples, "%ERR-0%").select("id", "source_file", "chunk_index")

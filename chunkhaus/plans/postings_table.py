@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkhaus.functions.text import analyze
-from chunkhaus.session import fresh_folder, path_exists
-from chunkhaus.sources.chunk_table import (
-    BUCKET_COL,
-    in_order,
-    read_chunk_table_with_bucket,
-    replace_partitions,
-    with_bucket,
-)
+from chunkhaus.plans import derived_table
+from chunkhaus.session import path_exists
+from chunkhaus.sources.chunk_table import BUCKET_COL, with_bucket
+
+_ORDER = ("lexeme", "content_hash")
 
 POSTINGS_SCHEMA = T.StructType(
     [
@@ -38,16 +35,9 @@ def postings_of(chunks_with_bucket: DataFrame, language: str = "german") -> Data
     return lex.select("lexeme", "content_hash", "id", "positions", "category", BUCKET_COL)
 
 
-def _sorted(rows: DataFrame) -> DataFrame:
-    return in_order(rows, "lexeme", "content_hash")
-
-
 def rebuild(spark: SparkSession, table_path: str, postings_path: str, language: str = "german") -> None:
     """Write the whole postings table for the chunk table at ``table_path``."""
-    chunks = read_chunk_table_with_bucket(spark, table_path)
-    _sorted(postings_of(chunks, language)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(
-        postings_path
-    )
+    derived_table.rebuild(spark, table_path, postings_path, lambda chunks: postings_of(chunks, language), _ORDER)
 
 
 def read(spark: SparkSession, postings_path: str) -> DataFrame:
@@ -56,38 +46,12 @@ def read(spark: SparkSession, postings_path: str) -> DataFrame:
     return spark.read.schema(with_bucket(POSTINGS_SCHEMA)).parquet(postings_path)
 
 
-def _fingerprints(df: DataFrame) -> DataFrame:
-    per_chunk = df.select(BUCKET_COL, "content_hash", "id", "category").distinct()
-    return per_chunk.groupBy(BUCKET_COL).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64("content_hash", "id", "category"), F.lit(2147483647))).alias("h")
-    )
-
-
 def refresh(spark: SparkSession, table_path: str, postings_path: str, language: str = "german") -> list[str]:
-    """Rewrite the postings of every bucket whose set of chunks changed.
+    """Rewrite the postings of every bucket that changed; returns these buckets.
 
-    A bucket's chunk set is compared by count and a hash sum of content hashes, ids
-    and categories, read from both tables' key columns only. A bucket whose chunks
-    have no lexemes keeps no postings. Returns the rewritten buckets.
+    Unchanged buckets are told by the names of their files, so none of their rows are read.
     """
-    chunks = read_chunk_table_with_bucket(spark, table_path)
-    current = _fingerprints(chunks).alias("c")
-    indexed = _fingerprints(read(spark, postings_path)).alias("p")
-    diff = current.join(indexed, BUCKET_COL, "full_outer").where(
-        ~F.col("c.n").eqNullSafe(F.col("p.n")) | ~F.col("c.h").eqNullSafe(F.col("p.h"))
-    )
-    changed = {r[BUCKET_COL]: r["n"] for r in diff.select(BUCKET_COL, F.col("c.n").alias("n")).collect()}
-    if not changed:
-        return []
-    live = sorted(b for b, n in changed.items() if n is not None)
-    work = fresh_folder(spark, "postings-refresh")
-    if live:
-        postings_of(chunks.where(F.col(BUCKET_COL).isin(live)), language).write.parquet(work)
-    rows = _sorted(spark.read.parquet(work)) if live else None
-    filled = {r[BUCKET_COL] for r in rows.select(BUCKET_COL).distinct().collect()} if live else set()
-    emptied = sorted(changed.keys() - filled)
-    replace_partitions(spark, postings_path, rows, emptied, POSTINGS_SCHEMA)
-    return sorted(changed)
+    return derived_table.refresh(spark, table_path, postings_path, lambda chunks: postings_of(chunks, language), POSTINGS_SCHEMA, _ORDER)
 
 
 def lexemes_for(spark: SparkSession, postings_path: str, query_lexemes: DataFrame) -> DataFrame:
