@@ -16,16 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.taskcontext import TaskContext
 
 from chunkhaus.session import ensure_importable
 
 #: Reference directions, chosen far apart among so many rows at most.
 REFERENCES, SAMPLE_ROWS = 32, 2000
-#: Vectors, and anchors, that meet in one task.
-BLOCK_ROWS, BLOCK_ANCHORS = 8192, 2048
-#: Anchors handled at once within a block.
+#: Vectors scored at once, and anchors that a task holds.
+BLOCK_ROWS, BLOCK_ANCHORS = 8192, 32768
+#: Anchors, or windows of anchors, scored at once.
 SLICE_ANCHORS = 256
+#: Shares that many vectors are dealt to at least.
+LEAST_SHARES = 24
+#: Results sent back at once.
+MAX_RESULTS = 100_000
 #: Vectors in a run, which have one label.
 RUN_ROWS = 64
 #: More than the rounding of any stored angle.
@@ -124,9 +127,13 @@ def _kth(values: np.ndarray, k: int) -> np.ndarray:
     return np.partition(values, -k, axis=1)[:, -k] if values.shape[1] >= k else np.full(len(values), lowest)
 
 
-def _best(scores: np.ndarray, vec_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's ``k`` highest scores, ties to the smaller id."""
-    row, column = np.nonzero((scores >= _kth(scores, k)[:, None]) & (scores > _NO_SCORE))
+def _best(scores: np.ndarray, vec_ids: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` highest scores of at least its ``floor``, ties to the smaller id."""
+    floor = np.maximum(floor, _NO_SCORE + 1)
+    found = scores >= floor[:, None]
+    many = np.count_nonzero(found, axis=1) > 4 * k
+    found[many] &= scores[many] >= _kth(scores[many], k)[:, None]
+    row, column = np.nonzero(found)
     order = np.lexsort((vec_ids[column], -scores[row, column], row))
     row, column = row[order], column[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -148,59 +155,112 @@ def best_positives(runs: Runs, anchors: dict[str, np.ndarray], references: np.nd
     known = _kth(np.where(same & others, least, -np.inf), k)
     scores = runs.scores(anchors["codes"], same & (most >= known[:, None]))
     scores[own] = _NO_SCORE
-    row, column = _best(scores, runs.vec_ids, k)
-    return {"anchor_id": anchors["vec_id"][row], "positive_id": runs.vec_ids[column], "positive_score": scores[row, column]}
+    row, column = _best(scores, runs.vec_ids, k, anchors["floor"])
+    return {"list": anchors["list"][row], "anchor_id": anchors["vec_id"][row], "positive_id": runs.vec_ids[column], "positive_score": scores[row, column]}
 
 
 def best_negatives(runs: Runs, anchors: dict[str, np.ndarray], references: np.ndarray, k: int) -> dict[str, np.ndarray]:
     """The ``k`` highest-scoring vectors of other labels whose scores lie between ``low`` and ``high``."""
     other = anchors["label"][:, None] != runs.labels[runs.starts]
-    least, most = runs.bounds(anchors["codes"], references)
+    # The windows of one anchor stand together and share its scores.
+    first = np.flatnonzero(np.r_[True, anchors["vec_id"][1:] != anchors["vec_id"][:-1]])
+    codes, anchor = anchors["codes"][first], np.repeat(np.arange(len(first)), np.diff([*first, len(anchors["vec_id"])]))
+    least, most = (bound[anchor] for bound in runs.bounds(codes, references))
     low, high = anchors["low"][:, None], anchors["high"][:, None]
     own, others = _without_anchor(runs, anchors)
     inside = other & others & (least >= low) & (most <= high)
     known = np.maximum(_kth(np.where(inside, least, -np.inf), k)[:, None], low)
-    scores = runs.scores(anchors["codes"], other & (most >= known) & (least <= high))
+    wanted = np.logical_or.reduceat(other & (most >= known) & (least <= high), first, axis=0)
+    scores = runs.scores(codes, wanted)[anchor]
     scores[(scores < low) | (scores > high) | own] = _NO_SCORE
-    row, column = _best(scores, runs.vec_ids, k)
+    row, column = _best(scores, runs.vec_ids, k, anchors["floor"])
     found = {name: anchors[name][row] for name in ("positive_id", "positive_score")}
-    return {"anchor_id": anchors["vec_id"][row], **found, "negative_id": runs.vec_ids[column], "negative_score": scores[row, column]}
-
-
-def _in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
-    """One row for each of ``blocks`` equal shares of ``rows``: its number, and an array of each column's values."""
-    names = rows.columns
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
-        if table:
-            block = pa.array([TaskContext.get().partitionId()], pa.int32())
-            columns = [pa.ListArray.from_arrays([0, len(table)], table.column(name).combine_chunks()) for name in names]
-            yield pa.RecordBatch.from_arrays([block, *columns], names=["block", *names])
-
-    schema = ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes)
-    return rows.repartition(blocks).mapInArrow(gather, f"block int, {schema}")
-
-
-def _meet(rows: DataFrame, blocks: int, anchors: DataFrame, anchor_blocks: int, references: np.ndarray, search: Callable, k: int, result: str) -> DataFrame:
-    """What ``search`` finds for every block of anchors in every block of rows."""
-    near = _in_blocks(rows, blocks)
-    asked = _in_blocks(anchors, anchor_blocks).select([F.col(name).alias(f"asked_{name}") for name in anchors.columns])
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return {"list": anchors["list"][row], "anchor_id": anchors["vec_id"][row], **found, "negative_id": runs.vec_ids[column], "negative_score": scores[row, column]}
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Table]]:
+    """The sorted rows of a task: each share's anchors in one table, then its vectors in tables of BLOCK_ROWS and more."""
+    pending, current = [], None
+    for batch in batches:
+        keys = 2 * batch.column("share").to_numpy() + batch.column("is_candidate").to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]).tolist() if len(keys) else []
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if pending and keys[start] != current:
+                yield current // 2, bool(current % 2), pa.Table.from_batches(pending)
+                pending = []
+            current = int(keys[start])
+            pending.append(batch.slice(start, end - start))
+            if current % 2 and sum(map(len, pending)) >= BLOCK_ROWS:
+                yield current // 2, True, pa.Table.from_batches(pending)
+                pending = []
+    if pending:
+        yield current // 2, bool(current % 2), pa.Table.from_batches(pending)
+
+
+def _merged(parts: list[dict[str, np.ndarray]], k: int, floor: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``k`` best of each list; the last two columns are a vector's id and score.
+
+    ``floor`` is set to the score that a vector needs to enter a list that is full.
+    """
+    rows = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    *_, vec_id, score = rows
+    order = np.lexsort((rows[vec_id], -rows[score], rows["list"]))
+    rows = {name: values[order] for name, values in rows.items()}
+    place = np.arange(len(order)) - np.searchsorted(rows["list"], rows["list"])
+    floor[rows["list"][place == k - 1]] = rows[score][place == k - 1]
+    return {name: values[place < k] for name, values in rows.items()}
+
+
+def _anchors_of(table: pa.Table) -> dict[str, np.ndarray]:
+    """An anchor's values, once for each of its windows."""
+    columns = {name: table.column(name).combine_chunks() for name in ("vec_id", "label", "codes", "windows")}
+    windows = columns.pop("windows")
+    times = windows.value_lengths().to_numpy()
+    values = {name: _matrix(column) if name == "codes" else column.to_numpy() for name, column in columns.items()}
+    flat = windows.flatten()
+    anchors = {name: np.repeat(value, times, axis=0) for name, value in values.items()}
+    anchors |= {field.name: flat.field(i).to_numpy(zero_copy_only=False) for i, field in enumerate(flat.type)}
+    ids = np.column_stack([anchors["vec_id"], anchors.get("positive_id", anchors["vec_id"])])
+    return anchors | {"list": np.unique(ids, axis=0, return_inverse=True)[1].ravel()}
+
+
+def _meet(rows: DataFrame, n: int, anchors: DataFrame, groups: int, references: np.ndarray, search: Callable, k: int, result: str) -> DataFrame:
+    """The ``k`` best that ``search`` finds for every anchor in every share of the ``n`` rows.
+
+    ``anchors`` have ``windows``, an array of what is asked for. A share's rows stream past a
+    group of anchors in one task, which keeps the best only. There are as many shares as tasks
+    can run at once, so that copies of anchors and results don't grow with the square of the rows.
+    """
+    shares = min(-(-n // BLOCK_ROWS), max(LEAST_SHARES, rows.sparkSession.sparkContext.defaultParallelism))
+    dealt = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    near = rows.select("*", dealt(shares).alias("_share"), every(groups).alias("_group"), F.lit(True).alias("is_candidate"))
+    asked = anchors.select("*", every(shares).alias("_share"), dealt(groups).alias("_group"), F.lit(False).alias("is_candidate"))
+    both = near.unionByName(asked, allowMissingColumns=True).withColumn("share", F.col("_share") * groups + F.col("_group"))
+    both = both.drop("_share", "_group").repartitionById(shares * groups, F.col("share")).sortWithinPartitions("share", "is_candidate")
     types = [kind.split(" ")[0] for kind in result.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                columns = {name: batch.column(name).slice(i, 1).flatten() for name in batch.schema.names if name != "block"}
-                values = {name: _matrix(column) if name.endswith("codes") else column.to_numpy() for name, column in columns.items()}
-                runs = Runs.of(values["vec_id"], values["label"], values["codes"], references)
-                own = {name[6:]: value for name, value in values.items() if name.startswith("asked_")}
-                for start in range(0, len(own["vec_id"]), SLICE_ANCHORS):
-                    found = search(runs, {name: value[start : start + SLICE_ANCHORS] for name, value in own.items()}, references, k)
-                    yield pa.RecordBatch.from_arrays([pa.array(found[name]) for name in types], names=types)
-
-    return near.join(asked, "block").mapInArrow(run, result)
+        own, asking, best, floor = None, None, None, None
+        for share, is_candidate, table in _stretches(batches):
+            if not is_candidate:
+                if best:
+                    yield from pa.table({name: best[name] for name in types}).to_batches(MAX_RESULTS)
+                own, asking, best = _anchors_of(table), share, None
+                floor = np.full(len(own["list"]), _NO_SCORE)
+            elif share == asking:
+                for first in range(0, len(table), BLOCK_ROWS):
+                    part = table.slice(first, BLOCK_ROWS)
+                    values = {name: part.column(name).combine_chunks() for name in ("vec_id", "label", "codes")}
+                    runs = Runs.of(values["vec_id"].to_numpy(), values["label"].to_numpy(), _matrix(values["codes"]), references)
+                    found, own["floor"] = [best] if best else [], floor[own["list"]]
+                    for start in range(0, len(own["vec_id"]), SLICE_ANCHORS):
+                        found.append(search(runs, {name: value[start : start + SLICE_ANCHORS] for name, value in own.items()}, references, k))
+                    best = _merged(found, k, floor)
+        if best:
+            yield from pa.table({name: best[name] for name in types}).to_batches(MAX_RESULTS)
+
+    return both.mapInArrow(run, result)
 
 
 def usable_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -242,17 +302,20 @@ def mine_hard_negatives(
     some = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, size.n // (2 * SAMPLE_ROWS)))) == 0).limit(SAMPLE_ROWS)
     references = far_directions(np.array([row.codes for row in some.select("codes").collect()]).reshape(-1, size.width), REFERENCES)
     asked = rows.where(anchor).groupBy("vec_id").agg(F.min(F.struct("label", "codes")).alias("own")).select("vec_id", "own.*")
-    blocks, anchor_blocks = -(-size.n // BLOCK_ROWS), -(-size.anchors // BLOCK_ANCHORS)
+    groups = -(-size.anchors // BLOCK_ANCHORS)
 
     def ranked(found: DataFrame, by: list[str], score: str, vec_id: str, k: int) -> DataFrame:
         order = Window.partitionBy(*by).orderBy(F.desc(score), vec_id)
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    found = _meet(rows, blocks, asked, anchor_blocks, references, best_positives, positives, result)
+    once = F.array(F.struct(F.lit(True).alias("asked")))
+    found = _meet(rows, size.n, asked.withColumn("windows", once), groups, references, best_positives, positives, result)
     best = ranked(found, ["anchor_id"], "positive_score", "positive_id", positives).drop("rank")
     hundredth = lambda value: F.expr(f"({value} - pmod({value}, 100L)) div 100")  # rounded down
     low, high = -hundredth(f"(-{least} * positive_score)"), hundredth(f"({most} * positive_score)")
-    windows = asked.join(best, asked["vec_id"] == best["anchor_id"]).drop("anchor_id").withColumns({"low": low, "high": high}).where("low <= high")
-    found = _meet(rows, blocks, windows, positives * anchor_blocks, references, best_negatives, negatives, f"{result}, negative_id long, negative_score long")
+    window = F.struct("positive_id", "positive_score", low.alias("low"), high.alias("high"))
+    windows = best.where(low <= high).groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(window).alias("windows"))
+    result = f"{result}, negative_id long, negative_score long"
+    found = _meet(rows, size.n, asked.join(windows, "vec_id"), groups, references, best_negatives, negatives, result)
     final = ranked(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives)
     return final.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -1,5 +1,7 @@
 """Hard negatives against brute force over all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -68,3 +70,10 @@ def test_repeated_anchor_ids_and_empty_tables(spark):
     assert [tuple(r) for r in mine_hard_negatives(table, ANCHOR).collect()] == [(0, 1, 1, 2, 98304, 32768)]
     assert mine_hard_negatives(table.limit(0), ANCHOR).count() == 0
     assert mine_hard_negatives(table.where("vec_id > 0"), ANCHOR).count() == 0
+
+
+def test_copies_of_anchors_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 5)
+    found = mine_hard_negatives(spark.createDataFrame(clustered(500, 2), SCHEMA), ANCHOR)
+    copies = [int(last) + 1 for last in re.findall(r"sequence\(0, (\d+)", found._jdf.queryExecution().analyzed().toString())]
+    assert copies and max(copies) <= max(24, spark.sparkContext.defaultParallelism)
