@@ -484,7 +484,7 @@ def run_stream_ingest_inbox(spark: SparkSession, tables: str) -> DataFrame:
 def run_stream_ingest_payloads(spark: SparkSession, tables: str) -> DataFrame:
     path = working_table(spark, tables)
     ledger = fresh_folder(spark, "ledger")
-    source = stream_ingest.read_webhook_stream(spark, _glob(tables, "webhook_payloads"), max_files_per_trigger=1)
+    source = stream_ingest.read_webhook_stream(spark, _glob(tables, "webhook_payloads"))
     q = stream_ingest.stream_ingest_payloads(
         spark, source, path, ledger, fresh_folder(spark, "quarantine"), fresh_folder(spark, "stream")
     )

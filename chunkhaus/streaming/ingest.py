@@ -20,12 +20,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chunkhaus.functions.embedding import MODEL_TASKS, HashingEmbedder
 from chunkhaus.plans.ingest import commit_files, commit_plan, plan_files, plan_payloads
 from chunkhaus.schema import INBOX_SCHEMA, WEBHOOK_SCHEMA
 from chunkhaus.session import path_exists
 
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 256 << 20
+
 
 def _complete_plan(spark: SparkSession, state: str, batch_id: int, last: str = "ledger") -> str | None:
     base = f"{state}/plans/{batch_id}"
@@ -128,17 +132,26 @@ def read_inbox_folder_stream(
     )
 
 
+def read_table_stream(
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
+) -> DataFrame:
+    """A stream of rows from Parquet files arriving in ``folder``.
+
+    Every micro-batch has costs of its own, such as looking up what is stored, so it takes
+    as many waiting files as fit ``max_bytes_per_trigger``, unless their number is limited.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(folder)
+
+
 def read_listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of inbox listing rows from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(INBOX_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_table_stream(spark, folder, INBOX_SCHEMA, max_files_per_trigger)
 
 
 def read_webhook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw webhook rows from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(WEBHOOK_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_table_stream(spark, folder, WEBHOOK_SCHEMA, max_files_per_trigger)

@@ -21,7 +21,7 @@ from chunkhaus.plans.ingest import append_missing
 from chunkhaus.schema import REQUEST_SCHEMA, RESULT_LIMIT, VECTOR_WEIGHT
 from chunkhaus.session import fresh_folder, path_exists
 from chunkhaus.sources.chunk_table import read_chunk_store
-from chunkhaus.streaming.ingest import batch_runner
+from chunkhaus.streaming.ingest import batch_runner, read_table_stream
 
 
 def stream_search_requests(
@@ -60,7 +60,4 @@ def stream_search_requests(
 
 def read_request_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of search requests from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_table_stream(spark, folder, REQUEST_SCHEMA, max_files_per_trigger)

@@ -304,3 +304,13 @@ def test_folder_stream_equals_folder_batch(spark, tmp_dir):
         return sorted(r.content_hash for r in read_chunk_store(spark, p).collect())
 
     assert hashes(f"{tmp_dir}/st") == hashes(f"{tmp_dir}/bt")
+
+
+def test_a_micro_batch_takes_all_small_files_that_wait(spark, tmp_path, monkeypatch):
+    rows = [(i, dt.datetime(2024, 1, 1), "{}") for i in range(6)]
+    table = spark.createDataFrame(rows, "delivery_id long, received_at timestamp_ntz, body string")
+    table.repartition(3, "delivery_id").write.parquet(str(tmp_path / "in/webhook_payloads.parquet"))
+    search.one_request(spark).limit(0).selectExpr("query_id AS id").write.parquet(str(tmp_path / "in/chunk_store.parquet"))
+    monkeypatch.setattr(jobs, "fresh_folder", lambda spark, label: str(tmp_path / label))
+    assert jobs.run_stream_ingest_payloads(spark, str(tmp_path / "in")).count() == 6
+    assert [plan.name for plan in (tmp_path / "stream/plans").iterdir()] == ["0"]
