@@ -475,7 +475,7 @@ def run_ann_search_many(spark: SparkSession, tables: str) -> DataFrame:
 def run_stream_ingest_inbox(spark: SparkSession, tables: str) -> DataFrame:
     path = working_table(spark, tables)
     ledger = fresh_folder(spark, "ledger")
-    source = stream_ingest.read_listing_stream(spark, _glob(tables, "inbox_files"), max_files_per_trigger=1)
+    source = stream_ingest.read_listing_stream(spark, _glob(tables, "inbox_files"))
     q = stream_ingest.stream_ingest_files(spark, source, path, ledger, fresh_folder(spark, "stream"))
     q.awaitTermination()
     return ingest.read_file_ledger(spark, ledger).drop("run")
