@@ -24,14 +24,17 @@ from chunkhaus.session import ensure_importable
 
 # Queries scored per pass over the chunks; 4096 x 1024 doubles is 32 MiB.
 QUERY_BLOCK = 4096
-# Chunk rows scored at once, so a similarity matrix stays within 2048 x 4096 doubles (64 MiB).
-ROW_SLICE = 2048
+# Chunk rows scored at once, at most, and the similarities (8 MiB of doubles) that they may have.
+ROW_SLICE, SIMILARITIES = 1024, 1 << 20
+# Result rows sent back at once.
+OUTPUT_ROWS = 4096
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], queries: int) -> Iterator[pa.RecordBatch]:
+    rows = max(1, min(ROW_SLICE, SIMILARITIES // max(queries, 1)))
     for batch in batches:
-        for offset in range(0, batch.num_rows, ROW_SLICE):
-            yield batch.slice(offset, ROW_SLICE)
+        for offset in range(0, batch.num_rows, rows):
+            yield batch.slice(offset, rows)
 
 
 def usable_vector(col: Column | str, dim: int = EMBEDDING_DIM) -> Column:
@@ -149,8 +152,20 @@ def top_k_cosine(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blk: QueryBlock = bc.value
         m = len(blk.query_ids)
-        kept: list[pa.Table] = []
-        for batch in _slices(batches):
+        # The best (query, chunk) pairs so far; a chunk's own columns are held once for all its queries.
+        best, held = None, None
+        # What a chunk must reach to be among a query's k best.
+        floor = np.full(m, -np.inf)
+
+        def output(pairs: pa.Table, found: pa.Table) -> Iterator[pa.RecordBatch]:
+            for start in range(0, pairs.num_rows, OUTPUT_ROWS):
+                part = pairs.slice(start, OUTPUT_ROWS)
+                columns = found.take(part.column("_row"))
+                query_ids = pa.array(blk.query_ids[part.column("_q").to_numpy()])
+                out = [query_ids, part.column("id"), part.column("similarity"), *(columns.column(c) for c in payload)]
+                yield from pa.table(out, names=["query_id", "id", "similarity", *payload]).to_batches()
+
+        for batch in _slices(batches, m):
             if m == 0 or batch.num_rows == 0:
                 continue
             rows, mat = _embedding_matrix(batch.column("embedding"), dim)
@@ -176,29 +191,40 @@ def top_k_cosine(
             ok = np.isfinite(sims)
             if min_similarity is not None:
                 ok &= sims >= min_similarity
-            if k is not None and len(rows) > k:
-                kth = -np.partition(-np.where(ok, sims, -np.inf), k - 1, axis=0)[k - 1]
-                ok &= sims >= kth[None, :]
+            if k is not None:
+                ok &= sims >= floor
+                many = np.flatnonzero(np.count_nonzero(ok, axis=0) > k)
+                if len(many):
+                    some = np.where(ok[:, many], sims[:, many], -np.inf)
+                    ok[:, many] &= some >= -np.partition(-some, k - 1, axis=0)[k - 1]
             r_idx, q_idx = np.nonzero(ok)
             if len(r_idx) == 0:
                 continue
-            picked = batch.select(["id", *payload]).take(pa.array(rows[r_idx]))
-            cand = pa.Table.from_batches([picked]).append_column(
-                "_q", pa.array(q_idx.astype(np.int32))
-            ).append_column("similarity", pa.array(sims[r_idx, q_idx]))
+            used, place = np.unique(r_idx, return_inverse=True)
+            found = pa.Table.from_batches([batch.select(["id", *payload]).take(pa.array(rows[used]))])
+            pairs = pa.table(
+                {
+                    "_q": pa.array(q_idx.astype(np.int32)),
+                    "id": found.column("id").take(pa.array(place)),
+                    "similarity": pa.array(sims[r_idx, q_idx]),
+                    "_row": pa.array(place + (held.num_rows if held else 0)),
+                }
+            )
             if k is None:
-                kept.append(cand)
-            else:
-                kept = [_best_per_query(pa.concat_tables([*kept, cand]), k)]
-        if not kept:
-            return
-        res = pa.concat_tables(kept)
-        qid = pa.array(blk.query_ids[res.column("_q").to_numpy()])
-        out = pa.table(
-            [qid, res.column("id"), res.column("similarity")] + [res.column(c) for c in payload],
-            names=["query_id", "id", "similarity", *payload],
-        )
-        yield from out.to_batches()
+                yield from output(pairs, found)
+                continue
+            held = pa.concat_tables([held, found]) if held else found
+            best = _best_per_query(pa.concat_tables([best, pairs]) if best else pairs, k)
+            q = best.column("_q").to_numpy()
+            full = np.arange(len(q)) - np.searchsorted(q, q) == k - 1
+            floor[q[full]] = best.column("similarity").to_numpy()[full]
+            used = np.unique(best.column("_row").to_numpy())
+            if held.num_rows > 2 * len(used):
+                held = held.take(pa.array(used)).combine_chunks()
+                place = np.searchsorted(used, best.column("_row").to_numpy())
+                best = best.set_column(best.schema.get_field_index("_row"), "_row", pa.array(place))
+        if best:
+            yield from output(best, held)
 
     return src.mapInArrow(run, out_schema)
 
@@ -221,7 +247,7 @@ def count_similar(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blk: QueryBlock = bc.value
         totals = np.zeros(len(blk.query_ids), dtype=np.int64)
-        for batch in _slices(batches):
+        for batch in _slices(batches, len(totals)):
             if batch.num_rows == 0 or len(totals) == 0:
                 continue
             rows, mat = _embedding_matrix(batch.column("embedding"), dim)
