@@ -10,7 +10,7 @@ Both modes are narrow: each text is cut where it lies, with no shuffle.
   s that has at least ``max(size // 2, overlap) + 1`` characters, ends in '.',
   '!' or '?' and is followed inside the window by a space, tab, CR or LF (the
   whole window when there is none); the next chunk starts ``overlap`` characters
-  before the end of this one. The boundary search runs in an Arrow batch UDF
+  before the end of this one. The boundary search runs in a Python UDF
   that returns only the start offsets; the substrings are cut on the JVM.
 
 Characters are Unicode code points; chunks are not trimmed or normalised.
@@ -97,11 +97,10 @@ def chunk_sentences(
     _check(size, overlap)
     ensure_importable(docs.sparkSession)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def offsets_udf(texts):
-        import pandas as pd
-
-        return pd.Series([sentence_offsets(t, size, overlap) for t in texts])
+    # Rows go to a plain UDF a hundred at a time, so few whole texts are held at once.
+    @F.udf(T.ArrayType(T.IntegerType()), useArrow=False)
+    def offsets_udf(text):
+        return sentence_offsets(text, size, overlap)
 
     usable = docs.where(F.col(text_col).rlike(NON_BLANK))
     return _explode_offsets(usable, text_col, offsets_udf(F.col(text_col)), size, overlap)

@@ -2,7 +2,7 @@
 
 An embedder is any object with a ``dim`` and a ``__call__`` from a list of
 strings to an ``(n, dim)`` array. It is created once per task inside an
-iterator pandas UDF, so a model is loaded once and fed Arrow-sized batches. The
+iterator pandas UDF, so a model is loaded once and fed MODEL_ROWS texts at a time. The
 number of tasks calling it at the same time is bounded by repartitioning the
 input into ``max_concurrency`` partitions.
 
@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 from chunkhaus.schema import DOCUMENT_PREFIX, EMBEDDING_DIM, QUERY_PREFIX
 from chunkhaus.session import ensure_importable
 
+#: Texts embedded at once, so that a task holds few vectors however long its Arrow batches are.
+MODEL_ROWS = 256
+
 _TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
 
@@ -70,7 +73,7 @@ def embed_column(
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = embedder_factory()
-        for texts in batches:
+        for texts in (batch.iloc[i : i + MODEL_ROWS] for batch in batches for i in range(0, len(batch), MODEL_ROWS)):
             mask = texts.notna().to_numpy()
             result = [None] * len(texts)
             if mask.any():
