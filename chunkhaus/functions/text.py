@@ -23,6 +23,9 @@ from chunkhaus.session import ensure_importable
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 LANGUAGES = ("german", "simple")
 
+#: Texts whose tokens are Python objects at the same time.
+TEXTS_AT_ONCE = 256
+
 _STOP_WORDS: dict[str, frozenset[str]] = {}
 
 
@@ -108,7 +111,7 @@ def analyze(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (long.slice(i, TEXTS_AT_ONCE) for long in batches for i in range(0, long.num_rows, TEXTS_AT_ONCE)):
             toks = batch.column(len(keys)).to_pylist()
             take, lexemes, positions = [], [], []
             for i, words in enumerate(toks):
