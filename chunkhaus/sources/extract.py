@@ -1,7 +1,7 @@
 """Text of pending files, by type, as columns ``text, pages, failed, error``.
 
 Text and Markdown files are decoded as UTF-8 on the JVM, each invalid byte
-sequence becoming U+FFFD. PDFs go through ``sources.pdf`` in an Arrow batch UDF,
+sequence becoming U+FFFD. PDFs go through ``sources.pdf`` in a Python UDF,
 after a repartition so that one large listing file does not become one task.
 Word files are not supported and become error rows.
 """
@@ -53,12 +53,10 @@ def with_pdf_text(pdfs: DataFrame, max_seconds: float = MAX_SECONDS) -> DataFram
     """Add ``text, pages, error`` parsed from each row's PDF ``content``."""
     ensure_importable(pdfs.sparkSession)
 
-    @F.pandas_udf(PDF_RESULT)
-    def parse(contents):
-        import pandas as pd
-
-        rows = [read_pdf(c, max_seconds) for c in contents]
-        return pd.DataFrame(rows, columns=["text", "pages", "error"]).astype({"pages": "Int32"})
+    # Rows go to a plain UDF a hundred at a time, so few files are held at once.
+    @F.udf(PDF_RESULT, useArrow=False)
+    def parse(content):
+        return read_pdf(content, max_seconds)
 
     parsed = pdfs.withColumn("_pdf", parse(F.col("content")))
     return parsed.select(
