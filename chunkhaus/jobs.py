@@ -494,7 +494,7 @@ def run_stream_ingest_payloads(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_stream_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     results = fresh_folder(spark, "answers")
-    source = stream_search.read_request_stream(spark, _glob(tables, "search_requests"), max_files_per_trigger=1)
+    source = stream_search.read_request_stream(spark, _glob(tables, "search_requests"))
     q = stream_search.stream_search_requests(
         spark, source, working_table(spark, tables), results, fresh_folder(spark, "stream")
     )
