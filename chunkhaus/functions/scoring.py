@@ -54,6 +54,25 @@ def text_score_sql(terms: str = "terms") -> str:
     )
 
 
+#: What is left of 1 beside a pair of lexemes at each distance.
+_BESIDE = [1 - 0.1 * math.sqrt(1 / (1.005 + 0.05 * math.exp(d / 1.5 - 2))) for d in range(PAIR_DISTANCE + 1)]
+
+
+def score_of_positions(positions: list[list[int]]) -> float:
+    """The same score for one chunk inside a task; ``positions`` has one list for each lexeme."""
+    if len(positions) == 1:
+        return round(sum(0.1 / (j * j) for j in range(1, len(positions[0]) + 1)) / 1.64493406685, SCORE_DECIMALS)
+    occurrences = sorted((place, lexeme) for lexeme, places in enumerate(positions) for place in places)
+    left = 1.0
+    for i, (place, lexeme) in enumerate(occurrences, 1):
+        beside = 1.0
+        for later, other in occurrences[i : i + PAIR_DISTANCE]:
+            if other != lexeme and later - place <= PAIR_DISTANCE:
+                beside *= _BESIDE[later - place]
+        left *= beside
+    return round(1 - left, SCORE_DECIMALS)
+
+
 def text_score(terms: str = "terms") -> Column:
     return F.expr(text_score_sql(terms))
 

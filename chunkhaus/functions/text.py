@@ -62,6 +62,21 @@ def _lexemes_of(words: Sequence[str] | None, stop: frozenset[str], stem: bool):
     return found
 
 
+def terms_of_tokens(texts: pa.Array, stop: frozenset[str], stem: bool) -> pa.Array:
+    """The (lexeme, positions) pairs of each text's tokens, with few texts as Python objects at once."""
+    parts = []
+    for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
+        ends, lexemes, positions = [0], [], []
+        for words in texts.slice(start, TEXTS_AT_ONCE).to_pylist():
+            found = _lexemes_of(words, stop, stem)
+            lexemes += found
+            positions += found.values()
+            ends.append(len(lexemes))
+        pairs = [pa.array(lexemes, pa.string()), pa.array(positions, pa.list_(pa.int32()))]
+        parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(pairs, names=["lexeme", "positions"])))
+    return pa.concat_arrays(parts)
+
+
 def _tokens_with_positions(words: Column) -> Column:
     """array<struct<lexeme, positions>> of an array of tokens: the runs of equal tokens once they are sorted."""
     numbered = F.array_sort(F.transform(words, lambda word, i: F.struct(word.alias("lexeme"), (i + 1).alias("position"))))
@@ -76,6 +91,11 @@ def _tokens_with_positions(words: Column) -> Column:
     return F.transform(F.array(numbered), runs)[0]
 
 
+_TERMS = T.ArrayType(
+    T.StructType([T.StructField("lexeme", T.StringType()), T.StructField("positions", T.ArrayType(T.IntegerType()))])
+)
+
+
 def analyze(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -86,43 +106,33 @@ def analyze(
 
     ``key_cols`` are carried through unchanged. Rows without lexemes give no rows.
     """
+    return analyze_whole(df, key_cols, text_col, language).select(*key_cols, F.inline("terms"))
+
+
+def analyze_whole(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    text_col: str,
+    language: str = "german",
+) -> DataFrame:
+    """One row per text: its keys and ``terms``, an array of (lexeme, positions)."""
     if language not in LANGUAGES:
         raise ValueError(f"unsupported language {language!r}")
     keys = list(key_cols)
     if language == "simple":
         words = df.select(*keys, tokens(text_col).alias("_tokens")).where(F.size("_tokens") > 0)
-        return words.select(*keys, F.inline(_tokens_with_positions(F.col("_tokens"))))
+        return words.select(*keys, _tokens_with_positions(F.col("_tokens")).alias("terms"))
     spark = df.sparkSession
     ensure_importable(spark)
     stop = stop_words(spark, language)
     stem = language == "german"
     src = df.select(*keys, tokens(text_col).alias("_tokens"))
-    key_fields = [src.schema[k] for k in keys]
-    out_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("lexeme", T.StringType()),
-            T.StructField("positions", T.ArrayType(T.IntegerType())),
-        ]
-    )
-    arrow_out = pa.schema(
-        [pa.field(f.name, _arrow_type(f.dataType)) for f in key_fields]
-        + [pa.field("lexeme", pa.string()), pa.field("positions", pa.list_(pa.int32()))]
-    )
+    out_schema = T.StructType([*(src.schema[k] for k in keys), T.StructField("terms", _TERMS)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (long.slice(i, TEXTS_AT_ONCE) for long in batches for i in range(0, long.num_rows, TEXTS_AT_ONCE)):
-            toks = batch.column(len(keys)).to_pylist()
-            take, lexemes, positions = [], [], []
-            for i, words in enumerate(toks):
-                for lex, pos in _lexemes_of(words, stop, stem).items():
-                    take.append(i)
-                    lexemes.append(lex)
-                    positions.append(pos)
-            idx = pa.array(take, pa.int64())
-            cols = [batch.column(j).take(idx) for j in range(len(keys))]
-            cols += [pa.array(lexemes, pa.string()), pa.array(positions, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(cols, schema=arrow_out)
+            terms = terms_of_tokens(batch.column(len(keys)), stop, stem)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], terms], names=[*keys, "terms"])
 
     return src.mapInArrow(run, out_schema)
 
@@ -163,21 +173,6 @@ def has_lexeme(text: Column | str, spark: SparkSession, language: str = "german"
     return F.exists(toks, lambda t: ~F.array_contains(stop_arr, t))
 
 
-def _arrow_type(dt: T.DataType) -> pa.DataType:
-    mapping = {
-        T.LongType: pa.int64(),
-        T.IntegerType: pa.int32(),
-        T.StringType: pa.string(),
-        T.TimestampNTZType: pa.timestamp("us"),
-        T.BooleanType: pa.bool_(),
-        T.DoubleType: pa.float64(),
-    }
-    for k, v in mapping.items():
-        if isinstance(dt, k):
-            return v
-    raise TypeError(f"unsupported key type {dt}")
-
-
 # DuckDB statement of the 'simple' analysis over a ``chunk_store`` view.
 SIMPLE_LEXEMES_SQL = r"""
 WITH t AS (SELECT id, regexp_extract_all(lower(content), '[\p{L}\p{N}]+') AS toks FROM chunk_store),

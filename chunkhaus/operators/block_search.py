@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.scoring import NEAREST_PAIR, SCORE_DECIMALS, repeated_score_sql
-from chunkhaus.operators.fulltext import analyze_query_text, complete_matches, score_matches
+from chunkhaus.operators.fulltext import analyze_query_text, match_lexemes
 from chunkhaus.plans import score_blocks
 from chunkhaus.schema import RESULT_LIMIT
 from chunkhaus.session import checkpoint_root
@@ -45,14 +45,22 @@ def promising_blocks(blocks: DataFrame, query_lexemes: DataFrame) -> DataFrame:
     return found.where(F.size("counts") == F.col("n_terms")).select("query_id", *_CHUNKS, _bound().alias("bound"))
 
 
-def _scores(blocks: DataFrame, query_lexemes: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(query_id, id, score, bucket) of the matches in each query's chosen blocks."""
-    wanted = query_lexemes.join(chosen.select("query_id", *_CHUNKS), "query_id")
-    rows = blocks.select("lexeme", *_CHUNKS, "entries").join(wanted, ["lexeme", *_CHUNKS])
-    entries = rows.select("query_id", "n_terms", "filter_category", "lexeme", BUCKET_COL, F.inline("entries"))
-    allowed = entries.where(F.col("filter_category").isNull() | (F.col("category") == F.col("filter_category")))
-    matches = complete_matches(allowed, F.first(BUCKET_COL).alias(BUCKET_COL))
-    return score_matches(matches, BUCKET_COL)
+def _scores(blocks: DataFrame, query_lexemes: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, score, bucket): each query's k best matches, at least of its chosen blocks.
+
+    A block is read once, however many queries chose it, and its entries meet chunk by chunk.
+    """
+    wanted = query_lexemes.select("query_id", "lexeme").join(chosen.select("query_id", *_CHUNKS), "query_id")
+    rows = blocks.join(wanted.select("lexeme", *_CHUNKS).distinct(), ["lexeme", *_CHUNKS], "left_semi")
+    entries = rows.select("lexeme", BUCKET_COL, F.inline("entries"))
+    terms = entries.groupBy("id", "category", BUCKET_COL).agg(F.collect_list(F.struct("lexeme", "positions")).alias("terms"))
+    best = _ranked(match_lexemes(terms, query_lexemes, k).drop("n_terms"), k).drop("position")
+    return best.join(entries.select("id", BUCKET_COL).distinct(), "id")
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return scores.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
 
 
 def search_blocks(spark: SparkSession, blocks_path: str, requests: DataFrame, result_limit: int, language: str = "german") -> DataFrame:
@@ -66,14 +74,12 @@ def search_blocks(spark: SparkSession, blocks_path: str, requests: DataFrame, re
         blocks = blocks.where(F.col("lexeme").isin(lexemes))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("bound"), *_CHUNKS)
     promising = promising_blocks(blocks, queries).withColumn("place", F.row_number().over(best_first)).checkpoint()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = lambda scores: scores.withColumn("position", F.row_number().over(order)).where(F.col("position") <= result_limit)
-
-    first = ranked(_scores(blocks, queries, promising.where(F.col("place") <= FIRST_BLOCKS))).checkpoint()
+    first = _ranked(_scores(blocks, queries, promising.where(F.col("place") <= FIRST_BLOCKS), result_limit), result_limit).checkpoint()
     least = first.where(F.col("position") == result_limit).select("query_id", F.col("score").alias("least"))
     later = promising.where(F.col("place") > FIRST_BLOCKS).join(least, "query_id", "left")
-    rest = _scores(blocks, queries, later.where("least IS NULL OR bound >= least"))
-    return ranked(first.drop("position").unionByName(rest))
+    rest = _scores(blocks, queries, later.where("least IS NULL OR bound >= least"), result_limit)
+    # Both may have found a chunk, as another query can have chosen its block.
+    return _ranked(first.drop("position").unionByName(rest).dropDuplicates(["query_id", "id"]), result_limit)
 
 
 def search_stored_fulltext(

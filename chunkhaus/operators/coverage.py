@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.vectors import QueryBlock, count_similar, usable_vector
-from chunkhaus.operators.fulltext import analyze_query_text, analyze_text, match_lexemes
+from chunkhaus.operators.fulltext import analyze_chunks, analyze_query_text, match_lexemes
 from chunkhaus.operators.requests import validate_search_requests
 from chunkhaus.operators.search import query_blocks
 from chunkhaus.schema import EMBEDDING_DIM, MIN_SIMILARITY
@@ -44,9 +44,8 @@ def search_coverage(
         part = count_similar(chunks, block, min_similarity, dim).withColumnRenamed("n", "vector_hits")
         counts = part if counts is None else counts.unionByName(part)
     q = analyze_query_text(requests, language, keys=("query_id", "filter_category"))
-    c = analyze_text(chunks, language, keys=("id", "category"))
     text_hits = (
-        match_lexemes(c, q, category_filter=True).groupBy("query_id").agg(F.count(F.lit(1)).alias("text_hits"))
+        match_lexemes(analyze_chunks(chunks, language), q).groupBy("query_id").agg(F.count(F.lit(1)).alias("text_hits"))
     )
     out = checks.join(text_hits, "query_id", "left")
     if counts is not None:

@@ -5,7 +5,8 @@ Every search is the table-of-queries form; a single search is a one-row table.
 * Vector lists come from the per-partition cosine kernel; each query keeps its
   k best rows per task, and a per-query window finishes the top-k (planned as a
   window group limit).
-* Text lists come from the lexeme join of ``fulltext``; only matches are scored.
+* Text lists come from ``fulltext``, which matches and scores chunks in their own
+  tasks.
 * Hybrid search joins the two bounded candidate lists per query and fuses their
   ranks, then fetches content for the few winners that only the text list held.
 
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from chunkhaus.functions.scoring import rrf_score
 from chunkhaus.functions.vectors import QUERY_BLOCK, QueryBlock, top_k_cosine, usable_vector
-from chunkhaus.operators.fulltext import analyze_query_text, analyze_text, match_lexemes, score_matches
+from chunkhaus.operators.fulltext import analyze_chunks, analyze_query_text, match_lexemes, terms_of_chunks
 from chunkhaus.schema import EMBEDDING_DIM, MIN_SIMILARITY, RESULT_LIMIT, VECTOR_WEIGHT
 
 HIT_COLUMNS = ["content", "source_file", "source_type", "category", "tags"]
@@ -126,16 +127,14 @@ def text_candidates(
     every chunk's text.
     """
     keys = ("query_id", "filter_category") if use_filter else ("query_id",)
-    ckeys = ("id", "category") if use_filter else ("id",)
     q = analyze_query_text(requests, language, keys=keys)
     if postings_path is None:
-        c = analyze_text(chunks, language, keys=ckeys)
+        c = analyze_chunks(chunks, language)
     else:
         from chunkhaus.plans.postings_table import lexemes_for
 
-        c = lexemes_for(chunks.sparkSession, postings_path, q)
-    scored = score_matches(match_lexemes(c, q, category_filter=use_filter))
-    return _rank(scored, "score", k)
+        c = terms_of_chunks(lexemes_for(chunks.sparkSession, postings_path, q))
+    return _rank(match_lexemes(c, q).drop("n_terms"), "score", k)
 
 
 def _usable_requests(requests: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -332,8 +331,7 @@ def fulltext_search(
 def match_text(chunks: DataFrame, search_query: str | None, language: str = "german") -> DataFrame:
     """(id, n_terms) of chunks holding every lexeme of one text query."""
     req = one_request(chunks.sparkSession, None, search_query)
-    m = match_lexemes(analyze_text(chunks, language), analyze_query_text(req, language))
-    return m.select("id", F.col("n_terms").cast("int").alias("n_terms"))
+    return match_lexemes(analyze_chunks(chunks, language), analyze_query_text(req, language)).select("id", "n_terms")
 
 
 def hybrid_search(
