@@ -6,7 +6,7 @@ Every search is the table-of-queries form; a single search is a one-row table.
   k best rows per task, and a per-query window finishes the top-k (planned as a
   window group limit).
 * Text lists come from ``fulltext``, which matches and scores chunks in their own
-  tasks.
+  tasks and sends on each query's k best.
 * Hybrid search joins the two bounded candidate lists per query and fuses their
   ranks, then fetches content for the few winners that only the text list held.
 
@@ -134,7 +134,7 @@ def text_candidates(
         from chunkhaus.plans.postings_table import lexemes_for
 
         c = terms_of_chunks(lexemes_for(chunks.sparkSession, postings_path, q))
-    return _rank(match_lexemes(c, q).drop("n_terms"), "score", k)
+    return _rank(match_lexemes(c, q, k).drop("n_terms"), "score", k)
 
 
 def _usable_requests(requests: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:

@@ -23,3 +23,9 @@ def test_scores_of_all_matches_need_no_shuffle(spark, chunks):
     rows = found.collect()
     assert [sum(row.query_id == i for row in rows) for i in range(5)] == [200, 100, 200, 0, 0]
     assert {row.score for row in rows if row.query_id == 0} == {0.060792710, 0.075990888}
+
+
+def test_a_task_sends_on_only_the_best_matches(spark, chunks):
+    lexemes = fulltext.analyze_query_text(requests(spark, "Netzwerk", "Drucker"))
+    found = fulltext.match_lexemes(fulltext.analyze_chunks(chunks), lexemes, 3).collect()
+    assert sorted((row.query_id, row.id) for row in found) == [(0, 1), (0, 7), (0, 13), (1, 0), (1, 2), (1, 6)]
