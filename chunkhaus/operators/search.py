@@ -7,8 +7,8 @@ Every search is the table-of-queries form; a single search is a one-row table.
   window group limit).
 * Text lists come from ``fulltext``, which matches and scores chunks in their own
   tasks and sends on each query's k best.
-* Hybrid search joins the two bounded candidate lists per query and fuses their
-  ranks, then fetches content for the few winners that only the text list held.
+* Hybrid search joins the two bounded candidate lists per query and fuses their ranks.
+* Content is fetched for the final hits only; candidates are ids and scores.
 
 Query vectors are scored in blocks of at most ``QUERY_BLOCK`` rows; each block is
 a bounded broadcast and a single pass over the chunk table.
@@ -156,11 +156,10 @@ def search_many_semantic(
         result_limit,
         min_similarity,
         {"category": "filter_category", "source_type": "filter_source_type"},
-        payload=[*HIT_COLUMNS, "chunk_index"],
         dim=dim,
         vector_blocks=vector_blocks,
     )
-    return hits.select(
+    return fetch_hits(hits, chunks, [*HIT_COLUMNS, "chunk_index"]).select(
         "query_id", "position", "id", *HIT_COLUMNS, "chunk_index", "similarity"
     )
 
@@ -180,23 +179,20 @@ def search_many_fulltext(
 
 
 def rrf_fuse(
-    vector_hits: DataFrame, text_hits: DataFrame, vector_weight: float = VECTOR_WEIGHT, carry=()
+    vector_hits: DataFrame, text_hits: DataFrame, vector_weight: float = VECTOR_WEIGHT
 ) -> DataFrame:
     """Fuse two ranked candidate lists per query by weighted reciprocal rank.
 
-    ``vector_hits`` has ``query_id, id, similarity, v_rank`` (plus ``carry``
-    columns), ``text_hits`` has ``query_id, id, score, t_rank``. A chunk missing
-    from a list counts rank 1000 there and reports 0 for that list's score.
-    ``_text_only`` marks chunks only the text list holds.
+    ``vector_hits`` has ``query_id, id, similarity, v_rank``, ``text_hits`` has
+    ``query_id, id, score, t_rank``. A chunk missing from a list counts rank 1000
+    there and reports 0 for that list's score.
     """
     return vector_hits.join(text_hits, ["query_id", "id"], "full_outer").select(
         "query_id",
         "id",
-        *carry,
         F.coalesce(F.col("similarity"), F.lit(0.0)).alias("vector_similarity"),
         F.coalesce(F.col("score"), F.lit(0.0)).alias("text_rank"),
         rrf_score(F.col("v_rank"), F.col("t_rank"), vector_weight).alias("combined_score"),
-        F.col("v_rank").isNull().alias("_text_only"),
     )
 
 
@@ -214,19 +210,14 @@ def search_many_hybrid(
     n = CANDIDATE_FACTOR * result_limit
     usable = _usable_requests(requests, dim)
     vec = vector_candidates(
-        chunks, usable, n, None, {"category": "filter_category"}, payload=HIT_COLUMNS, dim=dim,
+        chunks, usable, n, None, {"category": "filter_category"}, dim=dim,
         vector_blocks=vector_blocks,
     ).withColumnRenamed("position", "v_rank")
     txt = text_candidates(chunks, usable, n, True, language, postings_path).withColumnRenamed(
         "position", "t_rank"
     )
-    fused = rrf_fuse(vec, txt, vector_weight, carry=HIT_COLUMNS)
-    top = _rank(fused, "combined_score", result_limit)
-    text_only = fetch_hits(
-        top.where(F.col("_text_only")).drop(*HIT_COLUMNS), chunks, HIT_COLUMNS
-    )
-    both = top.where(~F.col("_text_only")).unionByName(text_only)
-    return both.select(
+    top = _rank(rrf_fuse(vec, txt, vector_weight), "combined_score", result_limit)
+    return fetch_hits(top, chunks, HIT_COLUMNS).select(
         "query_id",
         "position",
         "id",

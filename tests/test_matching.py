@@ -2,6 +2,7 @@
 
 import pytest
 
+from chunkhaus import jobs
 from chunkhaus.operators import fulltext
 
 TEXTS = ["Netzwerk Drucker", "Netzwerk Netzwerk", "Drucker im Netzwerk", "Netzwerk", None, "der die das"]
@@ -29,3 +30,9 @@ def test_a_task_sends_on_only_the_best_matches(spark, chunks):
     lexemes = fulltext.analyze_query_text(requests(spark, "Netzwerk", "Drucker"))
     found = fulltext.match_lexemes(fulltext.analyze_chunks(chunks), lexemes, 3).collect()
     assert sorted((row.query_id, row.id) for row in found) == [(0, 1), (0, 7), (0, 13), (1, 0), (1, 2), (1, 6)]
+
+
+def test_vector_candidates_carry_no_content(spark, data_root):
+    plan = jobs.run_search_many_hybrid(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    outputs = [line for line in plan.splitlines() if "MapInArrow" in line and "similarity" in line]
+    assert outputs and not any("content" in line for line in outputs)
