@@ -6,9 +6,8 @@ lexemes, and which mode, if any, can answer it. Requests that no mode can answer
 point at missing content or broken clients; requests answered only by text
 point at chunks without usable embeddings.
 
-Counts come from the same per-partition kernel and lexeme join as the searches,
-aggregated per request: for the vector count each task counts its own rows
-above the threshold, so no chunk rows leave the scan.
+Counts come from the same per-partition kernels as the searches: each task counts
+its own chunks for every request, so no chunk rows leave the scan.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkhaus.functions.vectors import QueryBlock, count_similar, usable_vector
-from chunkhaus.operators.fulltext import analyze_chunks, analyze_query_text, match_lexemes
+from chunkhaus.operators.fulltext import analyze_chunks, analyze_query_text, count_matching
 from chunkhaus.operators.requests import validate_search_requests
 from chunkhaus.operators.search import query_blocks
 from chunkhaus.schema import EMBEDDING_DIM, MIN_SIMILARITY
@@ -44,9 +43,7 @@ def search_coverage(
         part = count_similar(chunks, block, min_similarity, dim).withColumnRenamed("n", "vector_hits")
         counts = part if counts is None else counts.unionByName(part)
     q = analyze_query_text(requests, language, keys=("query_id", "filter_category"))
-    text_hits = (
-        match_lexemes(analyze_chunks(chunks, language), q).groupBy("query_id").agg(F.count(F.lit(1)).alias("text_hits"))
-    )
+    text_hits = count_matching(analyze_chunks(chunks, language), q).withColumnRenamed("n", "text_hits")
     out = checks.join(text_hits, "query_id", "left")
     if counts is not None:
         out = out.join(counts, "query_id", "left")

@@ -36,3 +36,8 @@ def test_vector_candidates_carry_no_content(spark, data_root):
     plan = jobs.run_search_many_hybrid(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     outputs = [line for line in plan.splitlines() if "MapInArrow" in line and "similarity" in line]
     assert outputs and not any("content" in line for line in outputs)
+
+
+def test_matches_are_counted_in_their_tasks(spark, chunks):
+    lexemes = fulltext.analyze_query_text(requests(spark, "Netzwerk", "Drucker", "fehlt"))
+    assert {row.query_id: row.n for row in fulltext.count_matching(fulltext.analyze_chunks(chunks), lexemes).collect()} == {0: 200, 1: 100}
