@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chunkhaus.functions import vectors
 from chunkhaus.functions.embedding import embed_column
-from chunkhaus.functions.text import analyze
+from chunkhaus.functions.text import analyze, terms_of_tokens
 
 
 def test_model_gets_few_texts_at_once(spark):
@@ -51,3 +51,18 @@ def test_best_chunks_of_many_slices_equal_brute_force(spark):
 def test_every_text_of_a_long_batch_is_analysed(spark):
     texts = spark.range(600).coalesce(1).selectExpr("id", "concat('wort', id) AS content")
     assert {row.id: row.positions for row in analyze(texts, ["id"], "content").collect()} == {i: [1] for i in range(600)}
+
+
+def test_tokens_of_few_texts_are_objects_at_once():
+    class Texts(list):
+        """Texts that tell how many of them are taken out together."""
+
+        taken = []
+
+        def slice(self, start, length):
+            part = self[start : start + length]
+            self.taken.append(len(part))
+            return pa.array(part, pa.list_(pa.string()))
+
+    terms = terms_of_tokens(Texts([["wort", "wort"]] * 600), frozenset(), True)
+    assert terms.to_pylist() == [[{"lexeme": "wort", "positions": [1, 2]}]] * 600 and max(Texts.taken) <= 256
