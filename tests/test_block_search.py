@@ -83,3 +83,10 @@ def test_a_search_reads_its_lexemes_and_the_buckets_of_its_hits(spark, stored):
 def test_stored_requests(spark, data_root):
     tables = f"{data_root}/sf0.01"
     assert hits(jobs.run_search_many_fulltext_postings(spark, tables)) == hits(jobs.run_search_many_fulltext(spark, tables))
+
+
+def test_queries_that_choose_the_same_blocks_get_only_their_best(spark, stored):
+    blocks = score_blocks.read(spark, stored[2])
+    queries = spark.createDataFrame([(i, "rout", 1, None) for i in range(9)], "query_id long, lexeme string, n_terms long, filter_category string")
+    scores = block_search._scores(blocks, queries, block_search.promising_blocks(blocks, queries), 2).collect()
+    assert sorted(row.query_id for row in scores) == [i for i in range(9) for _ in range(2)]
