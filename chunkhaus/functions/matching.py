@@ -9,8 +9,10 @@ compared once.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +42,14 @@ class Questions:
     n_terms: np.ndarray
     query_ids: np.ndarray  # question by question
     starts: np.ndarray  # where each question's query_ids begin, and the end
+    between: np.ndarray  # the lowest and highest score that each question still looks for
 
     @staticmethod
-    def build(query_ids: list[int], lexemes: list[str], categories: list[str | None]) -> "Questions":
+    def build(
+        query_ids: list[int], lexemes: list[str], categories: list[str | None], least: list[float] | None = None, most: list[float] | None = None
+    ) -> "Questions":
         """From one entry for each request and lexeme."""
+        spans = dict(zip(query_ids, zip(least, most))) if least else {}
         requests = defaultdict(set)
         for query_id, lexeme, category in zip(query_ids, lexemes, categories):
             requests[query_id, category].add(lexeme)
@@ -65,6 +71,7 @@ class Questions:
             np.array([len(words) for words, _ in asked], dtype=np.int32),
             np.array([i for ids in asked.values() for i in ids], dtype=np.int64),
             np.cumsum([0, *map(len, asked.values())]),
+            np.array([(min(spans[i][0] for i in ids), max(spans[i][1] for i in ids)) for ids in asked.values()] if spans else []),
         )
 
     def rows(self, questions: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -82,9 +89,11 @@ class Questions:
             first = last
 
 
-def _matches(batches: Iterator[pa.RecordBatch], asked: Questions) -> Iterator[tuple[int, list[int], list[list[int]]]]:
-    """(id, questions, positions of their lexemes) for each chunk and set of lexemes that it holds."""
-    for batch in (long.slice(i, CHUNKS_AT_ONCE) for long in batches for i in range(0, long.num_rows, CHUNKS_AT_ONCE)):
+def _matches(
+    batches: Iterator[pa.RecordBatch], asked: Questions, at_once: int = CHUNKS_AT_ONCE
+) -> Iterator[tuple[int, list[int], tuple[int, ...], list[list[int]]]]:
+    """(id, questions, their lexemes, positions of these) for each chunk and set of lexemes that it holds."""
+    for batch in (long.slice(i, at_once) for long in batches for i in range(0, long.num_rows, at_once)):
         terms = batch.column("terms")
         chunk = np.repeat(np.arange(len(terms)), pc.fill_null(pc.list_value_length(terms), 0).to_numpy(zero_copy_only=False))
         flat = terms.flatten()
@@ -102,7 +111,7 @@ def _matches(batches: Iterator[pa.RecordBatch], asked: Questions) -> Iterator[tu
                     if all(other in own for other in wanted):
                         allowed = [q for q, category in questions if category is None or category == categories[row]]
                         if allowed:
-                            yield ids[row], allowed, [own[other] for other in wanted]
+                            yield ids[row], allowed, wanted, [own[other] for other in wanted]
 
 
 def _best(found: np.ndarray, k: int) -> np.ndarray:
@@ -111,7 +120,13 @@ def _best(found: np.ndarray, k: int) -> np.ndarray:
     return found[np.arange(len(found)) - np.searchsorted(found["question"], found["question"]) < k]
 
 
-def match_questions(chunk_terms: DataFrame, asked: Questions, k: int | None) -> DataFrame:
+def match_questions(
+    chunk_terms: DataFrame,
+    asked: Questions,
+    k: int | None,
+    score_of: Callable[[list[list[int]]], float] = score_of_positions,
+    at_once: int = CHUNKS_AT_ONCE,
+) -> DataFrame:
     """(query_id, id, n_terms, score) of matches; with ``k``, each request's k best of every task.
 
     ``chunk_terms`` has ``id, category, terms``, one row for each chunk.
@@ -125,8 +140,8 @@ def match_questions(chunk_terms: DataFrame, asked: Questions, k: int | None) ->
         asked: Questions = shared.value
         best, new = np.empty(0, kind), []
         least = [-1.0] * len(asked.n_terms)
-        for chunk, questions, positions in _matches(batches, asked):
-            score = score_of_positions(positions)
+        for chunk, questions, _, positions in _matches(batches, asked, at_once):
+            score = score_of(positions)
             new += [(question, chunk, score) for question in questions if score >= least[question]]
             if len(new) >= MATCHES_AT_ONCE:
                 found, new = np.array(new, kind), []
@@ -153,9 +168,30 @@ def count_matches(chunk_terms: DataFrame, asked: Questions) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked: Questions = shared.value
         totals = np.zeros(len(asked.n_terms), dtype=np.int64)
-        for _, questions, _ in _matches(batches, asked):
+        for _, questions, _, _ in _matches(batches, asked):
             totals[questions] += 1
         n = np.repeat(totals, np.diff(asked.starts))
         yield pa.RecordBatch.from_arrays([pa.array(asked.query_ids[n > 0]), pa.array(n[n > 0])], names=["query_id", "n"])
 
     return chunk_terms.select("id", "category", "terms").mapInArrow(run, "query_id long, n long")
+
+
+def matched_lexemes(chunk_terms: DataFrame, asked: Questions, score_of: Callable[[list[list[int]]], float], at_once: int) -> DataFrame:
+    """(id, lexeme), once each: the lexemes by which a row of ``chunk_terms`` matches questions with a score they look for."""
+    spark = chunk_terms.sparkSession
+    ensure_importable(spark)
+    shared = spark.sparkContext.broadcast(asked)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked: Questions = shared.value
+        for key, found in groupby(_matches(batches, asked, at_once), key=itemgetter(0)):
+            lexemes = set()
+            for _, questions, wanted, positions in found:
+                least, most = asked.between[questions].T
+                score = score_of(positions)
+                if ((least <= score) & (score <= most)).any():
+                    lexemes.update(wanted)
+            own = asked.lexemes.take(pa.array(sorted(lexemes), pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array([key] * len(own), pa.int64()), own], names=["id", "lexeme"])
+
+    return chunk_terms.select("id", "category", "terms").mapInArrow(run, "id long, lexeme string")

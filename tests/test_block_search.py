@@ -6,9 +6,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chunkhaus import jobs
+from chunkhaus.functions.matching import matched_lexemes
 from chunkhaus.operators import block_search, search
+from chunkhaus.operators.fulltext import question_blocks
 from chunkhaus.plans import postings_table, score_blocks, store
 from chunkhaus.schema import CHUNK_SCHEMA
 from chunkhaus.sources.chunk_table import read_chunk_store
@@ -90,3 +93,15 @@ def test_queries_that_choose_the_same_blocks_get_only_their_best(spark, stored):
     queries = spark.createDataFrame([(i, "rout", 1, None) for i in range(9)], "query_id long, lexeme string, n_terms long, filter_category string")
     scores = block_search._scores(blocks, queries, block_search.promising_blocks(blocks, queries), 2).collect()
     assert sorted(row.query_id for row in scores) == [i for i in range(9) for _ in range(2)]
+
+
+def test_no_pairs_of_queries_and_blocks_are_shuffled(spark, stored):
+    blocks = score_blocks.read(spark, stored[2])
+    queries = spark.createDataFrame([(i, "netzwerk", 1) for i in range(50)], "query_id long, lexeme string, n_terms long")
+    heads = block_search._heads(blocks, queries)
+    assert heads.count() > 100
+    best = block_search._bounds(heads.coalesce(1), queries, 2).collect()
+    assert sorted(row.query_id for row in best) == [i for i in range(50) for _ in range(2)]
+    wanted = queries.withColumns({"least": F.lit(0.0), "most": F.lit(2.0)})
+    for asked in question_blocks(wanted):
+        assert matched_lexemes(heads, asked, block_search._bound, 8).count() == heads.count()
