@@ -60,8 +60,9 @@ def sentence_offsets(text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVE
 def _explode_offsets(docs: DataFrame, text_col: str, offsets: Column, size: int, overlap: int) -> DataFrame:
     """One row per offset: chunk_index, total_chunks, chunk_offset and content."""
     with_offsets = docs.withColumn("_offsets", offsets)
+    # Each text has an offset. A plain posexplode would filter for that and compute the offsets twice.
     exploded = with_offsets.select(
-        "*", F.posexplode("_offsets").alias("chunk_index", "chunk_offset")
+        "*", F.posexplode_outer("_offsets").alias("chunk_index", "chunk_offset")
     )
     total = F.size("_offsets")
     next_start = F.element_at("_offsets", F.least(F.col("chunk_index") + 2, total))

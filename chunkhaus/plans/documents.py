@@ -114,9 +114,10 @@ def _new_rows(
     """Rows for the chunks whose hash no remaining row holds, the first to arrive of each hash."""
     remaining = stored_among(spark, path, chunks, _removed_rows(table, changes))
     new = first_per_key(chunks.join(remaining, "content_hash", "left_anti"), "content_hash", _ARRIVAL)
-    numbered = assign_ids(embed_chunks(new, embedder_factory, max_concurrency), _ARRIVAL, current_keys(spark, path)[1] + 1)
+    # Numbering reads its rows twice, so they are embedded after it.
+    numbered = assign_ids(new, _ARRIVAL, current_keys(spark, path)[1] + 1)
     run_time = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
-    rows = numbered.withColumn("ingested_at", run_time)
+    rows = embed_chunks(numbered, embedder_factory, max_concurrency).withColumn("ingested_at", run_time)
     return rows.select(
         *[
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import json
 
+from chunkhaus.functions.embedding import HashingEmbedder
 from chunkhaus.plans import store
 from chunkhaus.plans.documents import replace_documents
 from chunkhaus.schema import CHUNK_SCHEMA, WEBHOOK_SCHEMA
@@ -70,3 +71,20 @@ def test_no_deliveries_change_nothing(spark, tmp_dir):
     store.create_table_from(spark, spark.createDataFrame([stored(1, "a", "Text.")], CHUNK_SCHEMA), path)
     assert replace_documents(spark, spark.createDataFrame([], WEBHOOK_SCHEMA), path, f"{tmp_dir}/refused").count() == 0
     assert read_chunk_store(spark, path).count() == 1
+
+
+def test_each_new_text_is_embedded_once(spark, tmp_dir):
+    embedded = spark.sparkContext.accumulator(0)
+
+    class CountingEmbedder(HashingEmbedder):
+        def __call__(self, texts):
+            embedded.add(len(texts))
+            return super().__call__(texts)
+
+    path = f"{tmp_dir}/chunks"
+    store.create_table_from(spark, spark.createDataFrame([stored(1, "a", "Text 0.")], CHUNK_SCHEMA), path)
+    raw = spark.createDataFrame([delivery(i, i, f"name {i}", f"Text {i}.") for i in range(20)], WEBHOOK_SCHEMA)
+    report = replace_documents(spark, raw, path, f"{tmp_dir}/refused", CountingEmbedder, max_concurrency=2)
+    assert sum(r.chunks_inserted for r in report.collect()) == 19
+    assert embedded.value == 19
+    assert all(len(r.embedding) == 1024 for r in read_chunk_store(spark, path).where("id > 1").collect())

@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, top-k stays partial, no pairs are formed."""
 
 from chunkhaus import jobs
+from chunkhaus.functions.chunking import chunk_sentences
 from chunkhaus.operators import search
 from chunkhaus.plans import postings_table, store
 from chunkhaus.sources.chunk_table import read_chunk_store
@@ -49,3 +50,8 @@ def test_file_deletion_reads_only_its_bucket(spark, data_root, tmp_dir):
     store.create_table_from(spark, jobs.chunks_of(spark, f"{data_root}/sf0.01"), path)
     df = read_chunk_table_with_bucket(spark, path).where(F.col(BUCKET_COL).isin(["ab"]))
     assert "PartitionFilters: [isnotnull(bucket" in _plan(df) or "PartitionFilters: [bucket" in _plan(df)
+
+
+def test_sentence_offsets_are_computed_once(spark):
+    texts = spark.range(9).selectExpr("concat('Text ', id, '.') AS text")
+    assert _plan(chunk_sentences(texts)).count("BatchEvalPython") == 1
